@@ -129,4 +129,4 @@ def size_bucket(n_bytes) -> Column:
 def bucket_lower_bound(bucket) -> Column:
     """Smallest size in a bucket: 0 for bucket 0, else 2^(bucket-1)."""
     b = _col(bucket)
-    return F.when(b == 0, F.lit(0)).otherwise(F.shiftleft(F.lit(1).cast("long"), b - 1)).cast("long")
+    return F.when(b == 0, F.lit(0)).otherwise(F.pow(F.lit(2), b - 1)).cast("long")
