@@ -32,3 +32,14 @@ def run_calendar(run_steps: DataFrame) -> DataFrame:
 def latest_run(downloads: DataFrame) -> Column:
     """The largest run_id of the download log, as a scalar subquery."""
     return downloads.agg(F.max("run_id")).scalar()
+
+
+# DuckDB building blocks for the reference statements of the reports: the
+# successful attempts (copies dropped), the current version per URL, and the
+# word list of a decoded body.
+SUCCESSFUL_SQL = "SELECT DISTINCT * FROM downloads WHERE http_status = 200 AND content IS NOT NULL"
+CURRENT_SQL = (
+    f"SELECT * FROM ({SUCCESSFUL_SQL}) "
+    "QUALIFY row_number() OVER (PARTITION BY url ORDER BY requested_at DESC, download_id DESC) = 1"
+)
+WORDS_SQL = "list_filter(regexp_split_to_array(decode(content), '[ \\n]'), lambda x: x <> '')"

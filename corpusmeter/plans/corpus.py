@@ -24,7 +24,7 @@ from corpusmeter.operators.versions import (
     successful,
     with_body_measures,
 )
-from corpusmeter.plans.common import table
+from corpusmeter.plans.common import CURRENT_SQL, WORDS_SQL, table
 
 
 def current_measures(downloads: DataFrame, measures: list[str], extra: list[str] | None = None) -> DataFrame:
@@ -292,3 +292,104 @@ def run_approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_attempt_bodies(downloads: DataFrame) -> DataFrame:
     """All successful attempts, one row per download id (used by history reports)."""
     return distinct_by_id(successful(downloads))
+
+
+# --- reference statements (DuckDB) ---------------------------------------------------------
+
+CORPUS_SUMMARY_SQL = f"""
+WITH cur AS ({CURRENT_SQL}),
+w AS (SELECT url, content, {WORDS_SQL} AS ws FROM cur)
+SELECT count(*)::BIGINT AS urls, sum(octet_length(content))::BIGINT AS total_bytes,
+       sum(length(decode(content)))::BIGINT AS total_chars, sum(len(ws))::BIGINT AS total_words,
+       (SELECT count(DISTINCT x) FROM (SELECT unnest(ws) AS x FROM w))::BIGINT AS distinct_words,
+       count(*) FILTER (WHERE len(ws) = 0)::BIGINT AS wordless
+FROM w
+"""
+
+SITE_CORPUS_SUMMARY_SQL = f"""
+WITH cur AS ({CURRENT_SQL}),
+w AS (SELECT c.url, c.content, p.site, {WORDS_SQL} AS ws FROM cur c LEFT JOIN index_pages p USING (page_id))
+SELECT site, count(*)::BIGINT AS urls, sum(octet_length(content))::BIGINT AS total_bytes,
+       sum(len(ws))::BIGINT AS total_words, (sum(len(ws)) / count(*))::DOUBLE AS mean_words
+FROM w GROUP BY site
+"""
+
+CURRENT_TERMS_SQL = f"""
+cur AS ({CURRENT_SQL}),
+tok AS (SELECT url, unnest({WORDS_SQL}) AS word FROM cur),
+terms AS (SELECT url, word, count(*) AS n FROM tok GROUP BY url, word)
+"""
+
+DOCUMENT_FREQUENCY_SQL = f"""
+WITH {CURRENT_TERMS_SQL}
+SELECT word, count(*)::BIGINT AS df, sum(n)::BIGINT AS cf FROM terms GROUP BY word
+"""
+
+CORPUS_WORD_FREQUENCIES_SQL = f"""
+WITH {CURRENT_TERMS_SQL},
+t AS (SELECT word, sum(n)::BIGINT AS occurrences, count(*)::BIGINT AS files FROM terms GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, word) AS INTEGER) AS rank, word, occurrences, files
+FROM t ORDER BY occurrences DESC, word LIMIT 100
+"""
+
+TOP_WORDS_PER_FILE_SQL = f"""
+WITH {CURRENT_TERMS_SQL}
+SELECT url, CAST(rank AS INTEGER) AS rank, word, n::BIGINT AS n FROM (
+  SELECT url, word, n, row_number() OVER (PARTITION BY url ORDER BY n DESC, word) AS rank FROM terms)
+WHERE rank <= 5
+"""
+
+TFIDF_TOP_TERMS_SQL = f"""
+WITH {CURRENT_TERMS_SQL},
+len AS (SELECT url, sum(n) AS total FROM terms GROUP BY url),
+dfs AS (SELECT word, count(*) AS df FROM terms GROUP BY word),
+nd AS (SELECT count(DISTINCT url) AS n_docs FROM terms),
+sc AS (SELECT t.url, t.word, (t.n / l.total) * ln((SELECT n_docs FROM nd) / d.df) AS score
+       FROM terms t JOIN len l USING (url) JOIN dfs d USING (word))
+SELECT url, CAST(rank AS INTEGER) AS rank, word, score FROM (
+  SELECT url, word, score, row_number() OVER (PARTITION BY url ORDER BY score DESC, word) AS rank FROM sc)
+WHERE rank <= 3
+"""
+
+WORD_LENGTH_DISTRIBUTION_SQL = f"""
+WITH {CURRENT_TERMS_SQL},
+pw AS (SELECT word, sum(n) AS occ FROM terms GROUP BY word)
+SELECT CAST(length(word) AS INTEGER) AS length, sum(occ)::BIGINT AS occurrences, count(*)::BIGINT AS distinct_words
+FROM pw GROUP BY length(word)
+"""
+
+LARGEST_FILES_SQL = f"""
+WITH cur AS ({CURRENT_SQL})
+SELECT CAST(row_number() OVER (ORDER BY octet_length(content) DESC, url) AS INTEGER) AS rank, url,
+       regexp_extract(url, '[^/]*$') AS file_name, octet_length(content)::BIGINT AS n_bytes,
+       length(decode(content))::BIGINT AS n_chars
+FROM cur ORDER BY octet_length(content) DESC, url LIMIT 20
+"""
+
+FILE_SIZE_HISTOGRAM_SQL = f"""
+WITH cur AS ({CURRENT_SQL}),
+b AS (SELECT octet_length(content) AS n,
+             CASE WHEN octet_length(content) = 0 THEN 0 ELSE length(bin(octet_length(content))) END AS bucket
+      FROM cur)
+SELECT CAST(bucket AS INTEGER) AS bucket, CAST(CASE WHEN bucket = 0 THEN 0 ELSE 2 ** (bucket - 1) END AS BIGINT) AS lower_bytes,
+       count(*)::BIGINT AS files, sum(n)::BIGINT AS total_bytes
+FROM b GROUP BY bucket
+"""
+
+LINE_ENDING_PROFILE_SQL = f"""
+WITH cur AS ({CURRENT_SQL}),
+d AS (SELECT decode(content) AS t FROM cur),
+c AS (SELECT t, strlen(t) - strlen(replace(t, chr(10), '')) AS lf_all,
+             (strlen(t) - strlen(replace(t, chr(13) || chr(10), ''))) // 2 AS crlf
+      FROM d)
+SELECT CASE WHEN lf_all = 0 THEN 'none' WHEN crlf = lf_all THEN 'crlf' WHEN crlf = 0 THEN 'lf' ELSE 'mixed' END AS style,
+       ends_with(t, chr(10)) AS final_newline, count(*)::BIGINT AS files
+FROM c GROUP BY ALL
+"""
+
+DUPLICATE_CONTENT_GROUPS_SQL = f"""
+WITH cur AS ({CURRENT_SQL})
+SELECT sha256(decode(content)) AS sha256_hexdigest, count(*)::BIGINT AS n_urls, min(octet_length(content))::BIGINT AS n_bytes,
+       list_sort(list(url)) AS urls, list_sort(list(DISTINCT regexp_extract(url, '[^/]*$'))) AS file_names
+FROM cur GROUP BY sha256(decode(content)) HAVING count(*) >= 2
+"""

@@ -51,7 +51,7 @@ FILE_PROFILE_SQL = """
 WITH bodies AS (
   SELECT DISTINCT download_id, url, decode(content) AS text FROM downloads WHERE content IS NOT NULL
 ), w AS (
-  SELECT download_id, list_filter(regexp_split_to_array(text, '[ \\n]'), x -> x <> '') AS ws FROM bodies
+  SELECT download_id, list_filter(regexp_split_to_array(text, '[ \\n]'), lambda x: x <> '') AS ws FROM bodies
 )
 SELECT b.download_id, regexp_extract(b.url, '[^/]*$') AS file_name,
        CAST(length(b.text) AS BIGINT) AS file_size,
