@@ -159,3 +159,32 @@ def orphan_downloads(downloads: DataFrame, index_pages: DataFrame) -> DataFrame:
 
 def run_orphan_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_downloads(table(spark, tables_dir, "downloads"), table(spark, tables_dir, "index_pages"))
+
+
+FETCH_OUTCOMES_BY_SITE_RUN_SQL = """
+WITH a AS (SELECT DISTINCT * FROM downloads)
+SELECT a.run_id, p.site, count(*)::BIGINT AS attempts,
+       count(*) FILTER (WHERE a.http_status = 200)::BIGINT AS ok,
+       count(*) FILTER (WHERE a.http_status IS NOT NULL AND a.http_status <> 200)::BIGINT AS error_status,
+       count(*) FILTER (WHERE a.http_status IS NULL)::BIGINT AS no_response,
+       count(DISTINCT a.url)::BIGINT AS urls,
+       coalesce(sum(octet_length(a.content)) FILTER (WHERE a.http_status = 200), 0)::BIGINT AS ok_bytes
+FROM a LEFT JOIN index_pages p USING (page_id) GROUP BY a.run_id, p.site
+"""
+
+RETRY_OUTCOMES_SQL = """
+WITH a AS (SELECT DISTINCT download_id, run_id, url, requested_at, http_status, error FROM downloads)
+SELECT run_id, url, count(*)::BIGINT AS attempts, min(requested_at) AS first_requested_at,
+       arg_max({'s': http_status, 'e': error}, (requested_at, download_id)).s AS final_status,
+       arg_max({'s': http_status, 'e': error}, (requested_at, download_id)).e AS final_error,
+       coalesce(bool_or(http_status = 200), false) AS succeeded
+FROM a GROUP BY run_id, url
+"""
+
+NAME_COLLISIONS_SQL = """
+WITH a AS (SELECT DISTINCT download_id, run_id, url, requested_at, content IS NOT NULL AS has_body,
+                  regexp_extract(url, '[^/]*$') AS file_name FROM downloads)
+SELECT run_id, file_name, count(DISTINCT url)::BIGINT AS n_urls, list_sort(list(DISTINCT url)) AS urls,
+       arg_max(url, (requested_at, download_id)) FILTER (WHERE has_body) AS kept_url
+FROM a GROUP BY run_id, file_name HAVING count(DISTINCT url) >= 2
+"""

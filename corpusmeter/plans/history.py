@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from corpusmeter.functions import text as T
 from corpusmeter.functions.names import base_name
 from corpusmeter.operators.versions import RECENCY, distinct_by_id, latest_per_key, successful, with_body_measures
-from corpusmeter.plans.common import table
+from corpusmeter.plans.common import SUCCESSFUL_SQL, WORDS_SQL, table
 
 
 def successful_digests(downloads: DataFrame, measures: list[str] | None = None) -> DataFrame:
@@ -169,3 +169,72 @@ def vocabulary_growth_by_run(downloads: DataFrame) -> DataFrame:
 
 def run_vocabulary_growth_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vocabulary_growth_by_run(table(spark, tables_dir, "downloads"))
+
+
+# --- reference statements (DuckDB) ---------------------------------------------------------
+
+LATEST_FILE_VERSIONS_SQL = f"""
+WITH s AS ({SUCCESSFUL_SQL}),
+d AS (SELECT *, sha256(decode(content)) AS h FROM s),
+c AS (SELECT url, count(DISTINCT h)::BIGINT AS versions, count(*)::BIGINT AS successes FROM d GROUP BY url),
+l AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY url ORDER BY requested_at DESC, download_id DESC) = 1)
+SELECT l.url, regexp_extract(l.url, '[^/]*$') AS file_name, l.download_id, l.run_id, l.requested_at,
+       octet_length(l.content)::BIGINT AS n_bytes, l.h AS sha256_hexdigest, c.versions, c.successes
+FROM l JOIN c USING (url)
+"""
+
+CHANGED_FILES_BETWEEN_RUNS_SQL = f"""
+WITH s AS ({SUCCESSFUL_SQL}),
+d AS (SELECT *, sha256(decode(content)) AS h,
+             lag(sha256(decode(content))) OVER w AS ph, lag(download_id) OVER w AS pid,
+             lag(run_id) OVER w AS prun, lag(octet_length(content)) OVER w AS pbytes
+      FROM s WINDOW w AS (PARTITION BY url ORDER BY requested_at, download_id))
+SELECT url, pid AS from_download_id, download_id AS to_download_id, prun AS from_run, run_id AS to_run,
+       pbytes::BIGINT AS bytes_before, octet_length(content)::BIGINT AS bytes_after
+FROM d WHERE pid IS NOT NULL AND ph <> h
+"""
+
+PROFILE_HISTORY_SQL = f"""
+WITH s AS ({SUCCESSFUL_SQL}),
+d AS (SELECT *, sha256(decode(content)) AS h,
+             lag(sha256(decode(content))) OVER (PARTITION BY url ORDER BY requested_at, download_id) AS ph
+      FROM s),
+v AS (SELECT *, row_number() OVER w AS version, lead(run_id) OVER w AS valid_to_run
+      FROM d WHERE ph IS NULL OR ph <> h WINDOW w AS (PARTITION BY url ORDER BY requested_at, download_id))
+SELECT url, CAST(version AS INTEGER) AS version, h AS sha256_hexdigest, run_id AS valid_from_run, valid_to_run,
+       download_id, length(decode(content))::BIGINT AS file_size,
+       CAST(nullif(len({WORDS_SQL}), 0) AS BIGINT) AS word_count
+FROM v
+"""
+
+INCREMENTAL_PROFILE_UPSERT_SQL = f"""
+WITH s AS ({SUCCESSFUL_SQL}),
+b AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY run_id, url ORDER BY requested_at DESC, download_id DESC) = 1),
+d AS (SELECT *, sha256(decode(content)) AS h, {WORDS_SQL} AS ws FROM b),
+m AS (SELECT *, lag(h) OVER (PARTITION BY url ORDER BY run_id) AS ph FROM d)
+SELECT url, min(run_id) AS first_run, max(run_id) FILTER (WHERE ph IS NULL OR ph <> h) AS last_changed_run,
+       max(run_id) AS last_seen_run, arg_max(h, run_id) AS sha256_hexdigest,
+       arg_max(length(decode(content)), run_id)::BIGINT AS file_size,
+       arg_max(CAST(nullif(len(ws), 0) AS BIGINT), run_id) AS word_count,
+       arg_max(CAST(nullif(len(list_distinct(ws)), 0) AS BIGINT), run_id) AS unique_word
+FROM m GROUP BY url
+"""
+
+NEW_URLS_PER_RUN_SQL = f"""
+WITH s AS ({SUCCESSFUL_SQL}),
+f AS (SELECT url, min(run_id) AS first_run FROM s GROUP BY url)
+SELECT f.url, f.first_run, min(s.download_id) FILTER (WHERE s.run_id = f.first_run) AS first_download_id,
+       count(*) FILTER (WHERE s.run_id > f.first_run)::BIGINT AS later_successes
+FROM f JOIN s USING (url) GROUP BY f.url, f.first_run
+"""
+
+VOCABULARY_GROWTH_BY_RUN_SQL = f"""
+WITH s AS ({SUCCESSFUL_SQL}),
+b AS (SELECT run_id, count(*)::BIGINT AS bodies FROM s GROUP BY run_id),
+w AS (SELECT run_id, unnest({WORDS_SQL}) AS word FROM s),
+f AS (SELECT word, min(run_id) AS run_id FROM w GROUP BY word),
+n AS (SELECT run_id, count(*) AS new_words FROM f GROUP BY run_id)
+SELECT b.run_id, b.bodies, coalesce(n.new_words, 0)::BIGINT AS new_words,
+       (sum(coalesce(n.new_words, 0)) OVER (ORDER BY b.run_id))::BIGINT AS cumulative_words
+FROM b LEFT JOIN n USING (run_id)
+"""

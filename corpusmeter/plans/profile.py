@@ -24,7 +24,7 @@ from corpusmeter.operators.versions import (
     with_body_measures,
     with_content,
 )
-from corpusmeter.plans.common import DEFAULT_AS_OF, latest_run, run_calendar, table
+from corpusmeter.plans.common import DEFAULT_AS_OF, WORDS_SQL, latest_run, run_calendar, table
 from corpusmeter.sources.sinks import write_ordered_parquet, write_partitioned
 
 PROFILE_COLUMNS = ["file_size", "word_count", "unique_word"]
@@ -366,3 +366,81 @@ def folder_state_diff(downloads: DataFrame, run_a=None, run_b=None) -> DataFrame
 
 def run_folder_state_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return folder_state_diff(table(spark, tables_dir, "downloads"))
+
+
+# --- reference statements (DuckDB) ---------------------------------------------------------
+
+BODIES_SQL = "SELECT DISTINCT * FROM downloads WHERE content IS NOT NULL"
+
+FILE_HASHES_SQL = f"""
+SELECT download_id, regexp_extract(url, '[^/]*$') AS file_name,
+       TRY_CAST(nullif(regexp_extract(regexp_extract(url, '[^/]*$'), '([0-9]+)', 1), '') AS INTEGER) AS file_number,
+       sha256(decode(content)) AS sha256_hexdigest
+FROM ({BODIES_SQL})
+"""
+
+READ_CORPUS_FILES_SQL = f"""
+SELECT download_id, regexp_extract(url, '[^/]*$') AS file_name, decode(content) AS text,
+       octet_length(content)::BIGINT AS n_bytes, false AS replaced
+FROM ({BODIES_SQL})
+"""
+
+CORPUS_LINES_SQL = f"""
+WITH b AS (SELECT download_id, string_split(decode(content), chr(10)) AS ls FROM ({BODIES_SQL}))
+SELECT download_id, CAST(generate_subscripts(ls, 1) - 1 AS INTEGER) AS line_no, unnest(ls) AS line,
+       CAST(length(unnest(ls)) AS INTEGER) AS n_chars
+FROM b
+"""
+
+WORD_TOKENS_SQL = f"""
+WITH b AS (SELECT download_id, {WORDS_SQL} AS ws FROM ({BODIES_SQL}))
+SELECT download_id, CAST(generate_subscripts(ws, 1) - 1 AS INTEGER) AS pos, unnest(ws) AS word FROM b
+"""
+
+TERM_FREQUENCIES_SQL = f"""
+WITH t AS (SELECT download_id, unnest({WORDS_SQL}) AS word FROM ({BODIES_SQL}))
+SELECT download_id, word, count(*)::BIGINT AS n FROM t GROUP BY download_id, word
+"""
+
+VALIDATE_CORPUS_FILES_SQL = f"""
+SELECT download_id, url,
+       CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'error_page'
+            WHEN octet_length(content) = 0 THEN 'empty'
+            WHEN try(decode(content)) IS NULL THEN 'invalid_utf8'
+            WHEN len({WORDS_SQL}) = 0 THEN 'no_words' END AS reason,
+       octet_length(content)::BIGINT AS n_bytes
+FROM ({BODIES_SQL})
+"""
+
+FOLDER_STATE_SQL = """
+SELECT * FROM (SELECT DISTINCT *, regexp_extract(url, '[^/]*$') AS file_name FROM downloads
+               WHERE content IS NOT NULL AND run_id <= {run})
+QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY requested_at DESC, download_id DESC) = 1
+"""
+
+PROFILE_CORPUS_SQL = f"""
+WITH s AS ({FOLDER_STATE_SQL.format(run="(SELECT max(run_id) FROM downloads)")}),
+r AS (SELECT run_id, min(started_at) AS st, min(time_zone) AS tz FROM run_steps GROUP BY run_id)
+SELECT file_name, length(decode(content))::BIGINT AS file_size,
+       CAST(nullif(len({WORDS_SQL}), 0) AS BIGINT) AS word_count,
+       CAST(nullif(len(list_distinct({WORDS_SQL})), 0) AS BIGINT) AS unique_word,
+       sha256(decode(content)) AS sha256_hexdigest,
+       (SELECT CAST(timezone(CASE WHEN tz = 'EST' THEN 'Etc/GMT+5' ELSE tz END, st) AS DATE) FROM r
+        WHERE run_id = (SELECT max(run_id) FROM downloads)) AS today_date
+FROM s
+"""
+
+FILE_VOCABULARY_SQL = f"""
+WITH s AS ({FOLDER_STATE_SQL.format(run="(SELECT max(run_id) FROM downloads)")})
+SELECT DISTINCT file_name, unnest({WORDS_SQL}) AS word FROM s
+"""
+
+PROFILE_BY_RUN_PARTITIONED_SQL = f"""
+WITH r AS (SELECT run_id, min(started_at) AS st, min(time_zone) AS tz FROM run_steps GROUP BY run_id),
+b AS (SELECT DISTINCT * FROM downloads WHERE http_status = 200 AND content IS NOT NULL)
+SELECT CAST(timezone(CASE WHEN tz = 'EST' THEN 'Etc/GMT+5' ELSE tz END, st) AS DATE) AS run_date,
+       b.run_id, download_id, url, length(decode(content))::BIGINT AS file_size,
+       CAST(nullif(len({WORDS_SQL}), 0) AS BIGINT) AS word_count,
+       CAST(nullif(len(list_distinct({WORDS_SQL})), 0) AS BIGINT) AS unique_word
+FROM b LEFT JOIN r USING (run_id)
+"""

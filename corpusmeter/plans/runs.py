@@ -206,3 +206,66 @@ def run_listing_download_reconcile(spark: SparkSession, tables_dir: str) -> Data
     return listing_download_reconcile(table(spark, tables_dir, "folder_listing"), table(spark, tables_dir, "downloads"))
 
 
+
+
+RUN_STATUS_LOG_SQL = """
+WITH f AS (SELECT run_id, step, count(*)::BIGINT AS attempts, min(started_at) AS started_at,
+                  arg_max({'c': exit_code, 'e': ended_at}, attempt) AS fin
+           FROM run_steps GROUP BY run_id, step)
+SELECT run_id, step, attempts, fin.c AS last_exit_code,
+       CASE WHEN fin.c = 0 THEN 'success' WHEN fin.c IS NULL THEN 'killed' ELSE 'failure' END AS outcome,
+       started_at, fin.e AS ended_at
+FROM f
+"""
+
+VISIBLE_LISTING_SQL = (
+    "SELECT * FROM folder_listing WHERE NOT is_dir AND NOT list_has_any("
+    "list_transform(string_split(substr(path, 13), '/'), lambda s: left(s, 1)), ['_', '.'])"
+)
+
+LIST_CORPUS_FILES_SQL = f"""
+SELECT run_id, path, string_split(substr(path, 13), '/')[1] AS site, string_split(substr(path, 13), '/')[2] AS owner,
+       string_split(substr(path, 13), '/')[3] AS repo, regexp_extract(path, '[^/]*$') AS file_name, size_bytes
+FROM ({VISIBLE_LISTING_SQL})
+"""
+
+SIZE_GATE_PER_RUN_SQL = f"""
+WITH r AS (SELECT run_id, min(min_bytes) AS min_bytes FROM run_steps GROUP BY run_id),
+l AS (SELECT run_id, count(size_bytes) AS files, count(*) FILTER (WHERE size_bytes IS NULL) AS unreadable,
+             sum(size_bytes) AS total FROM ({VISIBLE_LISTING_SQL}) GROUP BY run_id)
+SELECT r.run_id, coalesce(files, 0)::BIGINT AS files, coalesce(unreadable, 0)::BIGINT AS unreadable,
+       coalesce(total, 0)::BIGINT AS total_bytes, r.min_bytes, coalesce(total, 0) >= r.min_bytes AS passed
+FROM r LEFT JOIN l USING (run_id)
+"""
+
+GATE_AUDIT_SQL = f"""
+WITH r AS (SELECT run_id, min(min_bytes) AS min_bytes,
+                  coalesce(bool_or(step = 'download' AND exit_code = 0), false) AS logged_ok
+           FROM run_steps GROUP BY run_id),
+l AS (SELECT run_id, sum(size_bytes) AS total FROM ({VISIBLE_LISTING_SQL}) GROUP BY run_id)
+SELECT r.run_id, coalesce(total, 0)::BIGINT AS total_bytes, r.min_bytes, coalesce(total, 0) >= r.min_bytes AS gate_passed,
+       r.logged_ok, (coalesce(total, 0) >= r.min_bytes) = r.logged_ok AS agrees
+FROM r LEFT JOIN l USING (run_id)
+"""
+
+LISTING_DOWNLOAD_RECONCILE_SQL = f"""
+WITH runs AS (SELECT run_id FROM folder_listing UNION SELECT run_id FROM downloads),
+l AS (SELECT run_id, count(*) AS listed_files, sum(size_bytes) AS listed_bytes,
+             count(*) FILTER (WHERE size_bytes IS NULL) AS null_sizes FROM ({VISIBLE_LISTING_SQL}) GROUP BY run_id),
+w AS (SELECT run_id, count(*) AS written_files, sum(octet_length(content)) AS written_bytes FROM (
+        SELECT * FROM (SELECT DISTINCT * FROM downloads WHERE content IS NOT NULL)
+        QUALIFY row_number() OVER (PARTITION BY run_id, url ORDER BY requested_at DESC, download_id DESC) = 1)
+      GROUP BY run_id)
+SELECT run_id, coalesce(listed_files, 0)::BIGINT AS listed_files, coalesce(listed_bytes, 0)::BIGINT AS listed_bytes,
+       coalesce(null_sizes, 0)::BIGINT AS null_sizes, coalesce(written_files, 0)::BIGINT AS written_files,
+       coalesce(written_bytes, 0)::BIGINT AS written_bytes
+FROM runs LEFT JOIN l USING (run_id) LEFT JOIN w USING (run_id)
+"""
+
+RUN_DATES_SQL = """
+WITH r AS (SELECT run_id, min(started_at) AS started_at, min(time_zone) AS time_zone FROM run_steps GROUP BY run_id)
+SELECT run_id, time_zone, started_at,
+       CAST(timezone(CASE WHEN time_zone = 'EST' THEN 'Etc/GMT+5' ELSE time_zone END, started_at) AS DATE) AS run_date,
+       CAST(timezone('UTC', started_at) AS DATE) AS utc_date
+FROM r
+"""
