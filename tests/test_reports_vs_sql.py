@@ -7,9 +7,10 @@ import duckdb
 import pytest
 
 from corpusmeter.plans import corpus, fetchlog, history, links, profile, runs, smoke
+from corpusmeter.streaming import jobs as streams
 
 TABLES = ("index_pages", "downloads", "folder_listing", "run_steps", "smoke_rows")
-MODULES = (corpus, fetchlog, history, links, profile, runs, smoke)
+MODULES = (corpus, fetchlog, history, links, profile, runs, smoke, streams)
 
 
 def _cases():
