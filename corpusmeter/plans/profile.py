@@ -444,3 +444,30 @@ SELECT CAST(timezone(CASE WHEN tz = 'EST' THEN 'Etc/GMT+5' ELSE tz END, st) AS D
        CAST(nullif(len(list_distinct({WORDS_SQL})), 0) AS BIGINT) AS unique_word
 FROM b LEFT JOIN r USING (run_id)
 """
+
+
+# --- corpora given as a table of texts ----------------------------------------------------
+
+def text_file_profile(files: DataFrame, as_of=None, name_col: str = "file_name", text_col: str = "text") -> DataFrame:
+    """The five profile columns of a ``(file_name, text)`` table, one row per input row.
+
+    A projection only: the word array is built once per row and both counts
+    come from it, so the plan has no shuffle and no Python."""
+    w = T.words(text_col)
+    return files.select(
+        F.col(name_col).alias("file_name"),
+        T.char_length(text_col).alias("file_size"),
+        T.word_count(w).alias("word_count"),
+        T.unique_word_count(w).alias("unique_word"),
+        run_date(as_of).alias("today_date"),
+    )
+
+
+def text_file_hashes(files: DataFrame, as_of=None, name_col: str = "file_name", text_col: str = "text") -> DataFrame:
+    """Name, digest, file number and run date of each row of a ``(file_name, text)`` table."""
+    return files.select(
+        F.col(name_col).alias("file_name"),
+        T.content_sha256(text_col).alias("sha256_hexdigest"),
+        file_number(name_col).alias("file_number"),
+        run_date(as_of).alias("today_date"),
+    )
