@@ -15,6 +15,7 @@ from corpusmeter.functions import text as T
 from corpusmeter.functions.names import base_name
 from corpusmeter.operators.versions import RECENCY, distinct_by_id, latest_per_key, successful, with_body_measures
 from corpusmeter.plans.common import SUCCESSFUL_SQL, WORDS_SQL, table
+from corpusmeter.streaming.tables import bucket_of, merge_partitions
 
 
 def successful_digests(downloads: DataFrame, measures: list[str] | None = None) -> DataFrame:
@@ -238,3 +239,82 @@ SELECT b.run_id, b.bodies, coalesce(n.new_words, 0)::BIGINT AS new_words,
        (sum(coalesce(n.new_words, 0)) OVER (ORDER BY b.run_id))::BIGINT AS cumulative_words
 FROM b LEFT JOIN n USING (run_id)
 """
+
+
+# --- the profile table merged run by run ----------------------------------------------------
+
+UPSERT_COLUMNS = ["url", "first_run", "last_changed_run", "last_seen_run", "sha256_hexdigest", *PROFILE_MEASURES]
+UPSERT_BUCKETS = 16
+
+
+def _merge_run(stored: DataFrame, batch: DataFrame, run_id: int) -> DataFrame:
+    """New content of the touched buckets after merging one run's batch."""
+    s = stored.alias("s")
+    b = batch.alias("b")
+    joined = s.join(b, F.col("s.url") == F.col("b.url"), "full")
+    is_new = F.col("s.url").isNull()
+    in_batch = F.col("b.url").isNotNull()
+    changed = in_batch & (is_new | (F.col("s.sha256_hexdigest") != F.col("b.sha256_hexdigest")))
+    r = F.lit(run_id).cast("long")
+
+    def pick(col):
+        return F.when(changed, F.col(f"b.{col}")).otherwise(F.col(f"s.{col}")).alias(col)
+
+    return joined.select(
+        F.coalesce(F.col("s.url"), F.col("b.url")).alias("url"),
+        F.when(is_new, r).otherwise(F.col("s.first_run")).alias("first_run"),
+        F.when(changed, r).otherwise(F.col("s.last_changed_run")).alias("last_changed_run"),
+        F.when(in_batch, r).otherwise(F.col("s.last_seen_run")).alias("last_seen_run"),
+        pick("sha256_hexdigest"),
+        *[pick(c) for c in PROFILE_MEASURES],
+        F.coalesce(F.col("s.bucket"), F.col("b.bucket")).alias("bucket"),
+    )
+
+
+def merged_runs(spark: SparkSession, table_path: str) -> list[int]:
+    """Runs already merged into the table at ``table_path``."""
+    try:
+        return sorted(r.run_id for r in spark.read.parquet(f"{table_path}/_merged_runs").select("run_id").collect())
+    except Exception:
+        return []
+
+
+def merge_profile_runs(downloads: DataFrame, table_path: str, up_to_run: int | None = None) -> list[int]:
+    """Merge, in ascending order, every run not yet merged into the profile table.
+
+    The table is partitioned by a hash bucket of the URL; a run rewrites only
+    the buckets its URLs fall in.  After each run its id is recorded, so a
+    stopped job resumes with the first unmerged run, and runs at or below
+    the last merged one are never applied again.  Returns the runs merged."""
+    spark = downloads.sparkSession
+    done = merged_runs(spark, table_path)
+    last = done[-1] if done else None
+    batches = run_batches(downloads, PROFILE_MEASURES)
+    pending_q = batches.select("run_id").distinct()
+    if last is not None:
+        pending_q = pending_q.where(F.col("run_id") > last)
+    if up_to_run is not None:
+        pending_q = pending_q.where(F.col("run_id") <= up_to_run)
+    pending = sorted(r.run_id for r in pending_q.collect())
+    merged = []
+    for run_id in pending:
+        batch = batches.where(F.col("run_id") == run_id).select(
+            "url", "sha256_hexdigest", *PROFILE_MEASURES, bucket_of("url", UPSERT_BUCKETS).alias("bucket")
+        )
+        seed = batch.select(
+            "url", F.lit(None).cast("long").alias("first_run"), F.lit(None).cast("long").alias("last_changed_run"),
+            F.lit(None).cast("long").alias("last_seen_run"), "sha256_hexdigest", *PROFILE_MEASURES, "bucket",
+        )
+
+        def combine(stored, new, run_id=run_id):
+            return _merge_run(stored, new.select("url", "sha256_hexdigest", *PROFILE_MEASURES, "bucket"), run_id)
+
+        merge_partitions(seed, f"{table_path}/profile", ["url"], "bucket", combine=combine)
+        marker = spark.createDataFrame([(run_id,)], "run_id long")
+        marker.write.mode("append").parquet(f"{table_path}/_merged_runs")
+        merged.append(run_id)
+    return merged
+
+
+def read_profile_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(f"{table_path}/profile").select(*UPSERT_COLUMNS)
