@@ -35,10 +35,13 @@ def current_measures(downloads: DataFrame, measures: list[str], extra: list[str]
     return current_versions(measured, ["download_id", "page_id", *measures, *(extra or [])])
 
 
-def current_texts(downloads: DataFrame) -> DataFrame:
-    """Per URL of the current corpus: ``download_id``, ``page_id`` and decoded ``text``."""
-    cur = current_versions(successful(downloads), ["download_id", "page_id", "content"])
-    return cur.select("url", "download_id", "page_id", T.decode_utf8("content").alias("text"))
+def current_texts(downloads: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Per URL of the current corpus: the decoded ``text`` plus the ``carry`` columns.
+
+    Only the carried columns travel with the body through the shuffle."""
+    carry = carry or []
+    cur = current_versions(successful(downloads), [*carry, "content"])
+    return cur.select("url", *carry, T.decode_utf8("content").alias("text"))
 
 
 def current_terms(downloads: DataFrame) -> DataFrame:
@@ -247,7 +250,7 @@ def run_content_mirror_groups(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_distinct_words(downloads: DataFrame, index_pages: DataFrame) -> DataFrame:
     """Per site: exact url count and a theta-sketch estimate of its vocabulary."""
-    texts = with_site(current_texts(downloads), index_pages)
+    texts = with_site(current_texts(downloads, ["page_id"]), index_pages)
     urls = texts.groupBy("site").agg(F.count(F.lit(1)).cast("long").alias("urls"))
     words = texts.select("site", F.explode(T.words("text")).alias("word"))
     est = words.groupBy("site").agg(approx_distinct("word").alias("est_distinct_words"))
