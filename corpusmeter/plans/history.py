@@ -318,3 +318,81 @@ def merge_profile_runs(downloads: DataFrame, table_path: str, up_to_run: int | N
 
 def read_profile_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(f"{table_path}/profile").select(*UPSERT_COLUMNS)
+
+
+# --- the version history merged run by run ------------------------------------------------
+
+HISTORY_COLUMNS = ["url", "version", "sha256_hexdigest", "valid_from_run", "valid_to_run", "download_id", "file_size", "word_count"]
+
+
+def _merge_history_run(stored: DataFrame, batch: DataFrame, run_id: int) -> DataFrame:
+    """New content of the touched buckets after appending one run's attempts to the history.
+
+    Each URL's open version (no ``valid_to_run``) seeds the run's ordered
+    attempts; an attempt whose digest differs from the one before it opens
+    a version, and the version it follows is closed at this run."""
+    r = F.lit(run_id).cast("long")
+    batch_urls = batch.select("url").distinct()
+    base = stored.groupBy("url").agg(F.max("version").alias("_base"))
+    open_rows = stored.where(F.col("valid_to_run").isNull()).join(batch_urls, "url", "left_semi")
+    seeds = open_rows.select(
+        "url", F.lit(0).alias("_phase"), F.lit(None).cast("timestamp").alias("requested_at"),
+        "download_id", "sha256_hexdigest", "file_size", "word_count", "bucket",
+    )
+    attempts = batch.select(
+        "url", F.lit(1).alias("_phase"), "requested_at", "download_id", "sha256_hexdigest", "file_size", "word_count", "bucket"
+    )
+    w = Window.partitionBy("url").orderBy("_phase", "requested_at", "download_id")
+    seq = seeds.unionByName(attempts).withColumn("_prev", F.lag("sha256_hexdigest").over(w))
+    starts = seq.where((F.col("_phase") == 1) & (F.col("_prev").isNull() | (F.col("_prev") != F.col("sha256_hexdigest"))))
+    wn = Window.partitionBy("url").orderBy("requested_at", "download_id")
+    new_versions = (
+        starts.join(base, "url", "left")
+        .withColumn("version", (F.coalesce(F.col("_base"), F.lit(0)) + F.row_number().over(wn)).cast("int"))
+        .withColumn("valid_to_run", F.when(F.lead("download_id").over(wn).isNotNull(), r))
+        .select(
+            "url", "version", "sha256_hexdigest", r.alias("valid_from_run"), "valid_to_run",
+            "download_id", "file_size", "word_count", "bucket",
+        )
+    )
+    reopened = new_versions.select("url").distinct().withColumn("_closed", F.lit(True))
+    kept = stored.join(reopened, "url", "left").select(
+        "url", "version", "sha256_hexdigest", "valid_from_run",
+        F.when(F.col("valid_to_run").isNull() & F.col("_closed").isNotNull(), r).otherwise(F.col("valid_to_run")).alias("valid_to_run"),
+        "download_id", "file_size", "word_count", "bucket",
+    )
+    return kept.unionByName(new_versions)
+
+
+def merge_history_runs(downloads: DataFrame, table_path: str, up_to_run: int | None = None) -> list[int]:
+    """Merge, in ascending order, every run not yet merged into the history table.
+
+    Like ``merge_profile_runs``: bucketed by URL, resumable from the record
+    of merged runs, and a run already merged is never applied again."""
+    spark = downloads.sparkSession
+    done = merged_runs(spark, table_path)
+    rows = successful_digests(downloads, ["file_size", "word_count"])
+    pending_q = rows.select("run_id").distinct()
+    if done:
+        pending_q = pending_q.where(F.col("run_id") > done[-1])
+    if up_to_run is not None:
+        pending_q = pending_q.where(F.col("run_id") <= up_to_run)
+    pending = sorted(r.run_id for r in pending_q.collect())
+    for run_id in pending:
+        batch = rows.where(F.col("run_id") == run_id).withColumn("bucket", bucket_of("url", UPSERT_BUCKETS))
+        seed = batch.select(
+            "url", F.lit(None).cast("int").alias("version"), "sha256_hexdigest",
+            F.lit(None).cast("long").alias("valid_from_run"), F.lit(None).cast("long").alias("valid_to_run"),
+            "download_id", "file_size", "word_count", "bucket", "requested_at",
+        )
+
+        def combine(stored, new, run_id=run_id):
+            return _merge_history_run(stored.drop("requested_at"), new, run_id)
+
+        merge_partitions(seed, f"{table_path}/history", ["url", "version"], "bucket", combine=combine)
+        spark.createDataFrame([(run_id,)], "run_id long").write.mode("append").parquet(f"{table_path}/_merged_runs")
+    return pending
+
+
+def read_history_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(f"{table_path}/history").select(*HISTORY_COLUMNS)

@@ -42,9 +42,9 @@ def merge_partitions(
     existing = _stored(spark, path)
     if existing is not None:
         touched = batch.select(partition_col).distinct()
-        stored = existing.join(touched, partition_col, "left_semi").select(*batch.columns)
+        stored = existing.join(touched, partition_col, "left_semi")
         if combine is None:
-            kept = stored.join(batch.select(*keys), keys, "left_anti")
+            kept = stored.select(*batch.columns).join(batch.select(*keys), keys, "left_anti")
             merged = kept.unionByName(batch)
         else:
             merged = combine(stored, batch)

@@ -48,3 +48,17 @@ def test_profiling_job_gate_and_ordered_outputs(spark, sf001, work_dir):
     keys = [(r.k is not None, r.k or 0, n) for r, n in zip(nums, names)]
     assert keys == sorted(keys)
     assert hashes.num_rows == data.num_rows == len(set(names))
+
+
+def test_history_merge_run_by_run_equals_one_pass(spark, sf001, work_dir):
+    from corpusmeter.plans.history import merge_history_runs, profile_history, read_history_table
+
+    downloads = read_table(spark, sf001, "downloads")
+    runs = sorted(r.run_id for r in downloads.select("run_id").distinct().collect())
+    merge_history_runs(downloads, work_dir, up_to_run=runs[len(runs) // 2])
+    merge_history_runs(downloads, work_dir)
+    table = read_history_table(spark, work_dir)
+    assert _rows(table) == _rows(profile_history(downloads).select(*table.columns))
+    before = _rows(table)
+    assert merge_history_runs(downloads, work_dir) == []
+    assert _rows(read_history_table(spark, work_dir)) == before
