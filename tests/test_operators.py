@@ -106,3 +106,16 @@ def test_size_gate_boundaries(spark):
     empty = files.where(F.lit(False))
     assert tuple(size_gate(empty, 1).first()) == (0, False)
     assert corpus_size(files).first()[0] == 64
+
+
+def test_text_profile_plan_has_no_shuffle_and_no_python(spark, capsys):
+    from corpusmeter.operators.schema import PROFILE_SCHEMA, project_schema
+
+    files = spark.createDataFrame([("a.txt", "x y x")], "file_name string, text string")
+    df = project_schema(text_file_profile(files, "2024-01-01"), PROFILE_SCHEMA)
+    df.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan
+    assert "EvalPython" not in plan
+    assert df.schema == PROFILE_SCHEMA
+    assert tuple(df.first())[1:4] == (5, 3, 2)
