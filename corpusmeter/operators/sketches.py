@@ -43,21 +43,30 @@ def _reduce(counts: Counter, counters: int) -> Counter:
     return Counter({w: c - cut for w, c in counts.items() if c > cut})
 
 
-def heavy_hitters(tokens: DataFrame, word_col: str = "word", counters: int = DEFAULT_COUNTERS) -> DataFrame:
+def heavy_hitters(
+    tokens: DataFrame, word_col: str = "word", counters: int = DEFAULT_COUNTERS, weight_col: str | None = None
+) -> DataFrame:
     """``(word, est_count)`` candidates: every word above ``W / (counters + 1)`` appears.
 
-    Each task folds its token batches into one summary of at most
-    ``counters`` entries; summaries are then added per word.  The sum
-    undercounts the true count by at most ``W / (counters + 1)``."""
+    ``tokens`` holds one row per token, or one row per (body, word) with its
+    count in ``weight_col``, which moves far fewer rows into Python.  Each
+    task folds its batches into one summary of at most ``counters`` entries;
+    summaries are then added per word.  The sum undercounts the true count
+    by at most ``W / (counters + 1)``."""
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("est_count", T.LongType())])
+    cols = [word_col] + ([weight_col] if weight_col else [])
 
     def summarize(batches):
         counts: Counter = Counter()
         for pdf in batches:
-            counts.update(pdf[word_col].value_counts().to_dict())
+            if weight_col:
+                batch = pdf.groupby(word_col, sort=False)[weight_col].sum()
+            else:
+                batch = pdf[word_col].value_counts()
+            counts.update({w: int(c) for w, c in batch.items()})
             counts = _reduce(counts, counters)
         if counts:
             yield pd.DataFrame({"word": list(counts.keys()), "est_count": list(counts.values())})
 
-    summaries = tokens.select(word_col).mapInPandas(summarize, schema=schema)
+    summaries = tokens.select(*cols).mapInPandas(summarize, schema=schema)
     return summaries.groupBy("word").agg(F.sum("est_count").cast("long").alias("est_count"))

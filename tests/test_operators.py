@@ -119,3 +119,10 @@ def test_text_profile_plan_has_no_shuffle_and_no_python(spark, capsys):
     assert "EvalPython" not in plan
     assert df.schema == PROFILE_SCHEMA
     assert tuple(df.first())[1:4] == (5, 3, 2)
+
+
+def test_weighted_heavy_hitters_match_token_form(spark):
+    rows = [("a", 5), ("b", 2), ("a", 1), ("c", 1)]
+    df = spark.createDataFrame(rows, "word string, n long")
+    got = {r.word: r.est_count for r in heavy_hitters(df, weight_col="n", counters=10).collect()}
+    assert got == {"a": 6, "b": 2, "c": 1}
