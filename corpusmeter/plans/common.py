@@ -34,7 +34,7 @@ def latest_run(downloads: DataFrame) -> Column:
     return downloads.agg(F.max("run_id")).scalar()
 
 
-# DuckDB building blocks for the reference statements of the reports: the
+# DuckDB building blocks for the check statements of the reports: the
 # successful attempts (copies dropped), the current version per URL, and the
 # word list of a decoded body.
 SUCCESSFUL_SQL = "SELECT DISTINCT * FROM downloads WHERE http_status = 200 AND content IS NOT NULL"

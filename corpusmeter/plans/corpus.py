@@ -296,7 +296,7 @@ def distinct_attempt_bodies(downloads: DataFrame) -> DataFrame:
     return distinct_by_id(successful(downloads))
 
 
-# --- reference statements (DuckDB) ---------------------------------------------------------
+# --- check statements (DuckDB) --------------------------------------------------------------
 
 CORPUS_SUMMARY_SQL = f"""
 WITH cur AS ({CURRENT_SQL}),

@@ -172,7 +172,7 @@ def run_vocabulary_growth_by_run(spark: SparkSession, tables_dir: str) -> DataFr
     return vocabulary_growth_by_run(table(spark, tables_dir, "downloads"))
 
 
-# --- reference statements (DuckDB) ---------------------------------------------------------
+# --- check statements (DuckDB) --------------------------------------------------------------
 
 LATEST_FILE_VERSIONS_SQL = f"""
 WITH s AS ({SUCCESSFUL_SQL}),

@@ -368,7 +368,7 @@ def run_folder_state_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return folder_state_diff(table(spark, tables_dir, "downloads"))
 
 
-# --- reference statements (DuckDB) ---------------------------------------------------------
+# --- check statements (DuckDB) --------------------------------------------------------------
 
 BODIES_SQL = "SELECT DISTINCT * FROM downloads WHERE content IS NOT NULL"
 

@@ -259,7 +259,7 @@ def start_late_rows(stream: DataFrame, late_path: str, state_path: str, checkpoi
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-# --- reference statements (DuckDB) ---------------------------------------------------------
+# --- check statements (DuckDB) --------------------------------------------------------------
 
 STREAM_FILE_PROFILE_SQL = """
 WITH bodies AS (SELECT DISTINCT download_id, url, decode(content) AS text FROM downloads WHERE content IS NOT NULL),

@@ -1,4 +1,4 @@
-"""Reports without a reference statement, checked against brute force in Python."""
+"""Reports without a DuckDB check statement, checked against brute force in Python."""
 
 import hashlib
 import math

@@ -1,4 +1,4 @@
-"""Every report that has a DuckDB reference statement equals it on the sf0.01 tables."""
+"""Every report that has a DuckDB check statement equals it on the sf0.01 tables."""
 
 import datetime as dt
 import math
@@ -45,7 +45,7 @@ def _key(row):
 
 
 @pytest.mark.parametrize("runner,sql", _cases())
-def test_report_matches_reference_statement(spark, sf001, runner, sql):
+def test_report_matches_check_statement(spark, sf001, runner, sql):
     df = runner(spark, sf001)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
     con = duckdb.connect()
@@ -58,5 +58,5 @@ def test_report_matches_reference_statement(spark, sf001, runner, sql):
     assert got == want
 
 
-def test_every_reference_statement_has_a_report():
+def test_every_check_statement_has_a_report():
     assert len(_cases()) >= 40
