@@ -16,6 +16,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import sys
+from pyspark import cloudpickle
+
+# Executors need not have this package installed: the Python functions of
+# this module travel with each task instead of being imported there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class _AnchorCollector(HTMLParser):
     def __init__(self):

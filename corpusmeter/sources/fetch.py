@@ -18,6 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+import sys
+from pyspark import cloudpickle
+
+# Executors need not have this package installed: the Python functions of
+# this module travel with each task instead of being imported there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FETCH_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("http_status", T.IntegerType()),
