@@ -1,13 +1,11 @@
-"""Connected components of a bipartite graph, by minimum-label propagation.
-
-Nodes of one side (for example URLs) are linked through shared values on the
-other side (for example content digests).  Every node starts with its own
-name as label; each round, a value takes the smallest label of its nodes and
-a node the smallest label of its values.  The loop ends when no label
-changes, after at most about half the component diameter rounds.  Both
-steps are aggregates combined map-side, so a value shared by a large share
-of the nodes does not gather them in one task.  Each round's labels are
-checkpointed, which cuts the lineage and survives lost executors.
+"""Connected components of large graphs, by contracting neighbourhoods to stars.
+
+Each round links the neighbours of every node to the smallest of them, first
+the larger neighbours, then the smaller ones.  The number of rounds grows with
+the logarithm of the graph's size and not with the length of its chains; the
+loop ends when a round changes nothing.  Smallest neighbours are aggregates
+combined map-side, and a node with very many links is split over tasks when
+they are joined back.  Each round is written to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,30 +13,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmeter.session import checkpoint_root
-
-
-def connected_components(edges: DataFrame, node: str, value: str, max_rounds: int = 100) -> DataFrame:
-    """``(node, label)`` where label is the smallest node of its component."""
-    checkpoint_root(edges.sparkSession)
-    pairs = edges.select(node, value).distinct().checkpoint(eager=True)
-    labels = pairs.select(node).distinct().withColumn("label", F.col(node))
-    for _ in range(max_rounds):
-        value_labels = pairs.join(labels, node).groupBy(value).agg(F.min("label").alias("vlabel"))
-        new_labels = (
-            pairs.join(value_labels, value)
-            .groupBy(node)
-            .agg(F.min("vlabel").alias("label"))
-        )
-        new_labels = new_labels.checkpoint(eager=True)
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), node)
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
+from corpusmeter.operators.skew import cut, join_groups
+
+
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """``(a, b, low)``: each link with the smallest of ``a`` and its neighbours ``b``."""
+    low = cut(links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"), F.count(F.lit(1)).alias("n")))
+    return join_groups(links, low, "a", "n").select("a", "b", "low")
+
+
+def _larger_to_smallest(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+
+
+def _smaller_to_smallest(links: DataFrame) -> DataFrame:
+    joined = _to_smallest(links)
+    return joined.select(
+        F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("s")
+    ).select("s.*").where("a > b")
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """``(node, label)`` for every node of ``links(a, b)``; the label is the
+    smallest node of its component.  Links may point either way, repeat, or
+    join a node to itself."""
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = cut(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    nodes = cut(nodes)
+    mark = None
+    while True:
+        new_mark = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if new_mark == mark:
             break
-    return labels
+        mark = new_mark
+        links = cut(_larger_to_smallest(links).distinct())
+        links = cut(_smaller_to_smallest(links).distinct())
+    return nodes.join(links.select(F.col("a").alias("node"), F.col("b").alias("label")), "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label")
+    )
+
+
+def connected_components(edges: DataFrame, node: str, value: str) -> DataFrame:
+    """``(node, label)`` for nodes linked through shared values, for example
+    URLs through content digests; the label is the smallest node of the component."""
+    pairs = cut(edges.select(F.col(node).alias("a"), F.col(value).alias("value")).distinct())
+    firsts = cut(pairs.groupBy("value").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")))
+    links = join_groups(pairs, firsts, "value", "n").select("a", "b")
+    return link_components(links).withColumnRenamed("node", node)

@@ -76,6 +76,14 @@ def test_connected_components_against_union_find(spark):
     assert got == expected
 
 
+def test_components_join_a_long_chain_and_a_hub(spark):
+    chain = [(f"c{i:04d}", f"d{i:04d}") for i in range(300)] + [(f"c{i + 1:04d}", f"d{i:04d}") for i in range(299)]
+    hub = [(f"h{i:04d}", "shared") for i in range(3000)]
+    df = spark.createDataFrame(chain + hub, "url string, digest string").repartition(4)
+    got = {r.url: r.label for r in connected_components(df, "url", "digest").collect()}
+    assert got == {u: "c0000" if u[0] == "c" else "h0000" for u, _ in chain + hub}
+
+
 def test_heavy_hitters_error_bound(spark):
     rnd = random.Random(11)
     words = [f"w{min(int(rnd.paretovariate(1.2)), 500)}" for _ in range(20000)]
