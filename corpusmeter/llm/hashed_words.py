@@ -38,9 +38,18 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def fold_latin(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with the capitals of Latin-1 (two bytes, the first 0xC3) in lower case."""
+    capital = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
+    if len(capital):
+        data = data.copy()
+        data[capital] += 0x20
+    return data
+
+
 class WordHasher:
-    """Hashes words; with ``letters_only`` ASCII punctuation is ignored, so
-    ``Word,`` and ``word`` are the same word."""
+    """Hashes words; with ``letters_only`` ASCII punctuation is ignored and
+    Latin-1 capitals are folded too, so ``Élan,`` and ``élan`` are the same word."""
 
     BASE = 0x5851F42D4C957F2D
 
@@ -62,6 +71,7 @@ class WordHasher:
         """Hashes of all words of the texts ``data[offsets[i]:offsets[i + 1]]``,
         and for each text the position of its first word (one more at the end)."""
         if self.kept is not None:
+            data = fold_latin(data)
             kept = self.kept[data]
             before = np.zeros(len(data) + 1, dtype=np.int64)
             np.cumsum(kept, out=before[1:])
