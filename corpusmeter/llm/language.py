@@ -131,12 +131,14 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang") -> LanguageM
     return fit(grams, np.array([languages.index(name) for _, name in rows]), languages)
 
 
-def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", prefix: str = "lang") -> DataFrame:
     """``docs`` with ``lang_pred``, its ``lang_score`` and ``lang_rejected``.
 
+    ``prefix`` names these columns; choose one that no column of ``docs`` has.
+
     A null text, one without any letter, and every text if there is no model
     get ``und``, a score of 0, and are rejected.  Whole texts are read."""
-    made = [("lang_pred", "string"), ("lang_score", "double"), ("lang_rejected", "boolean")]
+    made = [(f"{prefix}_pred", "string"), (f"{prefix}_score", "double"), (f"{prefix}_rejected", "boolean")]
     names = [f.name for f in docs.schema]
     at = names.index(text)
 

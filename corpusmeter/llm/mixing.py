@@ -89,23 +89,30 @@ def plan_mixture(docs: DataFrame, weigh=cyclic_weights, id_col: str = "doc_id",
     return cut(plan.join(small, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s").fillna(-1, ["bins_up_to"]))
 
 
-def repeats(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source", seed: int = 1) -> DataFrame:
-    """``docs`` with its size in words, its source's size and target, and ``copies``, how often the mix takes it.
+def repeats(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source",
+            seed: int = 1, prefix: str = "mix") -> DataFrame:
+    """``docs`` with ``mix_size`` (its words), ``mix_source_size`` and ``mix_target``
+    (its source's) and ``mix_copies``, how often the mix takes the document.
 
+    ``prefix`` names these columns; choose one that no column of ``docs`` has.
     A null source is a source of its own.  Documents without words are taken
     like others; they do not count towards a target."""
-    columns = plan.select(F.col("source").alias("_source"), "source_size", "target", "whole", "large_up_to", "bins_up_to")
-    number = F.col("_draw")
-    extra = F.when(F.col("size") * LARGE > F.col("source_size"), number <= F.col("large_up_to")).otherwise(
-        F.floor(number * BINS / (1 << 30)) <= F.col("bins_up_to"))
-    return (docs.withColumn("size", word_count(text)).withColumn("_draw", draw(id_col, text, seed))
-            .join(columns, F.col(source).eqNullSafe(F.col("_source")), "left")
-            .withColumn("copies", F.col("whole") + extra.cast("int"))
-            .drop("_draw", "_source", "whole", "large_up_to", "bins_up_to"))
+    def name(column: str) -> str:
+        return f"{prefix}_{column}"
+
+    columns = plan.select(*[F.col(c).alias(name(c)) for c in ("source", "source_size", "target", "whole", "large_up_to", "bins_up_to")])
+    number = F.col(name("draw"))
+    extra = F.when(F.col(name("size")) * LARGE > F.col(name("source_size")), number <= F.col(name("large_up_to"))).otherwise(
+        F.floor(number * BINS / (1 << 30)) <= F.col(name("bins_up_to")))
+    return (docs.withColumns({name("size"): word_count(text), name("draw"): draw(id_col, text, seed)})
+            .join(columns, F.col(source).eqNullSafe(F.col(name("source"))), "left")
+            .withColumn(name("copies"), F.col(name("whole")) + extra.cast("int"))
+            .drop(*[name(c) for c in ("draw", "source", "whole", "large_up_to", "bins_up_to")]))
 
 
 def run_mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all documents takes from each."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return repeats(docs, plan_mixture(docs)).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+        "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"),
+        (F.col("mix_size") * F.col("mix_copies")).alias("taken"), "source", F.col("mix_copies").alias("copies"))

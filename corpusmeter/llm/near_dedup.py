@@ -228,3 +228,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def keep_one(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each class of ``near_duplicates``, with all columns of ``docs``.
+
+    Only the few rows whose id and text repeat are compared with each other."""
+    kept = cut(classes.where("kept").groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_text")).agg(F.count(F.lit(1)).alias("_n")))
+    found = docs.join(kept, (text_key(text) == F.col("_text")) & F.col(id_col).eqNullSafe(F.col("_id")))
+    once = found.where("_n = 1").select(docs.columns)
+    repeated = found.where("_n > 1").dropDuplicates(["_id", "_text"]).select(docs.columns)
+    return once.unionByName(repeated)
