@@ -8,10 +8,8 @@ the probability of their weighted Jaccard similarity; bands of samples give
 the candidates, and the similarity itself, computed from both whole texts,
 decides.  Linked texts form a class.
 
-In a bucket of candidates a leader is compared with all others, not every
-pair.  Further rounds take other leaders while a bucket still holds several
-classes, and the last one compares every pair that is left between classes,
-so that no link is lost.
+Candidates are compared in cells of bounded size, by one matrix product per
+cell, and a cell reports how its texts hang together, not its pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
 SLOTS = 1 << 16  # counters of document frequency; shingles in under about 1% of documents weigh alike
 DAMPING = 0.25  # a shingle in every document weighs this much less than a rare one
-LEADER_ROUNDS = 4
+CELL = 256  # texts compared with each other at once
 HASH_BITS = 44
 SLICE_BYTES = 1 << 21
 
@@ -135,67 +134,78 @@ def band_keys(keyed: DataFrame, weights: np.ndarray) -> DataFrame:
     return keyed.mapInArrow(sample, "node binary, bucket long")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts have at least this weighted Jaccard similarity."""
-
-    def compare(batches):
-        hasher = WordHasher(letters_only=True)
-        for batch in batches:
-            size = np.cumsum([0] + [x + y for x, y in zip(*(np.diff(text_buffer(batch.column(i))[1]) for i in (2, 3)))])
-            for a, b in slices(size, SLICE_BYTES):
-                part, n = batch.slice(a, b - a), b - a
-                sets = [weighted_sets(hasher, *text_buffer(part.column(i))) for i in (2, 3)]
-                _, i, j = np.intersect1d(sets[0][0], sets[1][0], assume_unique=True, return_indices=True)
-                total = np.zeros(n)
-                for keys, count in sets:
-                    total += np.bincount((keys >> np.uint64(HASH_BITS)).astype(np.int64), count * weights[keys & np.uint64(SLOTS - 1)], n)
-                keys = sets[0][0][i]
-                shared = np.bincount(
-                    (keys >> np.uint64(HASH_BITS)).astype(np.int64),
-                    np.minimum(sets[0][1][i], sets[1][1][j]) * weights[keys & np.uint64(SLOTS - 1)], n,
-                )
-                near = shared >= threshold * (total - shared) - 1e-6
-                yield pa.RecordBatch.from_arrays([part.column(c).filter(pa.array(near)) for c in (0, 1)], ["a", "b"])
-
-    leaders = cut(texts.join(pairs.groupBy(F.col("b").alias("node")).agg(F.count(F.lit(1)).alias("n")), "node")
-                  .select(F.col("node").alias("b"), F.col("text").alias("text_b"), "n"))
-    members = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    both = join_groups(members, leaders, "b", "n").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(compare, "a binary, b binary")
-
-
-def _links(members: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """Labels of all texts in ``members(bucket, node)``, linked by similarity."""
-    spark = members.sparkSession
-    links = spark.createDataFrame([], "a binary, b binary")
-    labelled = members.withColumn("label", F.col("node"))
-    for turn in range(LEADER_ROUNDS + 1):
-        counts = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("k"))
-        open_buckets = cut(
-            counts.groupBy("bucket").agg(F.sum("k").alias("n"), F.count(F.lit(1)).alias("classes"), F.sum(F.col("k") * F.col("k")).alias("same"))
-            .where("classes > 1")
-        )
-        n, left = open_buckets.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()
-        if not n:
-            break
-        last = left <= 2 * n or turn == LEADER_ROUNDS
-        rows = cut(join_groups(labelled, open_buckets.select("bucket", "n"), "bucket", "n"))
-        if last:
-            other = rows.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"))
-            found = rows.join(other, "bucket").where("label != label_b AND node > b")
-        else:
-            lead = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), "node", "label"))
-            leaders = cut(rows.groupBy("bucket").agg(lead.alias("s"), F.count(F.lit(1)).alias("size"))
-                          .select("bucket", "size", F.col("s.node").alias("b"), F.col("s.label").alias("label_b")))
-            found = join_groups(rows, leaders, "bucket", "size").where("label != label_b")
-        pairs = cut(found.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
-                    if last else found.select(F.col("node").alias("a"), "b").distinct())
-        links = cut(links.unionByName(similar_pairs(pairs, texts, weights, threshold)))
-        labels = cut(link_components(links))
-        if last:
-            break
-        labelled = cut(members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    return link_components(links)
+def similarities(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights that any two of some texts share, and the weight of each.
+
+    A shingle that occurs n times stands for n different elements, so shared
+    weights are a matrix product over the elements found in several texts."""
+    keys, n = weighted_sets(WordHasher(letters_only=True), *text_buffer(texts))
+    row = np.repeat((keys >> np.uint64(HASH_BITS)).astype(np.int64), n)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    hashes = np.repeat(keys & np.uint64((1 << HASH_BITS) - 1), n)
+    weight = weights[hashes & np.uint64(SLOTS - 1)]
+    total = np.bincount(row, weight, len(texts))
+    _, element, times = np.unique((hashes << np.uint64(20)) + nth.astype(np.uint64), return_inverse=True, return_counts=True)
+    column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[element]
+    order = np.argsort(column, kind="stable")
+    row, column, root = row[order], column[order], np.sqrt(weight[order])
+    shared = np.zeros((len(texts), len(texts)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [at, at + 4096])
+        part = np.zeros((len(texts), 4096), np.float32)
+        part[row[a:b], column[a:b] - at] = root[a:b]
+        shared += part @ part.T
+    return shared, total
+
+
+def links_in_cells(cells: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """Compare all texts within each cell of ``(cell, node)``; the links ``(a, b)``
+    join each class of a cell to its first text, and none of its pairs else."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        shared, total = similarities(pa.array(rows["text"], pa.string()), weights)
+        near = (shared >= threshold * (total[:, None] + total - shared) * (1 - 1e-5)) & (total > 0)
+        np.fill_diagonal(near, True)
+        label, before = np.arange(len(rows)), None
+        while before is None or (label != before).any():
+            before, label = label, np.where(near, label, len(rows)).min(axis=1)
+        linked = label != np.arange(len(rows))
+        node = rows["node"].to_numpy()
+        return pd.DataFrame({"a": node[linked], "b": node[label[linked]]})
+
+    return cells.join(texts, "node").groupBy("cell").applyInPandas(compare, "a binary, b binary")
+
+
+def _find_links(members: DataFrame, buckets: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """All links between texts that share a bucket.
+
+    A bucket is cut into cells of bounded size, each with the bucket's first
+    text, which joins most of a large group in one pass.  Texts left outside
+    the main class of a large bucket are then compared with all of it."""
+    def part(count: str):
+        return F.pmod(F.xxhash64("node", F.lit(3)), F.col(count))
+
+    def cell(*columns):
+        return F.xxhash64("bucket", *columns).alias("cell")
+
+    rows = cut(join_groups(members, buckets, "bucket", "n").withColumn("cells", F.ceil(F.col("n") / CELL)))
+    firsts = buckets.where(F.col("n") > CELL).select("bucket", F.col("first").alias("node"), F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / CELL) - 1)).alias("i"))
+    cells = rows.select(cell(part("cells")), "node").unionByName(firsts.select(cell(F.col("i").cast("long")), "node"))
+    links = cut(links_in_cells(cells, texts, weights, threshold))
+
+    large = rows.where("cells > 1")
+    if large.isEmpty():
+        return links
+    labels = link_components(links)
+    large = cut(large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    main = (large.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("k")).groupBy("bucket")
+            .agg(F.max(F.struct("k", "label")).alias("s"), F.sum("k").alias("n"))
+            .where("s.k < n").select("bucket", "n", F.col("s.label").alias("main"), F.ceil((F.col("n") - F.col("s.k")) / CELL).alias("others")))
+    large = cut(join_groups(large.drop("n"), cut(main), "bucket", "n"))
+    outside = large.where("label != main").select("bucket", "node", part("others").alias("i"), F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("j"))
+    everyone = large.select("bucket", "node", F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("i"), part("cells").alias("j"))
+    cells = outside.unionByName(everyone).select(cell(F.col("i").cast("long"), F.col("j").cast("long")), "node").distinct()
+    return links.unionByName(cut(links_in_cells(cells, texts, weights, threshold)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
@@ -210,11 +220,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     Repeated rows are copies of each other, and each gets its row."""
     weights = shingle_weights(docs, text)
     keyed = docs.select(text_key(text).alias("node"), F.col(text).alias("text"))
-    members = cut(band_keys(keyed, weights).distinct().select("bucket", "node"))
-    shared = cut(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    members = cut(join_groups(members, shared, "bucket", "n").select("bucket", "node"))
+    members = cut(band_keys(keyed, weights).distinct())
+    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("all")).where("n > 1")
+    buckets = cut(buckets.groupBy("n", "first", "all").agg(F.min("bucket").alias("bucket")).drop("all"))  # bands often agree
+    members = cut(join_groups(members, buckets, "bucket", "n").select("bucket", "node"))
     texts = cut(keyed.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.any_value("text").alias("text")))
-    labels = _links(members, texts, weights, threshold)
+    labels = link_components(_find_links(members, buckets, texts, weights, threshold))
     rows = docs.select(F.col(id_col).alias("id"), text_key(text).alias("node"))
     rows = cut(rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
     first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "node")))
