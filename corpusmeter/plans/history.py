@@ -15,7 +15,7 @@ from corpusmeter.functions import text as T
 from corpusmeter.functions.names import base_name
 from corpusmeter.operators.versions import RECENCY, distinct_by_id, latest_per_key, successful, with_body_measures
 from corpusmeter.plans.common import SUCCESSFUL_SQL, WORDS_SQL, table
-from corpusmeter.streaming.tables import bucket_of, merge_partitions
+from corpusmeter.streaming.tables import bucket_of, merge_partitions, stored_table
 
 
 def successful_digests(downloads: DataFrame, measures: list[str] | None = None) -> DataFrame:
@@ -247,73 +247,37 @@ UPSERT_COLUMNS = ["url", "first_run", "last_changed_run", "last_seen_run", "sha2
 UPSERT_BUCKETS = 16
 
 
-def _merge_run(stored: DataFrame, batch: DataFrame, run_id: int) -> DataFrame:
-    """New content of the touched buckets after merging one run's batch."""
-    s = stored.alias("s")
-    b = batch.alias("b")
-    joined = s.join(b, F.col("s.url") == F.col("b.url"), "full")
-    is_new = F.col("s.url").isNull()
-    in_batch = F.col("b.url").isNotNull()
-    changed = in_batch & (is_new | (F.col("s.sha256_hexdigest") != F.col("b.sha256_hexdigest")))
-    r = F.lit(run_id).cast("long")
-
-    def pick(col):
-        return F.when(changed, F.col(f"b.{col}")).otherwise(F.col(f"s.{col}")).alias(col)
-
-    return joined.select(
-        F.coalesce(F.col("s.url"), F.col("b.url")).alias("url"),
-        F.when(is_new, r).otherwise(F.col("s.first_run")).alias("first_run"),
-        F.when(changed, r).otherwise(F.col("s.last_changed_run")).alias("last_changed_run"),
-        F.when(in_batch, r).otherwise(F.col("s.last_seen_run")).alias("last_seen_run"),
-        pick("sha256_hexdigest"),
-        *[pick(c) for c in PROFILE_MEASURES],
-        F.coalesce(F.col("s.bucket"), F.col("b.bucket")).alias("bucket"),
-    )
-
-
 def merged_runs(spark: SparkSession, table_path: str) -> list[int]:
     """Runs already merged into the table at ``table_path``."""
-    try:
-        return sorted(r.run_id for r in spark.read.parquet(f"{table_path}/_merged_runs").select("run_id").collect())
-    except Exception:
-        return []
+    marks = stored_table(spark, f"{table_path}/_merged_runs")
+    return [] if marks is None else sorted({r.run_id for r in marks.select("run_id").collect()})
 
 
-def merge_profile_runs(downloads: DataFrame, table_path: str, up_to_run: int | None = None) -> list[int]:
-    """Merge, in ascending order, every run not yet merged into the profile table.
+def _merge_new_runs(downloads: DataFrame, table_path: str, name: str, summarize, up_to_run: int | None) -> list[int]:
+    """Bring the rows of all URLs that unmerged runs touch up to date.
 
-    The table is partitioned by a hash bucket of the URL; a run rewrites only
-    the buckets its URLs fall in.  After each run its id is recorded, so a
-    stopped job resumes with the first unmerged run, and runs at or below
-    the last merged one are never applied again.  Returns the runs merged."""
+    Their rows are computed anew from the merged and the new runs, and replace
+    the stored ones.  So a run may arrive after later ones, and a merge that
+    stopped half-way gives the same table when it is repeated."""
     spark = downloads.sparkSession
     done = merged_runs(spark, table_path)
-    last = done[-1] if done else None
-    batches = run_batches(downloads, PROFILE_MEASURES)
-    pending_q = batches.select("run_id").distinct()
-    if last is not None:
-        pending_q = pending_q.where(F.col("run_id") > last)
+    runs = successful(downloads).select("run_id").distinct().where(~F.col("run_id").isin(done))
     if up_to_run is not None:
-        pending_q = pending_q.where(F.col("run_id") <= up_to_run)
-    pending = sorted(r.run_id for r in pending_q.collect())
-    merged = []
-    for run_id in pending:
-        batch = batches.where(F.col("run_id") == run_id).select(
-            "url", "sha256_hexdigest", *PROFILE_MEASURES, bucket_of("url", UPSERT_BUCKETS).alias("bucket")
-        )
-        seed = batch.select(
-            "url", F.lit(None).cast("long").alias("first_run"), F.lit(None).cast("long").alias("last_changed_run"),
-            F.lit(None).cast("long").alias("last_seen_run"), "sha256_hexdigest", *PROFILE_MEASURES, "bucket",
-        )
-
-        def combine(stored, new, run_id=run_id):
-            return _merge_run(stored, new.select("url", "sha256_hexdigest", *PROFILE_MEASURES, "bucket"), run_id)
-
-        merge_partitions(seed, f"{table_path}/profile", ["url"], "bucket", combine=combine)
-        marker = spark.createDataFrame([(run_id,)], "run_id long")
-        marker.write.mode("append").parquet(f"{table_path}/_merged_runs")
-        merged.append(run_id)
-    return merged
+        runs = runs.where(F.col("run_id") <= up_to_run)
+    pending = sorted(r.run_id for r in runs.collect())
+    if not pending:
+        return []
+    touched = successful(downloads.where(F.col("run_id").isin(pending))).select("url").distinct()
+    log = downloads.where(F.col("run_id").isin(done + pending)).join(touched, "url", "left_semi").select(*downloads.columns)
+    rows = summarize(log).withColumn("bucket", bucket_of("url", UPSERT_BUCKETS))
+    merge_partitions(rows, f"{table_path}/{name}", ["url"], "bucket")
+    spark.createDataFrame([(r,) for r in pending], "run_id long").write.mode("append").parquet(f"{table_path}/_merged_runs")
+    return pending
+
+
+def merge_profile_runs(downloads: DataFrame, table_path: str, up_to_run: int | None = None) -> list[int]:
+    """Merge every run not yet merged into the profile table, one row per URL; returns these runs."""
+    return _merge_new_runs(downloads, table_path, "profile", incremental_profile, up_to_run)
 
 
 def read_profile_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -325,73 +289,9 @@ def read_profile_table(spark: SparkSession, table_path: str) -> DataFrame:
 HISTORY_COLUMNS = ["url", "version", "sha256_hexdigest", "valid_from_run", "valid_to_run", "download_id", "file_size", "word_count"]
 
 
-def _merge_history_run(stored: DataFrame, batch: DataFrame, run_id: int) -> DataFrame:
-    """New content of the touched buckets after appending one run's attempts to the history.
-
-    Each URL's open version (no ``valid_to_run``) seeds the run's ordered
-    attempts; an attempt whose digest differs from the one before it opens
-    a version, and the version it follows is closed at this run."""
-    r = F.lit(run_id).cast("long")
-    batch_urls = batch.select("url").distinct()
-    base = stored.groupBy("url").agg(F.max("version").alias("_base"))
-    open_rows = stored.where(F.col("valid_to_run").isNull()).join(batch_urls, "url", "left_semi")
-    seeds = open_rows.select(
-        "url", F.lit(0).alias("_phase"), F.lit(None).cast("timestamp").alias("requested_at"),
-        "download_id", "sha256_hexdigest", "file_size", "word_count", "bucket",
-    )
-    attempts = batch.select(
-        "url", F.lit(1).alias("_phase"), "requested_at", "download_id", "sha256_hexdigest", "file_size", "word_count", "bucket"
-    )
-    w = Window.partitionBy("url").orderBy("_phase", "requested_at", "download_id")
-    seq = seeds.unionByName(attempts).withColumn("_prev", F.lag("sha256_hexdigest").over(w))
-    starts = seq.where((F.col("_phase") == 1) & (F.col("_prev").isNull() | (F.col("_prev") != F.col("sha256_hexdigest"))))
-    wn = Window.partitionBy("url").orderBy("requested_at", "download_id")
-    new_versions = (
-        starts.join(base, "url", "left")
-        .withColumn("version", (F.coalesce(F.col("_base"), F.lit(0)) + F.row_number().over(wn)).cast("int"))
-        .withColumn("valid_to_run", F.when(F.lead("download_id").over(wn).isNotNull(), r))
-        .select(
-            "url", "version", "sha256_hexdigest", r.alias("valid_from_run"), "valid_to_run",
-            "download_id", "file_size", "word_count", "bucket",
-        )
-    )
-    reopened = new_versions.select("url").distinct().withColumn("_closed", F.lit(True))
-    kept = stored.join(reopened, "url", "left").select(
-        "url", "version", "sha256_hexdigest", "valid_from_run",
-        F.when(F.col("valid_to_run").isNull() & F.col("_closed").isNotNull(), r).otherwise(F.col("valid_to_run")).alias("valid_to_run"),
-        "download_id", "file_size", "word_count", "bucket",
-    )
-    return kept.unionByName(new_versions)
-
-
 def merge_history_runs(downloads: DataFrame, table_path: str, up_to_run: int | None = None) -> list[int]:
-    """Merge, in ascending order, every run not yet merged into the history table.
-
-    Like ``merge_profile_runs``: bucketed by URL, resumable from the record
-    of merged runs, and a run already merged is never applied again."""
-    spark = downloads.sparkSession
-    done = merged_runs(spark, table_path)
-    rows = successful_digests(downloads, ["file_size", "word_count"])
-    pending_q = rows.select("run_id").distinct()
-    if done:
-        pending_q = pending_q.where(F.col("run_id") > done[-1])
-    if up_to_run is not None:
-        pending_q = pending_q.where(F.col("run_id") <= up_to_run)
-    pending = sorted(r.run_id for r in pending_q.collect())
-    for run_id in pending:
-        batch = rows.where(F.col("run_id") == run_id).withColumn("bucket", bucket_of("url", UPSERT_BUCKETS))
-        seed = batch.select(
-            "url", F.lit(None).cast("int").alias("version"), "sha256_hexdigest",
-            F.lit(None).cast("long").alias("valid_from_run"), F.lit(None).cast("long").alias("valid_to_run"),
-            "download_id", "file_size", "word_count", "bucket", "requested_at",
-        )
-
-        def combine(stored, new, run_id=run_id):
-            return _merge_history_run(stored.drop("requested_at"), new, run_id)
-
-        merge_partitions(seed, f"{table_path}/history", ["url", "version"], "bucket", combine=combine)
-        spark.createDataFrame([(run_id,)], "run_id long").write.mode("append").parquet(f"{table_path}/_merged_runs")
-    return pending
+    """Merge every run not yet merged into the version history; returns these runs."""
+    return _merge_new_runs(downloads, table_path, "history", profile_history, up_to_run)
 
 
 def read_history_table(spark: SparkSession, table_path: str) -> DataFrame:

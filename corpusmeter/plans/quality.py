@@ -9,7 +9,7 @@ both run distributed.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline as StagePlan
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -47,25 +47,26 @@ def error_page_model(train: DataFrame):
         VectorAssembler(inputCols=["tf", "log_bytes", "has_html", "has_title"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
-    return StagePlan(stages=stages).fit(train)
+    return Pipeline(stages=stages).fit(train)
 
 
 def error_page_classifier(downloads: DataFrame) -> DataFrame:
-    """Train on the non-held-out bodies; score the held-out ones."""
+    """Train on four fifths of the bodies and score them all; ``held_out`` marks the others."""
     data = labelled_bodies(downloads).where(F.col("http_status").isNotNull())
     model = error_page_model(data.where(~F.col("held_out")))
-    scored = model.transform(data.where(F.col("held_out")))
+    scored = model.transform(data)
     return scored.select(
         "download_id",
         "http_status",
         (F.col("label") == 1.0).alias("is_error_page"),
         (F.col("prediction") == 1.0).alias("predicted_error_page"),
         vector_to_array("probability").getItem(1).alias("p_error_page"),
+        "held_out",
     )
 
 
 def holdout_accuracy(scored: DataFrame) -> float:
-    return scored.agg(F.avg((F.col("is_error_page") == F.col("predicted_error_page")).cast("double"))).first()[0]
+    return scored.where("held_out").agg(F.avg((F.col("is_error_page") == F.col("predicted_error_page")).cast("double"))).first()[0]
 
 
 def run_error_page_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,22 +20,14 @@ from corpusmeter.operators.links import extract_links, filter_links, raw_urls
 from corpusmeter.plans.common import DEFAULT_AS_OF
 from corpusmeter.session import new_work_dir
 from corpusmeter.streaming.sources import downloads_stream, index_pages_stream
-from corpusmeter.streaming.tables import bucket_of, merge_partitions
+from corpusmeter.streaming.tables import append_new, bucket_of, in_partitions, merge_partitions, stored_table
 
-# Rows of the fetch log arrive up to days late; state for an attempt id is
-# kept this long past its request time, so late rows and late copies are
-# still recognised.
-DEDUP_DELAY = "30 days"
 # Hourly windows stay open this long for late rows.
 WINDOW_DELAY = "7 days"
 RESULT_BUCKETS = 16
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _dedup(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    return stream.withWatermark("requested_at", delay).dropDuplicatesWithinWatermark(["download_id"])
-
-
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -44,17 +36,18 @@ def _finish(query: StreamingQuery) -> None:
 
 # --- append-only outputs ------------------------------------------------------------------
 
+def _start_append(stream: DataFrame, rows, out_path: str, checkpoint: str, trigger) -> StreamingQuery:
+    """Append ``rows(batch)`` of every batch, one row per attempt id, however late it comes."""
+
+    def append(batch: DataFrame, _epoch: int) -> None:
+        append_new(rows(batch), out_path, "download_id", "requested_at")
+
+    return stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
 def start_dedup_downloads(stream: DataFrame, out_path: str, checkpoint: str, trigger=AVAILABLE_NOW) -> StreamingQuery:
-    """One row per attempt id, copies dropped, written append-only (exactly once)."""
-    return (
-        _dedup(stream)
-        .writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
-    )
+    """One row per attempt id, copies dropped, written append-only."""
+    return _start_append(stream, lambda batch: batch, out_path, checkpoint, trigger)
 
 
 def run_stream_dedup_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,12 +58,12 @@ def run_stream_dedup_downloads(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def file_profile_stream(stream: DataFrame, as_of=None) -> DataFrame:
-    """The per-file profile of each new stored body."""
-    bodies = _dedup(stream).where(F.col("content").isNotNull())
+def body_profiles(downloads: DataFrame, as_of=None) -> DataFrame:
+    """The profile of each stored body, with its request time."""
     w = T.words(T.decode_utf8("content"))
-    return bodies.select(
+    return downloads.where(F.col("content").isNotNull()).select(
         "download_id",
+        "requested_at",
         base_name("url").alias("file_name"),
         T.char_length(T.decode_utf8("content")).alias("file_size"),
         T.word_count(w).alias("word_count"),
@@ -80,15 +73,8 @@ def file_profile_stream(stream: DataFrame, as_of=None) -> DataFrame:
 
 
 def start_file_profile(stream: DataFrame, out_path: str, checkpoint: str, as_of=None, trigger=AVAILABLE_NOW) -> StreamingQuery:
-    return (
-        file_profile_stream(stream, as_of)
-        .writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
-    )
+    """The per-file profile of each new stored body, appended to a table of days."""
+    return _start_append(stream, lambda batch: body_profiles(batch, as_of), out_path, checkpoint, trigger)
 
 
 def run_stream_file_profile(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -125,7 +111,7 @@ def start_fetch_errors_hourly(stream: DataFrame, out_path: str, checkpoint: str,
 
     def merge(batch: DataFrame, _epoch: int) -> None:
         rows = batch.select(F.col("w.start").alias("window_start"), "host", "attempts", "failures").withColumn(
-            "day", F.to_date("window_start")
+            "day", F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86_400).cast("int"))
         )
         merge_partitions(rows, out_path, ["window_start", "host"], "day")
 
@@ -165,9 +151,10 @@ def start_corpus_bytes_per_run(
             return stored.unionByName(new.join(stored.select("download_id"), "download_id", "left_anti"))
 
         merge_partitions(good, facts_path, ["download_id"], "run_id", combine=add_new)
-        spark = batch.sparkSession
-        touched = good.select("run_id").distinct()
-        facts = spark.read.parquet(facts_path).join(touched, "run_id", "left_semi")
+        facts = stored_table(batch.sparkSession, facts_path)
+        if facts is None:  # no successful attempt so far
+            return
+        facts = in_partitions(facts, good, "run_id")
         per_run = facts.groupBy("run_id").agg(
             F.count(F.lit(1)).cast("long").alias("files"),
             F.count_distinct("url").cast("long").alias("urls"),
@@ -182,7 +169,7 @@ def run_stream_corpus_bytes_per_run(spark: SparkSession, tables_dir: str) -> Dat
     work = new_work_dir(spark, "stream_corpus_bytes_per_run")
     stream = downloads_stream(spark, f"{tables_dir}/downloads.parquet")
     _finish(start_corpus_bytes_per_run(stream, f"{work}/facts", f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out").select(*RUN_BYTES_COLUMNS)
+    return spark.read.parquet(f"{work}/out").select(F.col("run_id").cast("long"), *RUN_BYTES_COLUMNS[1:])
 
 
 NEW_LINK_COLUMNS = ["url", "file_name", "first_page_id", "first_seen_at"]
@@ -239,11 +226,8 @@ def start_late_rows(stream: DataFrame, late_path: str, state_path: str, checkpoi
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        try:
-            state = spark.read.parquet(state_path).where(F.col("batch_id") < epoch)
-            prior = state.agg(F.max("max_event")).first()[0]
-        except Exception:
-            prior = None
+        state = stored_table(spark, state_path)
+        prior = None if state is None else state.where(F.col("batch_id") < epoch).agg(F.max("max_event")).first()[0]
         rows = batch.select("download_id", "run_id", "url", "requested_at").dropDuplicates(["download_id"])
         if prior is not None:
             mark = F.lit(prior) - F.expr(f"INTERVAL {delay}")

@@ -2,7 +2,7 @@
 
 A merge reads only the partitions the batch touches, replaces the rows
 whose keys the batch carries (or combines them with ``combine``), cuts the
-lineage with a checkpoint and overwrites just those partitions.  Replaying a
+lineage with a written table and overwrites just those partitions.  Replaying a
 batch gives the same partitions again.
 """
 
@@ -10,18 +10,46 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from corpusmeter.session import checkpoint_root
+from corpusmeter.operators.skew import cut
 
 
-def _stored(spark, path: str) -> DataFrame | None:
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there; other errors are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def in_partitions(stored: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
+    """The rows of ``stored`` in the partitions that ``batch`` touches.
+
+    The partition values are few and go into the filter as constants, so only
+    these folders are read."""
+    values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    known = F.col(partition_col).isin([v for v in values if v is not None])
+    return stored.where(known | F.col(partition_col).isNull() if None in values else known)
+
+
+def append_new(batch: DataFrame, path: str, id_col: str, time_col: str) -> None:
+    """Append the rows whose id is not stored yet, partitioned by the UTC day of ``time_col``.
+
+    Copies of a row have equal times, so only the batch's own days are searched
+    and no row comes too late.  A replayed batch adds nothing."""
+    spark = batch.sparkSession
+    micros = F.coalesce(F.unix_micros(time_col), F.lit(0))
+    batch = cut(batch.dropDuplicates([id_col]).withColumn("day", F.date_from_unix_date(F.floor(micros / 86_400_000_000).cast("int"))))
+    stored = stored_table(spark, path)
+    if stored is not None:
+        known = in_partitions(stored, batch, "day").select(F.col(id_col).alias("_known"), F.col("day").alias("_day"))
+        batch = batch.join(known, F.col(id_col).eqNullSafe(F.col("_known")) & (F.col("day") == F.col("_day")), "left_anti")
+    batch.write.mode("append").partitionBy("day").parquet(path)
 
 
 def merge_partitions(
@@ -37,12 +65,10 @@ def merge_partitions(
     with it, ``combine(stored_rows_of_touched_partitions, batch)`` returns the
     new content of those partitions."""
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    batch = batch.checkpoint(eager=True)
-    existing = _stored(spark, path)
+    batch = cut(batch)
+    existing = stored_table(spark, path)
     if existing is not None:
-        touched = batch.select(partition_col).distinct()
-        stored = existing.join(touched, partition_col, "left_semi")
+        stored = in_partitions(existing, batch, partition_col)
         if combine is None:
             kept = stored.select(*batch.columns).join(batch.select(*keys), keys, "left_anti")
             merged = kept.unionByName(batch)
@@ -50,7 +76,7 @@ def merge_partitions(
             merged = combine(stored, batch)
     else:
         merged = batch if combine is None else combine(batch.limit(0), batch)
-    merged = merged.checkpoint(eager=True)
+    merged = cut(merged)
     (
         merged.repartition(partition_col)
         .write.mode("overwrite")
@@ -60,10 +86,6 @@ def merge_partitions(
     )
 
 
-def read_merged(spark, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
 def bucket_of(col: str, buckets: int) -> F.Column:
     """A stable partition bucket for a key column."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")

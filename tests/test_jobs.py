@@ -62,3 +62,18 @@ def test_history_merge_run_by_run_equals_one_pass(spark, sf001, work_dir):
     before = _rows(table)
     assert merge_history_runs(downloads, work_dir) == []
     assert _rows(read_history_table(spark, work_dir)) == before
+
+
+def test_an_older_run_may_arrive_late_and_a_merge_be_repeated(spark, sf001, work_dir):
+    from corpusmeter.plans.history import merge_history_runs, profile_history, read_history_table
+    from corpusmeter.sources.tables import read_table
+
+    downloads = read_table(spark, sf001, "downloads")
+    runs = sorted(r.run_id for r in downloads.select("run_id").distinct().collect())
+    merge_history_runs(downloads.where(downloads.run_id != runs[3]), work_dir)
+    assert merge_history_runs(downloads, work_dir) == [runs[3]]
+    # A job that stops before it notes its runs merges them again.
+    spark.createDataFrame([(r,) for r in runs[:-5]], "run_id long").write.mode("overwrite").parquet(f"{work_dir}/_merged_runs")
+    merge_history_runs(downloads, work_dir)
+    want = sorted(map(tuple, profile_history(downloads).collect()), key=str)
+    assert sorted(map(tuple, read_history_table(spark, work_dir).collect()), key=str) == want

@@ -42,7 +42,8 @@ def test_file_profile_stream_resumes_without_loss_or_repeats(spark, sf001, work_
     os.rename(os.path.join(work_dir, "first", "part=002"), os.path.join(src, "part=002"))
     repeated.coalesce(1).write.parquet(os.path.join(src, "part=003"))
     _finish(start_file_profile(downloads_stream(spark, f"{src}/*/*.parquet"), out, ck, "2024-01-01"))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    columns = ["download_id", "file_name", "file_size", "word_count", "unique_word", "today_date"]
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select(*columns).collect())
     want = sorted(tuple(r) for r in file_profile(log, "2024-01-01").collect())
     assert got == want
 
@@ -78,3 +79,26 @@ def test_new_links_stream_keeps_earliest_page(spark, sf001, work_dir):
     exp = expected_urls(pages).join(pages.select("page_id", "fetched_at"), "page_id")
     want = {r.url: (r.f.page_id, r.f.fetched_at) for r in exp.groupBy("url").agg(F.min(F.struct("fetched_at", "page_id")).alias("f")).collect()}
     assert got == want
+
+
+def test_rows_that_come_two_months_late_are_kept_once(spark, sf001, work_dir):
+    log = read_table(spark, sf001, "downloads").where("content IS NOT NULL").limit(30)
+    src = os.path.join(work_dir, "src")
+    log.withColumn("requested_at", F.expr("timestamp'2026-06-01'")).coalesce(1).write.parquet(f"{src}/part=001")
+    late = log.limit(5).withColumns({"download_id": F.col("download_id") + 10**9, "requested_at": F.expr("timestamp'2026-04-01'")})
+    late.coalesce(1).write.parquet(f"{src}/part=002")
+    late.coalesce(1).write.parquet(f"{src}/part=003")
+    stream = downloads_stream(spark, f"{src}/*/*.parquet", max_files_per_trigger=1)
+    _finish(start_file_profile(stream, f"{work_dir}/out", f"{work_dir}/ck", "2024-01-01"))
+    ids = [r.download_id for r in spark.read.parquet(f"{work_dir}/out").collect()]
+    assert len(ids) == len(set(ids)) == log.select("download_id").distinct().count() + late.select("download_id").distinct().count()
+
+
+def test_bytes_per_run_starts_with_a_batch_of_failures(spark, sf001, work_dir):
+    log = read_table(spark, sf001, "downloads")
+    src = os.path.join(work_dir, "src")
+    log.where("http_status != 200").coalesce(1).write.parquet(f"{src}/part=001")
+    log.where("http_status = 200").coalesce(1).write.parquet(f"{src}/part=002")
+    stream = downloads_stream(spark, f"{src}/*/*.parquet", max_files_per_trigger=1)
+    _finish(start_corpus_bytes_per_run(stream, f"{work_dir}/facts", f"{work_dir}/out", f"{work_dir}/ck"))
+    assert spark.read.parquet(f"{work_dir}/out").count() == log.where("http_status = 200 AND content IS NOT NULL").select("run_id").distinct().count()
