@@ -62,12 +62,31 @@ def summed(key: np.ndarray, **values: np.ndarray) -> np.ndarray:
     return out
 
 
+def packed_columns(rows: np.ndarray) -> bytes:
+    """Records as bytes, one field after the other, which compresses better than row by row."""
+    return b"".join(rows[f].tobytes() for f in rows.dtype.names)
+
+
+def unpacked(parts, kind: np.dtype) -> np.ndarray:
+    """All records of several packed arrays."""
+    out = []
+    for data in parts:
+        rows, at = np.zeros(len(data) // kind.itemsize, kind), 0
+        for f in kind.names:
+            size = len(rows) * kind[f].itemsize
+            rows[f] = np.frombuffer(data[at : at + size], kind[f])
+            at += size
+        out.append(rows)
+    return np.concatenate(out)
+
+
 def by_shard(rows: np.ndarray, key: np.ndarray, shards: int):
     """Rows in order of ``key``, cut into the shards that its leading bits name."""
     order = np.argsort(key)
     rows, bits = rows[order], shards.bit_length() - 1
     edges = np.searchsorted(key[order] >> np.uint64(64 - bits), np.arange(shards + 1))
-    return [(s, rows[a:b].tobytes()) for s, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+    parts = [(s, rows[a:b]) for s, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+    return [(s, packed_columns(x[np.argsort(x[x.dtype.names[0]])])) for s, x in parts]
 
 
 def save_array(folder: str, array: np.ndarray) -> str:
@@ -177,9 +196,9 @@ def train(docs: DataFrame, text: str = "text") -> NgramModel:
     def merge_pairs(rows: pd.DataFrame) -> pd.DataFrame:
         shard = int(rows["shard"].iloc[0])
         if shard >= shards:  # counts of words pass on, merged
-            words = np.concatenate([np.frombuffer(x, WORD) for x in rows["data"]])
-            return pd.DataFrame({"shard": [shard], "data": [summed(words["key"], n=words["n"]).tobytes()]})
-        pairs = np.concatenate([np.frombuffer(x, PAIR) for x in rows["data"]])
+            words = unpacked(rows["data"], WORD)
+            return pd.DataFrame({"shard": [shard], "data": [packed_columns(summed(words["key"], n=words["n"]))]})
+        pairs = unpacked(rows["data"], PAIR)
         key = pair_key(pairs["first"], pairs["second"])
         order = np.argsort(key)
         key, pairs = key[order], pairs[order]
@@ -200,7 +219,7 @@ def train(docs: DataFrame, text: str = "text") -> NgramModel:
         shard = int(rows["shard"].iloc[0])
         if shard < shards:
             return rows
-        words = np.concatenate([np.frombuffer(x, WORD) for x in rows["data"]])
+        words = unpacked(rows["data"], WORD)
         words = summed(words["key"], **{f: words[f] for f in WORD.names[1:]})
         seen = words["before"]
         told = np.array([int(words["n"].sum()), int((words["n"] > 0).sum()), *(int((seen == k).sum()) for k in (1, 2, 3, 4)), int((seen > 4).sum())], np.int64)
