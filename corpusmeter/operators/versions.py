@@ -9,7 +9,7 @@ shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmeter.functions import text as T
@@ -58,22 +58,8 @@ def current_versions(downloads: DataFrame, payload: list) -> DataFrame:
     return latest_per_key(successful(downloads), ["url"], payload)
 
 
-def body_columns(content: str = "content") -> dict[str, Column]:
-    """Per-body measures keyed by output name (decoded once, reused by each measure)."""
-    text = T.decode_utf8(content)
-    word_array = T.words(text)
-    return {
-        "text": text,
-        "n_bytes": T.byte_length(content),
-        "file_size": T.char_length(text),
-        "word_count": T.word_count(word_array),
-        "unique_word": T.unique_word_count(word_array),
-        "sha256_hexdigest": T.content_sha256(text),
-    }
-
-
 def with_body_measures(df: DataFrame, names: list[str], content: str = "content") -> DataFrame:
-    """Add the named measures of ``body_columns``.
+    """Add the named measures of each body.
 
     The decoded text and its word array are computed once in a projection
     and shared by all requested measures."""

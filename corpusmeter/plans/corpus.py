@@ -21,6 +21,7 @@ from corpusmeter.operators.tokens import term_frequencies
 from corpusmeter.operators.versions import (
     current_versions,
     distinct_by_id,
+    latest_per_key,
     successful,
     with_body_measures,
 )
@@ -35,20 +36,26 @@ def current_measures(downloads: DataFrame, measures: list[str], extra: list[str]
     return current_versions(measured, ["download_id", "page_id", *measures, *(extra or [])])
 
 
-def current_texts(downloads: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Per URL of the current corpus: the decoded ``text`` plus the ``carry`` columns.
-
-    Only the carried columns travel with the body through the shuffle."""
-    carry = carry or []
-    cur = current_versions(successful(downloads), [*carry, "content"])
-    return cur.select("url", *carry, T.decode_utf8("content").alias("text"))
+def current_attempts(downloads: DataFrame) -> DataFrame:
+    """Per URL of the current corpus: its attempt's ``download_id``, ``page_id`` and number of ``copies`` in the log."""
+    attempts = successful(downloads).groupBy("url", "download_id", "requested_at").agg(
+        F.min("page_id").alias("page_id"), F.count(F.lit(1)).alias("copies")
+    )
+    return latest_per_key(attempts, ["url"], ["download_id", "page_id", "copies"])
 
 
 def current_terms(downloads: DataFrame) -> DataFrame:
-    """``(url, n_words, word, n)``: term frequencies of each current body and its word total."""
-    texts = current_texts(downloads).select("url", T.words("text").alias("w"))
-    toks = texts.select("url", F.size("w").cast("long").alias("n_words"), F.explode("w").alias("word"))
-    return term_frequencies(toks, ["url", "n_words"])
+    """``(url, page_id, n_words, word, n)``: term frequencies of each current body and its word total.
+
+    Words are counted where a body is read, and only the counts are joined to
+    the attempts that are current, so no body is shuffled.  An attempt that the
+    log holds several times counts once."""
+    texts = successful(downloads).select("download_id", T.words(T.decode_utf8("content")).alias("w"))
+    toks = texts.select("download_id", F.size("w").cast("long").alias("n_words"), F.explode("w").alias("word"))
+    terms = term_frequencies(toks, ["download_id", "n_words"])
+    return terms.join(current_attempts(downloads), "download_id").select(
+        "url", "page_id", "n_words", "word", F.expr("n div copies").alias("n")
+    )
 
 
 def with_site(df: DataFrame, index_pages: DataFrame) -> DataFrame:
@@ -250,9 +257,8 @@ def run_content_mirror_groups(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_distinct_words(downloads: DataFrame, index_pages: DataFrame) -> DataFrame:
     """Per site: exact url count and a theta-sketch estimate of its vocabulary."""
-    texts = with_site(current_texts(downloads, ["page_id"]), index_pages)
-    urls = texts.groupBy("site").agg(F.count(F.lit(1)).cast("long").alias("urls"))
-    words = texts.select("site", F.explode(T.words("text")).alias("word"))
+    urls = with_site(current_attempts(downloads), index_pages).groupBy("site").agg(F.count(F.lit(1)).cast("long").alias("urls"))
+    words = with_site(current_terms(downloads).select("page_id", "word"), index_pages)
     est = words.groupBy("site").agg(approx_distinct("word").alias("est_distinct_words"))
     joined = urls.join(est, urls["site"].eqNullSafe(est["site"]), "left")
     return joined.select(

@@ -126,3 +126,14 @@ def test_content_mirror_groups_brute_force(spark, data_root):
     expected = {(u, min(c), len(c)) for c in comps.values() if len(c) >= 2 for u in c}
     got = {tuple(r) for r in content_mirror_groups(read_table(spark, d, "downloads")).collect()}
     assert got == expected
+
+
+def test_word_reports_do_not_shuffle_bodies(spark, sf001):
+    from corpusmeter.plans import corpus
+    from corpusmeter.sources.tables import read_table
+
+    downloads = read_table(spark, sf001, "downloads")
+    for report in (corpus.document_frequency, corpus.corpus_word_frequencies, corpus.top_words_per_file, corpus.tfidf_top_terms):
+        plan = report(downloads)._jdf.queryExecution().executedPlan().toString()
+        below = [line for line in plan.splitlines() if "content#" in line and ("Exchange" in line or "Sort" in line or "Aggregate" in line)]
+        assert not below
