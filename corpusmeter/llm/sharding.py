@@ -21,6 +21,7 @@ SHARDS = 16
 ROUNDS = 8
 SLACK = 0.98  # share of a shard's quota that moving groups may fill
 BUCKET_ROWS = 500_000
+LEAST_BUCKETS = 1024  # ranges of a shard that are numbered side by side
 
 
 def _propagate(blocks: DataFrame, quota: float, shards: int) -> DataFrame:
@@ -61,7 +62,7 @@ def balanced_shards(docs: DataFrame, link: str, id_col: str = "doc_id", shards:
     blocks = _propagate(blocks, SLACK * total / shards, shards).select(F.col("block").alias("_block"), F.col("shard").alias("_shard"), F.col("n").alias("_n"))
     rows = join_groups(rows, blocks, "_block", "_n", "left").drop("_n", "_block")
 
-    buckets = max(64, total // BUCKET_ROWS)
+    buckets = max(LEAST_BUCKETS, total // BUCKET_ROWS)
     rows = rows.withColumn("_shard", F.coalesce("_shard", F.lit(-1))).withColumn("_bucket", F.pmod(F.xxhash64("_key", F.lit(1)), F.lit(buckets)))
     counts = cut(rows.groupBy("_shard", "_bucket").agg(F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
