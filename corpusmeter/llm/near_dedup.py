@@ -224,7 +224,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("all")).where("n > 1")
     buckets = cut(buckets.groupBy("n", "first", "all").agg(F.min("bucket").alias("bucket")).drop("all"))  # bands often agree
     members = cut(join_groups(members, buckets, "bucket", "n").select("bucket", "node"))
-    texts = cut(keyed.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.any_value("text").alias("text")))
+    texts = keyed.groupBy("node").agg(F.any_value("text").alias("text"))  # copies are combined before the join
+    texts = cut(texts.join(members.select("node").distinct(), "node"))
     labels = link_components(_find_links(members, buckets, texts, weights, threshold))
     rows = docs.select(F.col(id_col).alias("id"), text_key(text).alias("node"))
     rows = cut(rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
