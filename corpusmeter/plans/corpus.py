@@ -17,6 +17,7 @@ from corpusmeter.functions.names import base_name
 from corpusmeter.operators.components import connected_components
 from corpusmeter.operators.ranking import top_k, top_k_per_group
 from corpusmeter.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from corpusmeter.operators.skew import cut, join_groups
 from corpusmeter.operators.tokens import term_frequencies
 from corpusmeter.operators.versions import (
     current_versions,
@@ -142,14 +143,14 @@ def tfidf_top_terms(downloads: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most characteristic words of each current file by TF-IDF.
 
     tf = occurrences / words of the file; idf = ln(N / df) with N the files
-    that have words.  The per-word document frequency is joined back to the
-    term rows; a very common word makes one large join partition, which
-    adaptive execution splits."""
-    terms = current_terms(downloads)
-    n_files = terms.select("url").distinct().agg(F.count(F.lit(1))).scalar()
-    dfs = terms.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    scored = terms.join(dfs, "word").withColumn(
-        "score", (F.col("n") / F.col("n_words")) * F.log(n_files / F.col("df"))
+    that have words.  The term rows are written once and read for both the
+    document frequencies and the scores; a common word's rows are split over
+    tasks when its frequency is joined back."""
+    terms = cut(current_terms(downloads))
+    n_files = terms.select("url").distinct().count()
+    dfs = cut(terms.groupBy("word").agg(F.count(F.lit(1)).alias("df")))
+    scored = join_groups(terms, dfs, "word", "df").withColumn(
+        "score", (F.col("n") / F.col("n_words")) * F.log(F.lit(n_files) / F.col("df"))
     )
     ranked = top_k_per_group(scored, ["url"], [F.col("score").desc(), F.col("word").asc()], k)
     return ranked.select("url", "rank", "word", F.col("score").cast("double").alias("score"))
