@@ -42,7 +42,7 @@ def base32_sha1(value: Column) -> Column:
 
 def _record(kind: Column, record_id: Column, concurrent_to: Column | None, uri: Column, content_type: str, body: Column, extra: Column | None = None) -> Column:
     lines = [F.lit("WARC/1.0"), F.concat(F.lit("WARC-Type: "), kind), F.concat(F.lit("WARC-Record-ID: <urn:uuid:"), record_id, F.lit(">")),
-             F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+             F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
              F.concat(F.lit("WARC-Target-URI: "), uri), F.lit(f"Content-Type: {content_type}"),
              F.concat(F.lit("Content-Length: "), F.octet_length(body).cast("string"))]
     if concurrent_to is not None:
