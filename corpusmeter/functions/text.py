@@ -45,12 +45,12 @@ def words(text) -> Column:
 
 def word_count(word_array) -> Column:
     """Number of words, NULL (not 0) when there are none."""
-    return F.nullif(F.size(_col(word_array)), F.lit(0)).cast("long")
+    return F.nullif(F.array_size(_col(word_array)), F.lit(0)).cast("long")
 
 
 def unique_word_count(word_array) -> Column:
     """Number of distinct words, NULL (not 0) when there are none."""
-    return F.nullif(F.size(F.array_distinct(_col(word_array))), F.lit(0)).cast("long")
+    return F.nullif(F.array_size(F.array_distinct(_col(word_array))), F.lit(0)).cast("long")
 
 
 def char_length(text) -> Column:

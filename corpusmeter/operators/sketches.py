@@ -3,31 +3,18 @@
 Distinct counts use Spark's theta sketches, which stay exact while the
 number of distinct values is below the sketch's nominal size.  Quantiles use
 ``percentile_approx``, whose rank error is at most ``N / accuracy``.  Heavy
-hitters use Misra-Gries summaries: each task keeps at most ``counters``
-counters over its tokens, so the shuffle carries ``counters`` rows per task
-instead of every distinct word, and each estimate undercounts by at most
-``W / (counters + 1)`` for ``W`` tokens in all.
+hitters use ``approx_top_k``: each task keeps a summary of bounded size, and
+the summaries are merged, so no task sees every distinct word.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-import sys
-from pyspark import cloudpickle
-
-# Executors need not have this package installed: the Python functions of
-# this module travel with each task instead of being imported there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_LG_NOM_ENTRIES = 14
 DEFAULT_ACCURACY = 10_000
-DEFAULT_COUNTERS = 4_000
+DEFAULT_TRACKED = 10_000
 
 
 def approx_distinct(col, lg_nom_entries: int = DEFAULT_LG_NOM_ENTRIES) -> Column:
@@ -42,38 +29,15 @@ def approx_quantiles(col, quantiles: list[float], accuracy: int = DEFAULT_ACCURA
     return F.percentile_approx(c, quantiles, accuracy)
 
 
-def _reduce(counts: Counter, counters: int) -> Counter:
-    """Misra-Gries step: subtract the (counters+1)-th largest count, keep what stays positive."""
-    if len(counts) <= counters:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[counters]
-    return Counter({w: c - cut for w, c in counts.items() if c > cut})
-
-
-def heavy_hitters(
-    tokens: DataFrame, word_col: str = "word", counters: int = DEFAULT_COUNTERS, weight_col: str | None = None
-) -> DataFrame:
-    """``(word, est_count)`` candidates: every word above ``W / (counters + 1)`` appears.
+def heavy_hitters(tokens: DataFrame, k: int, word_col: str = "word", weight_col: str | None = None, tracked: int = DEFAULT_TRACKED) -> DataFrame:
+    """``(word, est_count)`` of the ``k`` most frequent words.
 
     ``tokens`` holds one row per token, or one row per (body, word) with its
-    count in ``weight_col``, which moves far fewer rows into Python.  Each
-    task folds its batches into one summary of at most ``counters`` entries;
-    summaries are then added per word.  The sum undercounts the true count
-    by at most ``W / (counters + 1)``."""
-    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("est_count", T.LongType())])
-    cols = [word_col] + ([weight_col] if weight_col else [])
-
-    def summarize(batches):
-        counts: Counter = Counter()
-        for pdf in batches:
-            if weight_col:
-                batch = pdf.groupby(word_col, sort=False)[weight_col].sum()
-            else:
-                batch = pdf[word_col].value_counts()
-            counts.update({w: int(c) for w, c in batch.items()})
-            counts = _reduce(counts, counters)
-        if counts:
-            yield pd.DataFrame({"word": list(counts.keys()), "est_count": list(counts.values())})
-
-    summaries = tokens.select(*cols).mapInPandas(summarize, schema=schema)
-    return summaries.groupBy("word").agg(F.sum("est_count").cast("long").alias("est_count"))
+    count in ``weight_col``.  Estimates are exact while there are at most
+    ``tracked`` distinct words; beyond that an estimate is off by less than
+    ``4 * W / tracked`` for ``W`` tokens in all."""
+    words = tokens.select(F.col(word_col).alias("word"))
+    if weight_col:
+        words = tokens.select(F.explode(F.array_repeat(F.col(word_col), F.col(weight_col).cast("int"))).alias("word"))
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).toDF("word", "est_count")

@@ -288,8 +288,8 @@ def run_approx_file_size_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_top_words(downloads: DataFrame, k: int = 20) -> DataFrame:
-    """Heavy hitters of the current corpus from mergeable Misra-Gries summaries of its term counts."""
-    cands = heavy_hitters(current_terms(downloads), weight_col="n")
+    """Heavy hitters of the current corpus, estimated from merged summaries of its term counts."""
+    cands = heavy_hitters(current_terms(downloads), k, weight_col="n")
     ranked = top_k(cands, [F.col("est_count").desc(), F.col("word").asc()], k)
     return ranked.select("rank", "word", "est_count")
 

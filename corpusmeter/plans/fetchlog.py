@@ -10,6 +10,7 @@ from corpusmeter.functions.names import base_name
 from corpusmeter.operators.links import extract_links, filter_links, raw_urls
 from corpusmeter.operators.versions import RECENCY, distinct_by_id, latest_per_key
 from corpusmeter.plans.common import table
+from corpusmeter.session import new_work_dir
 
 ATTEMPT_COLUMNS = ["download_id", "run_id", "page_id", "url", "requested_at", "http_status", "error"]
 
@@ -61,7 +62,7 @@ def run_retry_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def broken_download_urls(downloads: DataFrame) -> DataFrame:
     """URLs holding '://' more than once (an absolute link given the raw-host prefix)."""
-    rows = attempts(downloads).where(F.size(F.split("url", "://", -1)) > 2)
+    rows = attempts(downloads.where(F.size(F.split("url", "://", -1)) > 2))
     return rows.groupBy("url").agg(
         F.count(F.lit(1)).cast("long").alias("attempts"),
         F.count("http_status").cast("long").alias("responses"),
@@ -108,7 +109,10 @@ def write_deduplicated_log(downloads: DataFrame, path: str) -> str:
 
 
 def run_duplicate_download_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return duplicate_download_rows(table(spark, tables_dir, "downloads"))
+    """Write the log without its copies and report the copies."""
+    downloads = table(spark, tables_dir, "downloads")
+    write_deduplicated_log(downloads, new_work_dir(spark, "deduplicated_log"))
+    return duplicate_download_rows(downloads)
 
 
 DUPLICATE_DOWNLOAD_ROWS_SQL = """

@@ -15,6 +15,7 @@ from corpusmeter.functions import text as T
 from corpusmeter.functions.names import base_name
 from corpusmeter.operators.versions import RECENCY, distinct_by_id, latest_per_key, successful, with_body_measures
 from corpusmeter.plans.common import SUCCESSFUL_SQL, WORDS_SQL, table
+from corpusmeter.session import new_work_dir
 from corpusmeter.streaming.tables import bucket_of, merge_partitions, stored_table
 
 
@@ -27,14 +28,22 @@ def successful_digests(downloads: DataFrame, measures: list[str] | None = None)
 
 
 def latest_file_versions(downloads: DataFrame) -> DataFrame:
-    """Current version of every URL with its number of distinct digests and successes."""
-    rows = successful_digests(downloads)
-    latest = latest_per_key(rows, ["url"], ["download_id", "run_id", "requested_at", "n_bytes", "sha256_hexdigest"])
-    counts = rows.groupBy("url").agg(
-        F.count_distinct("sha256_hexdigest").cast("long").alias("versions"),
-        F.count(F.lit(1)).cast("long").alias("successes"),
+    """Current version of every URL with its number of distinct digests and successes.
+
+    Attempts are combined per URL and digest first, then per URL, so the log is
+    read once and a URL with very many attempts is spread over tasks."""
+    recency = F.struct(*RECENCY)
+    current = F.struct("download_id", "run_id", "requested_at", "n_bytes")
+    contents = successful_digests(downloads).groupBy("url", "sha256_hexdigest").agg(
+        F.max_by(current, recency).alias("last"), F.count(F.lit(1)).alias("n")
     )
-    return latest.join(counts, "url").select(
+    latest = F.max_by(F.struct("last.*", "sha256_hexdigest"), F.struct("last.requested_at", "last.download_id"))
+    urls = contents.groupBy("url").agg(
+        latest.alias("latest"),
+        F.count(F.lit(1)).cast("long").alias("versions"),
+        F.sum("n").cast("long").alias("successes"),
+    )
+    return urls.select("url", "latest.*", "versions", "successes").select(
         "url", base_name("url").alias("file_name"), "download_id", "run_id", "requested_at",
         "n_bytes", "sha256_hexdigest", "versions", "successes",
     )
@@ -47,7 +56,9 @@ def write_latest_file_versions(versions: DataFrame, path: str) -> str:
 
 
 def run_latest_file_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_file_versions(table(spark, tables_dir, "downloads"))
+    """Write the table of current versions and return it."""
+    path = new_work_dir(spark, "latest_file_versions")
+    return spark.read.parquet(write_latest_file_versions(latest_file_versions(table(spark, tables_dir, "downloads")), path))
 
 
 def _ordered_attempts(rows: DataFrame) -> DataFrame:
@@ -95,7 +106,10 @@ def profile_history(downloads: DataFrame) -> DataFrame:
 
 
 def run_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile_history(table(spark, tables_dir, "downloads"))
+    """Merge every run of the log into a new history table and return it."""
+    path = new_work_dir(spark, "profile_history")
+    merge_history_runs(table(spark, tables_dir, "downloads"), path)
+    return read_history_table(spark, path)
 
 
 def run_batches(downloads: DataFrame, measures: list[str]) -> DataFrame:
@@ -129,7 +143,10 @@ def incremental_profile(downloads: DataFrame) -> DataFrame:
 
 
 def run_incremental_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incremental_profile(table(spark, tables_dir, "downloads"))
+    """Merge every run of the log into a new profile table and return it."""
+    path = new_work_dir(spark, "profile_by_url")
+    merge_profile_runs(table(spark, tables_dir, "downloads"), path)
+    return read_profile_table(spark, path)
 
 
 def new_urls_per_run(downloads: DataFrame) -> DataFrame:
@@ -245,6 +262,10 @@ FROM b LEFT JOIN n USING (run_id)
 
 UPSERT_COLUMNS = ["url", "first_run", "last_changed_run", "last_seen_run", "sha256_hexdigest", *PROFILE_MEASURES]
 UPSERT_BUCKETS = 16
+PROFILE_TABLE = """url string, first_run long, last_changed_run long, last_seen_run long, sha256_hexdigest string,
+    file_size long, word_count long, unique_word long"""
+HISTORY_TABLE = """url string, version int, sha256_hexdigest string, valid_from_run long, valid_to_run long, download_id long,
+    file_size long, word_count long"""
 
 
 def merged_runs(spark: SparkSession, table_path: str) -> list[int]:
@@ -281,7 +302,9 @@ def merge_profile_runs(downloads: DataFrame, table_path: str, up_to_run: int | N
 
 
 def read_profile_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(f"{table_path}/profile").select(*UPSERT_COLUMNS)
+    """The merged profile table; without rows if no run had a successful attempt."""
+    stored = stored_table(spark, f"{table_path}/profile")
+    return spark.createDataFrame([], PROFILE_TABLE) if stored is None else stored.select(*UPSERT_COLUMNS)
 
 
 # --- the version history merged run by run ------------------------------------------------
@@ -295,4 +318,6 @@ def merge_history_runs(downloads: DataFrame, table_path: str, up_to_run: int | N
 
 
 def read_history_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(f"{table_path}/history").select(*HISTORY_COLUMNS)
+    """The merged version history; without rows if no run had a successful attempt."""
+    stored = stored_table(spark, f"{table_path}/history")
+    return spark.createDataFrame([], HISTORY_TABLE) if stored is None else stored.select(*HISTORY_COLUMNS)

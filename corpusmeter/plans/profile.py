@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from corpusmeter.functions import text as T
 from corpusmeter.functions.dates import run_date
 from corpusmeter.functions.names import base_name, file_number
-from corpusmeter.operators.gate import DEFAULT_MIN_BYTES
+from corpusmeter.operators.gate import DEFAULT_MIN_BYTES, size_gate
 from corpusmeter.operators.ranking import global_rank
+from corpusmeter.operators.skew import cut
 from corpusmeter.operators.tokens import split_lines, tokenize, term_frequencies as _term_frequencies
 from corpusmeter.operators.versions import (
     RECENCY,
@@ -25,6 +26,8 @@ from corpusmeter.operators.versions import (
     with_content,
 )
 from corpusmeter.plans.common import DEFAULT_AS_OF, WORDS_SQL, latest_run, run_calendar, table
+from corpusmeter.session import new_work_dir
+from corpusmeter.sources.files import list_files, read_text_files
 from corpusmeter.sources.sinks import write_ordered_parquet, write_partitioned
 
 PROFILE_COLUMNS = ["file_size", "word_count", "unique_word"]
@@ -191,10 +194,10 @@ def run_encoding_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_reasons(downloads: DataFrame) -> DataFrame:
-    """Each stored body with the first failed check, NULL when it is valid.
+    """Each stored row of the log and its ``n_bytes`` with the first failed check, NULL when it is valid.
 
     Checks in order: error page (status not 200), empty, invalid UTF-8, no words."""
-    src = with_content(downloads).select("download_id", "url", "http_status", "content")
+    src = with_content(downloads)
     words = T.words(T.decode_utf8("content"))
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("error_page"))
@@ -202,24 +205,27 @@ def validation_reasons(downloads: DataFrame) -> DataFrame:
         .when(~T.is_valid_utf8("content"), F.lit("invalid_utf8"))
         .when(F.size(words) == 0, F.lit("no_words"))
     )
-    return src.select("download_id", "url", reason.alias("reason"), T.byte_length("content").alias("n_bytes"))
+    return src.withColumns({"reason": reason, "n_bytes": T.byte_length("content")})
 
 
 def validate_corpus_files(downloads: DataFrame) -> DataFrame:
-    return distinct_by_id(validation_reasons(downloads))
+    return distinct_by_id(validation_reasons(downloads).select("download_id", "url", "reason", "n_bytes"))
 
 
 def write_validated(downloads: DataFrame, corpus_path: str, quarantine_path: str) -> tuple[str, str]:
     """Route every checked body to exactly one table: valid ones to the corpus, the rest with their reason."""
-    bodies = distinct_by_id(with_content(downloads))
-    checked = bodies.join(validate_corpus_files(downloads).select("download_id", "reason"), "download_id")
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(corpus_path)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    checked = validation_reasons(downloads)
+    distinct_by_id(checked.where(F.col("reason").isNull())).drop("reason").write.mode("overwrite").parquet(corpus_path)
+    distinct_by_id(checked.where(F.col("reason").isNotNull())).write.mode("overwrite").parquet(quarantine_path)
     return corpus_path, quarantine_path
 
 
 def run_validate_corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate_corpus_files(table(spark, tables_dir, "downloads"))
+    """Write the corpus and the quarantine table and list the bodies of both."""
+    path = new_work_dir(spark, "validated")
+    corpus, quarantine = write_validated(table(spark, tables_dir, "downloads"), f"{path}/corpus", f"{path}/quarantine")
+    valid = spark.read.parquet(corpus).withColumn("reason", F.lit(None).cast("string"))
+    return valid.unionByName(spark.read.parquet(quarantine)).select("download_id", "url", "reason", "n_bytes")
 
 
 # --- per-run profiles ---------------------------------------------------------------------
@@ -237,12 +243,15 @@ def profile_by_run(downloads: DataFrame, run_steps: DataFrame) -> DataFrame:
 
 
 def write_profile_by_run(profile: DataFrame, path: str) -> str:
-    """Partitioned by run date; rewriting a run replaces only its date partitions."""
-    return write_partitioned(profile, path, ["run_date"], sort_within=["run_id", "download_id"])
+    """Partitioned by run date and, within it, by run; writing a run again replaces only its own rows."""
+    return write_partitioned(profile, path, ["run_date", "run_id"], sort_within=["run_date", "run_id", "download_id"])
 
 
 def run_profile_by_run_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile_by_run(table(spark, tables_dir, "downloads"), table(spark, tables_dir, "run_steps"))
+    """Write the partitioned table and return it."""
+    profile = profile_by_run(table(spark, tables_dir, "downloads"), table(spark, tables_dir, "run_steps"))
+    path = write_profile_by_run(profile, new_work_dir(spark, "profile_by_run"))
+    return spark.read.schema(profile.schema).parquet(path).select(profile.columns)
 
 
 # --- the folder state of a run and the whole profiling job --------------------------------
@@ -278,6 +287,16 @@ class SizeGateError(RuntimeError):
     """The corpus is smaller than the run's minimum size."""
 
 
+def write_profile_files(rows: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Write ``hashes.pq`` and ``data.pq``, one file each, whose rows match by position.
+
+    Both are in file-number order, NULL first, then by name; a rerun overwrites them."""
+    order = [file_number("file_name").asc_nulls_first(), F.col("file_name"), F.col("sha256_hexdigest")]
+    hashes = write_ordered_parquet(rows, f"{out_dir}/hashes.pq", order, ["sha256_hexdigest"])
+    data = write_ordered_parquet(rows, f"{out_dir}/data.pq", order, ["file_name", *PROFILE_COLUMNS, "today_date"])
+    return hashes, data
+
+
 def run_profiling_job(
     spark: SparkSession,
     downloads: DataFrame,
@@ -302,11 +321,7 @@ def run_profiling_job(
         total = rows.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
         if total < min_bytes:
             raise SizeGateError(f"corpus of run {run} has {total} bytes, below the minimum of {min_bytes}")
-        order = [file_number("file_name").asc_nulls_first(), F.col("file_name")]
-        hashes_path = write_ordered_parquet(rows, f"{out_dir}/hashes.pq", order, ["sha256_hexdigest"])
-        data_path = write_ordered_parquet(
-            rows, f"{out_dir}/data.pq", order, ["file_name", *PROFILE_COLUMNS, "today_date"]
-        )
+        hashes_path, data_path = write_profile_files(rows, out_dir)
         return {"run": run, "total_bytes": total, "min_bytes": min_bytes, "hashes": hashes_path, "data": data_path}
     finally:
         rows.unpersist()
@@ -448,8 +463,10 @@ FROM b LEFT JOIN r USING (run_id)
 
 # --- corpora given as a table of texts ----------------------------------------------------
 
-def text_file_profile(files: DataFrame, as_of=None, name_col: str = "file_name", text_col: str = "text") -> DataFrame:
-    """The five profile columns of a ``(file_name, text)`` table, one row per input row.
+def text_file_profile(
+    files: DataFrame, as_of=None, name_col: str = "file_name", text_col: str = "text", extra: dict[str, Column] | None = None
+) -> DataFrame:
+    """The five profile columns of a ``(file_name, text)`` table, one row per input row, and any ``extra`` ones.
 
     A projection only: the word array is built once per row and both counts
     come from it, so the plan has no shuffle and no Python."""
@@ -460,6 +477,7 @@ def text_file_profile(files: DataFrame, as_of=None, name_col: str = "file_name",
         T.word_count(w).alias("word_count"),
         T.unique_word_count(w).alias("unique_word"),
         run_date(as_of).alias("today_date"),
+        *[c.alias(name) for name, c in (extra or {}).items()],
     )
 
 
@@ -471,3 +489,17 @@ def text_file_hashes(files: DataFrame, as_of=None, name_col: str = "file_name",
         file_number(name_col).alias("file_number"),
         run_date(as_of).alias("today_date"),
     )
+
+
+def profile_text_folder(spark: SparkSession, folder: str, out_dir: str, min_bytes: int = DEFAULT_MIN_BYTES, as_of=None) -> DataFrame:
+    """Profile every text file of a folder: size gate, then ``hashes.pq`` and ``data.pq`` under ``out_dir``.
+
+    Fails with ``SizeGateError`` and writes nothing when the files total fewer
+    than ``min_bytes``.  Returns the profile with the digest, one row per file."""
+    total = size_gate(list_files(spark, folder), min_bytes).first()
+    if not total.passed:
+        raise SizeGateError(f"the files of {folder} have {total.total_bytes} bytes, below the minimum of {min_bytes}")
+    files = read_text_files(spark, folder)
+    rows = cut(text_file_profile(files, as_of, extra={"sha256_hexdigest": T.content_sha256("text")}))
+    write_profile_files(rows, out_dir)
+    return rows.select("file_name", *PROFILE_COLUMNS, "sha256_hexdigest", "today_date")

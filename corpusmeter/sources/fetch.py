@@ -82,7 +82,8 @@ def fetch_urls(
 
     Returns ``url, http_status, content, error, fetched_at`` plus the other
     input columns.  A failure gives NULL ``content`` and an ``error`` text;
-    HTTP error pages keep their status and body.  Only ``http`` and ``https``
+    HTTP error pages keep their status and body.  A task holds the bodies of
+    ``threads_per_task`` URLs at a time.  Only ``http`` and ``https``
     are allowed unless ``allowed_schemes`` says otherwise (``file`` is for
     tests), because the URLs come from page content."""
     schemes = tuple(s.lower() for s in allowed_schemes)
@@ -93,16 +94,18 @@ def fetch_urls(
     if partitions:
         src = src.repartition(partitions)
 
+    threads = max(1, threads_per_task)
+
     def run(batches):
-        with ThreadPoolExecutor(max_workers=max(1, threads_per_task)) as pool:
-            for pdf in batches:
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for pdf in (batch.iloc[at : at + threads] for batch in batches for at in range(0, len(batch), threads)):
                 results = list(pool.map(lambda u: _fetch_one(u, timeout, schemes, max_bytes), pdf["url"]))
                 out = pd.DataFrame({
                     "url": pdf["url"],
-                    "http_status": pd.array([r[0] for r in results], dtype="Int32"),
-                    "content": [r[1] for r in results],
-                    "error": [r[2] for r in results],
-                    "fetched_at": pd.to_datetime([r[3] for r in results], utc=True),
+                    "http_status": pd.Series([r[0] for r in results], dtype="Int32", index=pdf.index),
+                    "content": pd.Series([r[1] for r in results], dtype=object, index=pdf.index),
+                    "error": pd.Series([r[2] for r in results], dtype=object, index=pdf.index),
+                    "fetched_at": pd.Series(pd.to_datetime([r[3] for r in results], utc=True), index=pdf.index),
                 })
                 for name in extra_names:
                     out[name] = pdf[name].values

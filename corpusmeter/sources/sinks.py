@@ -40,8 +40,10 @@ def write_sorted_parquet(df: DataFrame, path: str, order_by: list, columns: list
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], sort_within: list | None = None) -> str:
-    """Write partitioned by ``partition_by``; existing partitions absent from ``df`` are kept."""
-    out = df.repartition(*partition_by)
+    """Write partitioned by ``partition_by``; existing partitions absent from ``df`` are kept.
+
+    The rows of a large partition are written by several tasks."""
+    out = df.hint("rebalance", *partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     (

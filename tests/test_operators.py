@@ -89,11 +89,12 @@ def test_heavy_hitters_error_bound(spark):
     words = [f"w{min(int(rnd.paretovariate(1.2)), 500)}" for _ in range(20000)]
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(6)
     true = Counter(words)
-    est = {r.word: r.est_count for r in heavy_hitters(df, counters=50).collect()}
-    bound = len(words) / 51
-    for w, c in true.items():
-        assert est.get(w, 0) <= c
-        assert c - est.get(w, 0) <= bound
+    est = {r.word: r.est_count for r in heavy_hitters(df, 20, tracked=100).collect()}
+    bound = 4 * len(words) / 100
+    assert len(est) == 20
+    assert all(abs(n - true[w]) <= bound for w, n in est.items())
+    twentieth = sorted(true.values(), reverse=True)[19]
+    assert {w for w, c in true.items() if c > twentieth + 2 * bound} <= set(est)
 
 
 def test_approx_distinct_exact_when_small(spark):
@@ -132,5 +133,5 @@ def test_text_profile_plan_has_no_shuffle_and_no_python(spark, capsys):
 def test_weighted_heavy_hitters_match_token_form(spark):
     rows = [("a", 5), ("b", 2), ("a", 1), ("c", 1)]
     df = spark.createDataFrame(rows, "word string, n long")
-    got = {r.word: r.est_count for r in heavy_hitters(df, weight_col="n", counters=10).collect()}
+    got = {r.word: r.est_count for r in heavy_hitters(df, 10, weight_col="n").collect()}
     assert got == {"a": 6, "b": 2, "c": 1}
