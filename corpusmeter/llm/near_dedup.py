@@ -160,9 +160,10 @@ def similarities(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.n
 
 def links_in_cells(cells: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
     """Compare all texts within each cell of ``(cell, node)``; the links ``(a, b)``
-    join each class of a cell to its first text, and none of its pairs else."""
+    join each class of a cell to its smallest node, and none of its pairs else."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("node")
         shared, total = similarities(pa.array(rows["text"], pa.string()), weights)
         near = (shared >= threshold * (total[:, None] + total - shared) * (1 - 1e-5)) & (total > 0)
         np.fill_diagonal(near, True)
@@ -177,7 +178,7 @@ def links_in_cells(cells: DataFrame, texts: DataFrame, weights: np.ndarray, thre
 
 
 def _find_links(members: DataFrame, buckets: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """All links between texts that share a bucket.
+    """Links that connect all near texts that share a bucket.
 
     A bucket is cut into cells of bounded size, each with the bucket's first
     text, which joins most of a large group in one pass.  Texts left outside
@@ -196,7 +197,7 @@ def _find_links(members: DataFrame, buckets: DataFrame, texts: DataFrame, weight
     large = rows.where("cells > 1")
     if large.isEmpty():
         return links
-    labels = link_components(links)
+    labels = cut(link_components(links))
     large = cut(large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
     main = (large.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("k")).groupBy("bucket")
             .agg(F.max(F.struct("k", "label")).alias("s"), F.sum("k").alias("n"))
@@ -205,7 +206,8 @@ def _find_links(members: DataFrame, buckets: DataFrame, texts: DataFrame, weight
     outside = large.where("label != main").select("bucket", "node", part("others").alias("i"), F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("j"))
     everyone = large.select("bucket", "node", F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("i"), part("cells").alias("j"))
     cells = outside.unionByName(everyone).select(cell(F.col("i").cast("long"), F.col("j").cast("long")), "node").distinct()
-    return links.unionByName(cut(links_in_cells(cells, texts, weights, threshold)))
+    known = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
+    return known.unionByName(cut(links_in_cells(cells, texts, weights, threshold)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
