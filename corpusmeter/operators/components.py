@@ -3,7 +3,7 @@
 Each round links the neighbours of every node to the smallest of them, first
 the larger neighbours, then the smaller ones.  The number of rounds grows with
 the logarithm of the graph's size and not with the length of its chains; the
-loop ends when a round changes nothing.  Smallest neighbours are aggregates
+loop ends when every component is a star around its smallest node.  Smallest neighbours are aggregates
 combined map-side, and a node with very many links is split over tasks when
 they are joined back.  Each round is written to the shared checkpoint folder.
 """
@@ -34,6 +34,14 @@ def _smaller_to_smallest(links: DataFrame) -> DataFrame:
     ).select("s.*").where("a > b")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is either a centre or has one link, which leads to a centre."""
+    ends = links.select("a", "b", F.explode(F.array(F.lit(0), F.lit(1))).alias("end"))
+    node = F.when(F.col("end") == 0, F.col("a")).otherwise(F.col("b")).alias("node")
+    counts = ends.groupBy(node).agg(F.count_if(F.col("end") == 0).alias("up"), F.max("end").alias("centre"))
+    return counts.where("up > 1 OR (up = 1 AND centre = 1)").isEmpty()
+
+
 def link_components(links: DataFrame) -> DataFrame:
     """``(node, label)`` for every node of ``links(a, b)``; the label is the
     smallest node of its component.  Links may point either way, repeat, or
@@ -41,12 +49,7 @@ def link_components(links: DataFrame) -> DataFrame:
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     links = cut(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     nodes = cut(nodes)
-    mark = None
-    while True:
-        new_mark = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if new_mark == mark:
-            break
-        mark = new_mark
+    while not _are_stars(links):
         links = cut(_larger_to_smallest(links).distinct())
         links = cut(_smaller_to_smallest(links).distinct())
     return nodes.join(links.select(F.col("a").alias("node"), F.col("b").alias("label")), "node", "left").select(
