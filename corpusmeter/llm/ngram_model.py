@@ -3,8 +3,8 @@
 Tasks count hashed bigrams and send them, packed in arrays, to shards by hash.
 A shard merges its counts and writes them as sorted arrays to the shared
 checkpoint folder.  Workers map these files into memory to score texts, so a
-model may be larger than a worker's memory.  Bigrams seen once are counted in
-full, but not stored: their weight goes to the lower order, as is usual.
+model may be larger than a worker's memory.  Most bigrams are seen once; they
+have a file of their own, which needs no counts.
 """
 
 from __future__ import annotations
@@ -27,12 +27,12 @@ from corpusmeter.session import new_work_dir
 from corpusmeter.sources.tables import read_table
 
 START, END = np.uint64(1), np.uint64(2)
-STORED_FROM = 2
 DOCS_PER_SHARD = 4000
 FLUSH_TOKENS = 3_000_000
 SLICE_BYTES = 1 << 22
 PAIR = np.dtype([("first", "u8"), ("second", "u8"), ("n", "u4")])
 STORED_PAIR = np.dtype([("key", "u8"), ("n", "u4")])
+SINGLE_PAIR = np.dtype([("key", "u8")])
 #: of a word: occurrences, bigrams it starts, those of them seen once, twice and more often, and different words before it
 WORD = np.dtype([("key", "u8"), ("n", "u8"), ("starts", "u8"), ("once", "u4"), ("twice", "u4"), ("more", "u4"), ("before", "u4")])
 
@@ -137,7 +137,8 @@ def discounts(counts: np.ndarray) -> np.ndarray:
 class NgramModel:
     folder: str
     shards: int
-    pairs: dict[int, str]
+    pairs: dict[int, str]  # files of bigrams seen twice or more
+    singles: dict[int, str]  # files of bigrams seen once
     words: dict[int, str]
     tokens: int
     vocabulary: int
@@ -145,6 +146,11 @@ class NgramModel:
     before_counts: np.ndarray  # words with one, two, three, four and more different words before them
     kinds: int  # different bigrams
 
+    def pair_count(self, keys: np.ndarray) -> np.ndarray:
+        """How often the bigrams of sorted ``keys`` were seen."""
+        once = look_up(keys, self.singles, self.shards, self.folder, SINGLE_PAIR)["key"] == keys
+        return look_up(keys, self.pairs, self.shards, self.folder, STORED_PAIR)["n"] + once
+
     def word_probability(self, word: np.ndarray) -> np.ndarray:
         """How likely a word is after any other, from the words seen before it."""
         n = word["before"].astype(float)
@@ -156,9 +162,9 @@ class NgramModel:
     def pair_probability(self, n: np.ndarray, first: np.ndarray, word: np.ndarray) -> np.ndarray:
         cut = discounts(self.pair_counts)
         total = np.maximum(first["starts"].astype(float), 1)
-        saved = first["once"] + cut[1] * first["twice"] + cut[2] * first["more"]
+        saved = cut[0] * first["once"] + cut[1] * first["twice"] + cut[2] * first["more"]
         lower = self.word_probability(word)
-        kept = np.maximum(n - np.where(n >= 3, cut[2], cut[1]), 0) * (n >= STORED_FROM)
+        kept = np.maximum(n - np.concatenate([[0.0], cut])[np.minimum(n, 3).astype(int)], 0)
         return np.where(first["starts"] > 0, (kept + saved * lower) / total, lower)
 
 
@@ -204,14 +210,14 @@ def train(docs: DataFrame, text: str = "text") -> NgramModel:
         key, pairs = key[order], pairs[order]
         at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         n = np.add.reduceat(pairs["n"], at)
-        stored = np.zeros(int((n >= STORED_FROM).sum()), STORED_PAIR)
-        stored["key"], stored["n"] = key[at][n >= STORED_FROM], n[n >= STORED_FROM]
-        name = save_array(folder, stored) if len(stored) else ""
+        stored = np.zeros(int((n > 1).sum()), STORED_PAIR)
+        stored["key"], stored["n"] = key[at][n > 1], n[n > 1]
+        names = "/".join(save_array(folder, x) if len(x) else "" for x in (stored, key[at][n == 1]))
         one = np.ones(len(at), np.uint32)
         starts = summed(pairs["first"][at], starts=n.astype(np.uint64), once=one * (n == 1), twice=one * (n == 2), more=one * (n > 2))
         follows = summed(pairs["second"][at], before=one)
         both = np.concatenate([starts, follows])
-        told = np.array([len(at), *(int((n == k).sum()) for k in (1, 2, 3, 4))], np.int64).tobytes() + name.encode()
+        told = np.array([len(at), *(int((n == k).sum()) for k in (1, 2, 3, 4))], np.int64).tobytes() + names.encode()
         out = [(shards + s, x) for s, x in by_shard(both, both["key"], shards)] + [(shard, told)]
         return pd.DataFrame(out, columns=["shard", "data"])
 
@@ -232,7 +238,8 @@ def train(docs: DataFrame, text: str = "text") -> NgramModel:
     words = {s - shards: x for s, x in told if s >= shards}
     of_pairs = np.sum([np.frombuffer(x[:40], np.int64) for x in pairs.values()] or [np.zeros(5, np.int64)], axis=0)
     of_words = np.sum([np.frombuffer(x[:56], np.int64) for x in words.values()] or [np.zeros(7, np.int64)], axis=0)
-    return NgramModel(folder, shards, {s: x[40:].decode() for s, x in pairs.items() if x[40:]}, {s: x[56:].decode() for s, x in words.items()},
+    repeated, singles = ({s: name for s, x in pairs.items() if (name := x[40:].decode().split("/")[k])} for k in (0, 1))
+    return NgramModel(folder, shards, repeated, singles, {s: x[56:].decode() for s, x in words.items()},
                       int(of_words[0]), int(of_words[1]), of_pairs[1:], of_words[2:], int(of_pairs[0]))
 
 
@@ -254,7 +261,7 @@ def score(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text: str
                 found = look_up(words, model.words, model.shards, model.folder, WORD)
                 word, first = found[at[: len(tokens)]], found[at[len(tokens) :]]
                 keys, at = np.unique(pair_key(before, tokens), return_inverse=True)
-                n = look_up(keys, model.pairs, model.shards, model.folder, STORED_PAIR)["n"][at].astype(float)
+                n = model.pair_count(keys)[at].astype(float)
                 base = np.log10((word["n"] + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
                 full = np.log10(model.pair_probability(n, first, word))
                 sums = [np.add.reduceat(x, begins[:-1]) for x in ((word["n"] > 0).astype(np.int64), base, full)]

@@ -84,12 +84,19 @@ def test_model_counts_words_exactly_and_adds_up_to_one(spark, docs, corpus, noth
     first = words[words["starts"].argmax()]
     pairs = ngram_model.pair_key(np.repeat(first["key"], len(words)), words["key"])
     order = pairs.argsort()
-    seen = ngram_model.look_up(pairs[order], model.pairs, model.shards, model.folder, ngram_model.STORED_PAIR)["n"].astype(float)
+    seen = model.pair_count(pairs[order]).astype(float)
     total = model.pair_probability(seen, np.repeat(first, len(words)), words[order]).sum()
     assert 0.99 < total <= 1.0001  # the rest is for words never seen
     assert ngram_model.score(nothing, ngram_model.train(nothing)).count() == 0
 
 
+def test_a_bigram_seen_once_is_likelier_than_one_never_seen(spark):
+    model = ngram_model.train(spark.createDataFrame([(1, "red fox"), (2, "old dog")], "doc_id long, text string"))
+    texts = spark.createDataFrame([(1, "red fox"), (2, "red dog")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in ngram_model.score(texts, model).collect()}
+    assert scores[1] > scores[2] + 0.1
+
+
 def test_pipeline_keeps_clean_documents_and_survives_odd_ones(spark, corpus, docs, work_dir):
     tables = f"{work_dir}/tables"
     docs.write.parquet(f"{tables}/documents.parquet")
