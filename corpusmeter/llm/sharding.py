@@ -1,12 +1,13 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
 Documents with the same link value (for example the digest of their text) are
-neighbours.  Every document starts in a shard given by a hash.  In each round a
-group of neighbours moves towards the shard that holds most of it; a shard
-takes no more than its quota has room for.  Groups are moved as blocks, one for
-each shard they started in, so the rounds join and sum narrow rows only.
-Documents without neighbours fill the gaps at the end, which makes the counts
-of any two shards differ by one at most.
+neighbours.  Every document starts in a shard given by a hash, and a group of
+neighbours moves to the shard that holds most of it, or to another one if that
+is full.  All members of a group are neighbours of each other, so one round
+settles them.  The driver sees only how many groups there are of each size and
+plans, largest first, how many of them each shard takes.  Documents without
+neighbours fill the gaps at the end, which makes the counts of any two shards
+differ by one at most.
 """
 
 from __future__ import annotations
@@ -18,73 +19,91 @@ from corpusmeter.operators.skew import cut, join_groups
 from corpusmeter.sources.tables import read_table
 
 SHARDS = 16
-ROUNDS = 8
-SLACK = 0.98  # share of a shard's quota that moving groups may fill
 BUCKET_ROWS = 500_000
 LEAST_BUCKETS = 1024  # ranges of a shard that are numbered side by side
 
 
-def _propagate(blocks: DataFrame, quota: float, shards: int) -> DataFrame:
-    """Move the blocks ``(block, link, n, shard)`` until no block wants to or may."""
-    for turn in range(ROUNDS):
-        held = blocks.groupBy("link", "shard").agg(F.sum("n").alias("k"))
-        tie = F.xxhash64("link", "shard", F.lit(0))
-        wanted = held.groupBy("link").agg(F.max(F.struct("k", tie.alias("tie"), "shard")).alias("s")).select("link", F.col("s.shard").alias("wish"))
-        moving = cut(blocks.join(wanted, "link"))
-        load, demand = {}, {}
-        for r in moving.groupBy("shard", "wish").agg(F.sum("n").alias("n")).collect():  # shards squared at most
-            load[r.shard] = load.get(r.shard, 0) + r.n
-            if r.shard != r.wish:
-                demand[r.wish] = demand.get(r.wish, 0) + r.n
-        if not demand:
-            return blocks
-        chance = [min(1.0, max(0.0, quota - load.get(s, 0)) / demand[s]) if s in demand else 0.0 for s in range(shards)]
-        drawn = F.pmod(F.xxhash64("block", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
-        accepted = drawn < F.element_at(F.array(*[F.lit(c) for c in chance]), F.col("wish") + 1)
-        blocks = cut(moving.withColumn("shard", F.when(accepted, F.col("wish")).otherwise(F.col("shard"))).drop("wish"))
-    return blocks
+def _pack(classes: list[tuple[int, int, int]], quota: list[int], reserved: int, stay: bool) -> tuple[int, list]:
+    """How many groups that fit in a shard are split, and per class ``(size, wish, ends, shards)``.
+
+    ``classes`` has ``(size, wish, groups)``.  The groups of a class up to the
+    first end go to the first shard, and so on.  Groups without a place get
+    numbers above the shards.  The first ``reserved`` shards take no groups."""
+    room = [0] * reserved + quota[reserved:]
+    plan, split, unplaced = [], 0, len(quota)
+    for size, wish, groups in sorted(classes, reverse=True):
+        ends, shards, done = [], [], 0
+        for s in sorted(range(len(room)), key=lambda s: (not stay or s != wish, room[s])):
+            taken = min(groups - done, room[s] // size)
+            if taken:
+                room[s] -= taken * size
+                done += taken
+                ends.append(done)
+                shards.append(s)
+        split += (groups - done) * (size <= quota[0])
+        for done in range(done + 1, groups + 1):
+            ends.append(done)
+            shards.append(unplaced)
+            unplaced += 1
+        plan.append((size, wish, ends, shards))
+    return split, plan
+
+
+def _place(groups: DataFrame, quota: list[int], buckets: int) -> DataFrame:
+    """The shard of each group ``(_group, _n, _wish)``, or a number above the shards for one to be split."""
+    groups = groups.withColumn("_bucket", F.pmod(F.xxhash64("_group", F.lit(1)), F.lit(buckets)))
+    counts = cut(groups.groupBy("_n", "_wish", "_bucket").agg(F.count(F.lit(1)).alias("_groups")))
+    classes = [tuple(r) for r in counts.groupBy("_n", "_wish").agg(F.sum("_groups")).collect()]
+    # Whole shards for the groups larger than one keep these together, unless others would be split for it.
+    large = min(len(quota), sum(n * (size // quota[0]) for size, _, n in classes if size > quota[0]))
+    _, plan = min((_pack(classes, quota, *how) for how in ((large, True), (0, True), (0, False))), key=lambda x: x[0])
+    plan = groups.sparkSession.createDataFrame(plan, "_n long, _wish int, _ends array<long>, _to array<int>")
+    before = Window.partitionBy("_n", "_wish").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_n", "_wish", "_bucket", F.coalesce(F.sum("_groups").over(before), F.lit(0)).alias("_before"))
+    nth = F.col("_before") + F.row_number().over(Window.partitionBy("_n", "_wish", "_bucket").orderBy("_group"))
+    numbered = groups.join(offsets, ["_n", "_wish", "_bucket"]).withColumn("_nth", nth).join(F.broadcast(plan), ["_n", "_wish"])
+    shard = F.expr("element_at(_to, size(filter(_ends, e -> e < _nth)) + 1)")
+    return cut(numbered.select("_group", "_n", shard.alias("_shard")))
 
 
 def balanced_shards(docs: DataFrame, link: str, id_col: str = "doc_id", shards: int = SHARDS) -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot``, its place in the shard (from 0, without gaps).
 
-    Any number of rows may share a ``link``; a group too large for one shard is
-    spread over as few as the quotas allow.  Null links have no neighbours.
+    Any number of rows may share a ``link``.  A group is split only if it is
+    larger than a shard, or if no shard has room for it after the larger ones;
+    there are fewer of these than twice the shards.  Null links have no neighbours.
     Null ids and repeated rows are rows like any other.  All columns of
     ``docs`` are kept; names that start with an underscore are reserved."""
     rows = docs.withColumn("_key", F.xxhash64(F.col(id_col), F.col(link)))
     home = F.pmod(F.xxhash64("_key"), F.lit(shards)).cast("int")
-    rows = rows.withColumn("_block", F.when(F.col(link).isNotNull(), F.xxhash64(F.col(link), home)))
-    sizes = cut(rows.groupBy(F.col(link).alias("link"), F.col("_block").alias("block"), home.alias("shard")).agg(F.count(F.lit(1)).alias("n")))
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    linked = sizes.where("link IS NOT NULL").groupBy("link").agg(F.sum("n").alias("all")).where("all > 1").select("link")
-    blocks = cut(sizes.join(linked, "link"))
-    blocks = _propagate(blocks, SLACK * total / shards, shards).select(F.col("block").alias("_block"), F.col("shard").alias("_shard"), F.col("n").alias("_n"))
-    rows = join_groups(rows, blocks, "_block", "_n", "left").drop("_n", "_block")
-
+    rows = rows.withColumn("_group", F.when(F.col(link).isNotNull(), F.xxhash64(link)))
+    total = rows.count()
+    quota = [total // shards + (s < total % shards) for s in range(shards)]
     buckets = max(LEAST_BUCKETS, total // BUCKET_ROWS)
+    held = rows.where("_group IS NOT NULL").groupBy("_group", home.alias("_home")).agg(F.count(F.lit(1)).alias("_k"))
+    most = F.max(F.struct("_k", F.xxhash64("_group", "_home"), "_home"))["_home"]
+    groups = cut(held.groupBy("_group").agg(F.sum("_k").alias("_n"), most.alias("_wish")).where("_n > 1"))
+    rows = join_groups(rows, _place(groups, quota, buckets), "_group", "_n", "left").drop("_n", "_group")
+
     rows = rows.withColumn("_shard", F.coalesce("_shard", F.lit(-1))).withColumn("_bucket", F.pmod(F.xxhash64("_key", F.lit(1)), F.lit(buckets)))
     counts = cut(rows.groupBy("_shard", "_bucket").agg(F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_shard", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     in_shard = {r[0]: r[1] for r in counts.groupBy("_shard").agg(F.sum("_n")).collect()}
-    quota = [total // shards + (s < total % shards) for s in range(shards)]
-    # Rows beyond their shard's quota and rows without neighbours queue up for the free slots.
-    queue, spare, gaps, free = {}, 0, [], 0
-    for s in range(shards):
-        queue[s] = spare - quota[s]
-        spare += max(0, in_shard.get(s, 0) - quota[s])
+    # Groups to be split and then rows without neighbours queue up for the free slots, the largest gap first.
+    queue, waiting, gaps, free = {}, 0, [], 0
+    for s in sorted(s for s in in_shard if s >= shards) + [-1]:
+        queue[s] = waiting
+        waiting += in_shard.get(s, 0)
+    for s in sorted(range(shards), key=lambda s: in_shard.get(s, 0) - quota[s]):
         if in_shard.get(s, 0) < quota[s]:
             gaps.append((free, s, in_shard.get(s, 0)))
             free += quota[s] - in_shard.get(s, 0)
-    queue[-1] = spare
     number = (F.col("_before") + F.row_number().over(Window.partitionBy("_shard", "_bucket").orderBy("_key")) - 1).alias("_nth")
     placed = rows.join(F.broadcast(offsets), ["_shard", "_bucket"]).withColumn("_nth", number)
-    stays, turn = F.lit(False), F.lit(0)
+    stays, turn = F.col("_shard").between(0, shards - 1), F.lit(0)
     for s, start in queue.items():
         turn = F.when(F.col("_shard") == s, F.col("_nth") + start).otherwise(turn)
-        if s >= 0:
-            stays = stays | ((F.col("_shard") == s) & (F.col("_nth") < quota[s]))
     shard, slot = F.lit(0), F.lit(0).cast("long")
     for start, s, taken in gaps:
         shard = F.when(F.col("_turn") >= start, s).otherwise(shard)

@@ -66,6 +66,19 @@ def test_a_group_larger_than_a_shard_is_spread(spark):
     assert set(counts.values()) == {225}
 
 
+def test_groups_that_fit_in_a_shard_stay_whole(spark):
+    pairs = spark.range(3000).selectExpr("id AS doc_id", "if(id < 2970, id div 2, id) AS text")
+    large = spark.range(3000).selectExpr("id AS doc_id", "if(id < 1000, -1, if(id < 2900, id div 2, id)) AS text")
+    for rows, spread in ((pairs, 1), (large, 7)):
+        placed = sharding.balanced_shards(rows, "text").collect()
+        counts, homes = Counter(r.shard for r in placed), {}
+        assert len(placed) == 3000 and set(counts.values()) == {187, 188}
+        for r in placed:
+            homes.setdefault(r.text, set()).add(r.shard)
+        assert len(homes.pop(-1, [0])) <= spread
+        assert all(len(h) == 1 for h in homes.values())
+
+
 def test_languages_are_told_and_unknown_texts_rejected(docs, nothing):
     model = language.train(docs)
     rows = language.identify(docs, model).collect()
