@@ -47,13 +47,35 @@ def fold_latin(data: np.ndarray) -> np.ndarray:
     return data
 
 
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters, for a regular expression; and their UTF-8 by first byte: range of the second, length
+UNSPACED = "\u0e00-\u0eff\u1000-\u107f\u1780-\u17ff\u3040-\u9fff\uf900-\ufaff\U00020000-\U00032fff"
+UNSPACED_BYTES = [(0xE0, 0xB8, 0xBB, 3), (0xE1, 0x80, 0x81, 3), (0xE1, 0x9E, 0x9F, 3), (0xE3, 0x81, 0xBF, 3),
+                  *((lead, 0x80, 0xBF, 3) for lead in range(0xE4, 0xEA)), (0xEF, 0xA4, 0xAB, 3), (0xF0, 0xA0, 0xB2, 4)]
+
+
+def set_apart(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with a space on both sides of each character of a script written without spaces."""
+    lengths = np.zeros((256, 256), dtype=np.int64)
+    for lead, low, high, length in UNSPACED_BYTES:
+        lengths[lead, low : high + 1] = length
+    at = np.flatnonzero(lengths.any(axis=1)[data[:-1]])
+    length = lengths[data[at], data[at + 1]]
+    at, length = at[length > 0], length[length > 0]
+    if not len(at):
+        return data, offsets
+    gaps = np.unique(np.concatenate([at, at + length]))
+    return np.insert(data, gaps, 32), offsets + np.searchsorted(gaps, offsets, side="right")
+
+
 class WordHasher:
     """Hashes words; with ``letters_only`` ASCII punctuation is ignored and
-    Latin-1 capitals are folded too, so ``Élan,`` and ``élan`` are the same word."""
+    Latin-1 capitals are folded too, so ``Élan,`` and ``élan`` are the same word.
+    With ``characters`` each character of a script without spaces is a word."""
 
     BASE = 0x5851F42D4C957F2D
 
-    def __init__(self, letters_only: bool = False):
+    def __init__(self, letters_only: bool = False, characters: bool = False):
+        self.characters = characters
         self.values = _byte_values()
         self.separator = np.zeros(256, dtype=bool)
         self.separator[list(SEPARATORS)] = True
@@ -70,6 +92,8 @@ class WordHasher:
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words of the texts ``data[offsets[i]:offsets[i + 1]]``,
         and for each text the position of its first word (one more at the end)."""
+        if self.characters:
+            data, offsets = set_apart(data, offsets)
         if self.kept is not None:
             data = fold_latin(data)
             kept = self.kept[data]

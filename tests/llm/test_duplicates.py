@@ -102,3 +102,15 @@ def test_benchmark_items_are_found_and_clean_documents_left_alone(spark, docs, c
     assert decontaminate.benchmark_copies(clashing, benchmark).count() == 0
     assert decontaminate.benchmark_copies(nothing, benchmark).count() == 0
     assert decontaminate.benchmark_copies(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_inside_long_texts_are_found(spark, docs):
+    rnd = random.Random(5)
+    items = [(n, " ".join(f"{rnd.choice('bdgkmprt')}{rnd.choice('aeiou')}{rnd.randint(0, 99)}" for _ in range(n))) for n in range(4, 16)]
+    items += [(50, "月亮离地球有多远呢"), (51, "富士山の高さは何メートルですか")]
+    texts = [(3000 + 20 * i + k, f"{prose(rnd, 'en', 40 + k)} {item} {prose(rnd, 'en', 40)}") for i, item in items for k in range(8)]
+    texts += [(9000, "有人问月亮离地球有多远呢没有人回答这个问题"), (9001, "昨天下午我们在公园里看见了很多人")]  # made up for the test
+    planted = docs.select("doc_id", "text").unionByName(spark.createDataFrame(texts, "doc_id long, text string"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_copies(planted, benchmark).collect()}
+    assert found == {(3000 + 20 * i + k, i) for i, _ in items for k in range(8)} | {(9000, 50)}
