@@ -14,6 +14,7 @@ import pyarrow as pa
 
 SEPARATORS = b" \t\n\r\x0b\x0c"
 PIECE_BYTES = 1 << 16
+BASE = 0x5851F42D4C957F2D
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -38,6 +39,11 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def powers_and_inverses(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the base of all hashes, and their inverses modulo 2**64."""
+    return _powers(BASE, n), _powers(pow(BASE, -1, 1 << 64), n)
+
+
 def fold_latin(data: np.ndarray) -> np.ndarray:
     """UTF-8 bytes with the capitals of Latin-1 (two bytes, the first 0xC3) in lower case."""
     capital = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
@@ -70,24 +76,20 @@ def set_apart(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 class WordHasher:
     """Hashes words; with ``letters_only`` ASCII punctuation is ignored and
     Latin-1 capitals are folded too, so ``Élan,`` and ``élan`` are the same word.
-    With ``characters`` each character of a script without spaces is a word."""
+    With ``characters`` each character of a script without spaces is a word.
+    Words end at any of the ASCII ``separators``."""
 
-    BASE = 0x5851F42D4C957F2D
-
-    def __init__(self, letters_only: bool = False, characters: bool = False):
+    def __init__(self, letters_only: bool = False, characters: bool = False, separators: bytes = SEPARATORS):
         self.characters = characters
         self.values = _byte_values()
         self.separator = np.zeros(256, dtype=bool)
-        self.separator[list(SEPARATORS)] = True
+        self.separator[list(separators)] = True
         kept = np.ones(256, dtype=bool)
         if letters_only:
             for b in range(128):
                 kept[b] = self.separator[b] or chr(b).isalnum()
         self.kept = None if kept.all() else kept
-        self.powers, self.inverse = self._tables(PIECE_BYTES + 1)
-
-    def _tables(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        return _powers(self.BASE, n), _powers(pow(self.BASE, -1, 1 << 64), n)
+        self.powers, self.inverse = powers_and_inverses(PIECE_BYTES + 1)
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words of the texts ``data[offsets[i]:offsets[i + 1]]``,
@@ -114,7 +116,7 @@ class WordHasher:
                     break
                 end = min(n, 2 * end - at)
             if end - at >= len(self.powers):
-                self.powers, self.inverse = self._tables(end - at + 1)
+                self.powers, self.inverse = powers_and_inverses(end - at + 1)
             piece = data[at:end]
             word = ~self.separator[piece]
             edge = first[at : end + 1]
