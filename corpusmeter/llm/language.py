@@ -26,6 +26,7 @@ DIMENSION = 16
 TRAIN_ROWS = 4000  # labelled rows the model is fitted on, shared equally by the languages
 UNKNOWN = "und"
 PIECE_BYTES = 1 << 18
+SHARE = 1024  # shares of n-grams are kept in this unit, within the range of 16-bit floats
 
 
 def _letters() -> np.ndarray:
@@ -72,7 +73,7 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def fit(grams: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int = 12, batch: int = 32) -> LanguageModel:
-    """Train on rows of n-gram shares; every fifth row serves for calibration only."""
+    """Train on rows of n-gram shares in units of 1 / ``SHARE``; every fifth row serves for calibration only."""
     rng = np.random.default_rng(5)
     order = rng.permutation(len(labels))
     held, used = (order[::5], order[np.arange(len(order)) % 5 > 0]) if len(order) >= 50 else (order, order)
@@ -85,7 +86,7 @@ def fit(grams: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int
             rng.shuffle(used)
         at = step * batch % max(len(used), 1)
         rows = used[at : at + batch]
-        x = grams[rows].astype(np.float32)
+        x = grams[rows].astype(np.float32) / SHARE
         hidden = x @ embedding
         slope = _softmax(hidden @ weights + bias)
         slope[np.arange(len(rows)), labels[rows]] -= 1
@@ -95,7 +96,7 @@ def fit(grams: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int
         bias -= 0.1 * rate / len(rows) * slope.sum(axis=0)
         embedding -= 50 * rate / len(rows) * (x.T @ back)
     table = embedding @ weights
-    logits = grams[held].astype(np.float32) @ table + bias
+    logits = grams[held].astype(np.float32) / SHARE @ table + bias
     sharpness = min((0.25, 0.5, 1, 2, 4), key=lambda s: -np.log(_softmax(s * logits)[np.arange(len(held)), labels[held]] + 1e-9).mean())
     scores = _softmax(sharpness * logits)
     right = scores.max(axis=1)[scores.argmax(axis=1) == labels[held]]
@@ -104,7 +105,7 @@ def fit(grams: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int
 
 
 def train(docs: DataFrame, text: str = "text", label: str = "lang") -> LanguageModel | None:
-    """Fit a model on at most ``TRAIN_ROWS`` rows with a label; None if there are none."""
+    """Fit a model on about ``TRAIN_ROWS`` different texts with a label at most; None if there are none."""
     labelled = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(text, label)
     counts = {r[0]: r[1] for r in labelled.groupBy(label).count().collect()}
     if not counts:
@@ -115,20 +116,27 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang") -> LanguageM
     for name in languages:
         chance = F.when(F.col(label) == name, each / counts[name]).otherwise(chance)
     picked = labelled.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < chance * (1 << 20))
+    # A text is drawn with all its copies; one of them is enough, however many there are.
+    picked = picked.groupBy(F.sha2(text, 256).alias("digest"), label).agg(F.any_value(text).alias(text))
 
     def count(batches):
         for batch in batches:
-            data, offsets = text_buffer(batch.column(0))
+            data, offsets = text_buffer(batch.column(2))
             rows = []
             for a, b in zip(offsets[:-1], offsets[1:]):
                 grams = ngram_counts(data[a:b])
-                rows.append((grams / max(grams.sum(), 1) * 1024).astype(np.float16).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], ["grams", "label"])
-
-    rows = list(picked.mapInArrow(count, "grams binary, label string").toLocalIterator())
-    rows = sorted(((bytes(r.grams), r.label) for r in rows))
-    grams = np.frombuffer(b"".join(g for g, _ in rows), np.float16).reshape(-1, BUCKETS) / np.float16(1024)
-    return fit(grams, np.array([languages.index(name) for _, name in rows]), languages)
+                found = np.flatnonzero(grams)
+                shares = (grams[found] / max(grams.sum(), 1) * SHARE).astype(np.float16)
+                rows.append(found.astype(np.uint16).tobytes() + shares.tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, pa.binary())], ["digest", "label", "grams"])
+
+    rows = picked.mapInArrow(count, "digest string, label string, grams binary").toArrow().sort_by([("digest", "ascending"), ("label", "ascending")])
+    grams = np.zeros((len(rows), BUCKETS), np.float16)
+    for i, packed in enumerate(rows.column("grams")):
+        found, shares = np.frombuffer(packed.as_buffer(), np.uint16).reshape(2, -1)
+        grams[i, found] = shares.view(np.float16)
+    number = {name: i for i, name in enumerate(languages)}
+    return fit(grams, np.array([number[name] for name in rows.column("label").to_pylist()]), languages)
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", prefix: str = "lang") -> DataFrame:

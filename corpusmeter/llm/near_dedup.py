@@ -30,9 +30,11 @@ from corpusmeter.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
-SLOTS = 1 << 16  # counters of document frequency; shingles in under about 1% of documents weigh alike
+SLOT_BITS = 16, 24  # least and most counters of document frequency, as powers of two
+SLOTS_PER_BYTE = 10  # counters for each byte of a text of mean length; shingles in under about 3% of documents weigh alike
 DAMPING = 0.25  # a shingle in every document weighs this much less than a rare one
-CELL = 256  # texts compared with each other at once
+CELL, CELL_BYTES = 256, 16 << 20  # texts compared with each other at once: their number, and about how long they are together
+BROADCAST_TEXTS = 1 << 21  # digests of 16 bytes
 HASH_BITS = 44
 SLICE_BYTES = 1 << 21
 
@@ -59,27 +61,37 @@ def _sets_of(column: pa.Array, hasher: WordHasher) -> Iterator[tuple[int, int, n
 
 
 def shingle_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """The weight of a shingle by its hash modulo ``SLOTS``, from all documents."""
+    """The weight of a shingle by its hash modulo the number of weights, from all documents.
+
+    There are many more counters than shingles in a text of mean length, so
+    that few shingles share one."""
+    n_docs, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    bits = int(np.clip(np.ceil(np.log2(SLOTS_PER_BYTE * max(size, 1) / max(n_docs, 1))), *SLOT_BITS))
+    slots = np.uint64((1 << bits) - 1)
 
     def count(batches):
-        hasher, total = WordHasher(letters_only=True), np.zeros(SLOTS, dtype=np.int64)
+        hasher, total = WordHasher(letters_only=True), np.zeros(1 << bits, dtype=np.int64)
         for batch in batches:
             for _a, _b, keys, _n in _sets_of(batch.column(0), hasher):
-                total += np.bincount(keys & np.uint64(SLOTS - 1), minlength=SLOTS)
+                in_text = np.unique(((keys >> np.uint64(HASH_BITS)) << np.uint64(bits)) | (keys & slots))
+                np.add.at(total, (in_text & slots).astype(np.int64), 1)
         slot = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int32()), pa.array(total[slot])], ["slot", "n"])
 
-    rows = docs.select(text).mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    n_docs = max(docs.count(), 1)
-    df = np.zeros(SLOTS)
-    df[rows["slot"].to_numpy()] = rows["n"].to_numpy()
+    rows = docs.select(text).mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    df = np.zeros(1 << bits)
+    df[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
     floor = max(2 * df.mean(), 1.0)
-    if floor >= n_docs:
-        return np.ones(SLOTS, dtype=np.float32)
+    if floor >= n_docs:  # one or two documents tell nothing
+        return np.ones(1 << bits, dtype=np.float32)
     rarity = np.log(n_docs / np.clip(df, floor, n_docs)) / np.log(n_docs / floor)
     return (1 - DAMPING * (1 - rarity)).astype(np.float32)
 
 
+def weight_of(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return weights[hashes & np.uint64(len(weights) - 1)]
+
+
 class WeightedSampler:
     """Draws ``BANDS * ROWS`` consistent samples from each weighted set.
 
@@ -116,22 +128,24 @@ class WeightedSampler:
 
 
 def band_keys(keyed: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``(node, bucket)`` for each band of each text of ``keyed(node, text)``."""
+    """``(node, bucket, size)`` for each band of each text of ``keyed(node, text)``; the size is in bytes."""
 
     def sample(batches):
         hasher, sampler = WordHasher(letters_only=True), WeightedSampler()
         for batch in batches:
+            sizes = np.diff(text_buffer(batch.column(1))[1])
             for a, _b, keys, n in _sets_of(batch.column(1), hasher):
                 if not len(keys):
                     continue
                 row = keys >> np.uint64(HASH_BITS)
                 starts = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
                 hashes = keys & np.uint64((1 << HASH_BITS) - 1)
-                bands = sampler.bands(hashes, n * weights[keys & np.uint64(SLOTS - 1)], starts)
-                nodes = batch.column(0).take(pa.array(np.repeat(row[starts].astype(np.int64) + a, BANDS)))
-                yield pa.RecordBatch.from_arrays([nodes, pa.array(bands.ravel().view(np.int64))], ["node", "bucket"])
+                bands = sampler.bands(hashes, n * weight_of(keys, weights), starts)
+                at = np.repeat(row[starts].astype(np.int64) + a, BANDS)
+                columns = [batch.column(0).take(pa.array(at)), pa.array(bands.ravel().view(np.int64)), pa.array(sizes[at])]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "bucket", "size"])
 
-    return keyed.mapInArrow(sample, "node binary, bucket long")
+    return keyed.mapInArrow(sample, "node binary, bucket long, size long")
 
 
 def similarities(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +157,7 @@ def similarities(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.n
     row = np.repeat((keys >> np.uint64(HASH_BITS)).astype(np.int64), n)
     nth = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
     hashes = np.repeat(keys & np.uint64((1 << HASH_BITS) - 1), n)
-    weight = weights[hashes & np.uint64(SLOTS - 1)]
+    weight = weight_of(hashes, weights)
     total = np.bincount(row, weight, len(texts))
     _, element, times = np.unique((hashes << np.uint64(20)) + nth.astype(np.uint64), return_inverse=True, return_counts=True)
     column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[element]
@@ -180,8 +194,8 @@ def links_in_cells(cells: DataFrame, texts: DataFrame, weights: np.ndarray, thre
 def _find_links(members: DataFrame, buckets: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
     """Links that connect all near texts that share a bucket.
 
-    A bucket is cut into cells of bounded size, each with the bucket's first
-    text, which joins most of a large group in one pass.  Texts left outside
+    A bucket is cut into cells of few texts and few bytes, each with the bucket's
+    first text, which joins most of a large group in one pass.  Texts left outside
     the main class of a large bucket are then compared with all of it."""
     def part(count: str):
         return F.pmod(F.xxhash64("node", F.lit(3)), F.col(count))
@@ -189,9 +203,13 @@ def _find_links(members: DataFrame, buckets: DataFrame, texts: DataFrame, weight
     def cell(*columns):
         return F.xxhash64("bucket", *columns).alias("cell")
 
-    rows = cut(join_groups(members, buckets, "bucket", "n").withColumn("cells", F.ceil(F.col("n") / CELL)))
-    firsts = buckets.where(F.col("n") > CELL).select("bucket", F.col("first").alias("node"), F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / CELL) - 1)).alias("i"))
-    cells = rows.select(cell(part("cells")), "node").unionByName(firsts.select(cell(F.col("i").cast("long")), "node"))
+    def cells_for(n: str, size: str):
+        return F.greatest(F.ceil(F.col(n) / CELL), F.least(F.ceil(F.col(size) / CELL_BYTES), F.col(n))).cast("long")
+
+    buckets = buckets.withColumn("cells", cells_for("n", "bytes"))
+    rows = cut(join_groups(members, buckets, "bucket", "n"))
+    firsts = buckets.where("cells > 1").select("bucket", F.col("first").alias("node"), F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("i"))
+    cells = rows.select(cell(part("cells")), "node").unionByName(firsts.select(cell(F.col("i")), "node"))
     links = cut(links_in_cells(cells, texts, weights, threshold))
 
     large = rows.where("cells > 1")
@@ -199,9 +217,10 @@ def _find_links(members: DataFrame, buckets: DataFrame, texts: DataFrame, weight
         return links
     labels = cut(link_components(links))
     large = cut(large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    main = (large.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("k")).groupBy("bucket")
-            .agg(F.max(F.struct("k", "label")).alias("s"), F.sum("k").alias("n"))
-            .where("s.k < n").select("bucket", "n", F.col("s.label").alias("main"), F.ceil((F.col("n") - F.col("s.k")) / CELL).alias("others")))
+    main = (large.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("k"), F.sum("size").alias("size")).groupBy("bucket")
+            .agg(F.max(F.struct("k", "label", "size")).alias("s"), F.sum("k").alias("n"), F.sum("size").alias("bytes")).where("s.k < n")
+            .select("bucket", "n", F.col("s.label").alias("main"), (F.col("n") - F.col("s.k")).alias("k"), (F.col("bytes") - F.col("s.size")).alias("rest"))
+            .withColumn("others", cells_for("k", "rest")).drop("k", "rest"))
     large = cut(join_groups(large.drop("n"), cut(main), "bucket", "n"))
     outside = large.where("label != main").select("bucket", "node", part("others").alias("i"), F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("j"))
     everyone = large.select("bucket", "node", F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("i"), part("cells").alias("j"))
@@ -223,18 +242,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     weights = shingle_weights(docs, text)
     keyed = docs.select(text_key(text).alias("node"), F.col(text).alias("text"))
     members = cut(band_keys(keyed, weights).distinct())
-    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("all")).where("n > 1")
-    buckets = cut(buckets.groupBy("n", "first", "all").agg(F.min("bucket").alias("bucket")).drop("all"))  # bands often agree
-    members = cut(join_groups(members, buckets, "bucket", "n").select("bucket", "node"))
+    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first"), F.sum("size").alias("bytes"),
+                                            F.bit_xor(F.xxhash64("node")).alias("all")).where("n > 1")
+    buckets = cut(buckets.groupBy("n", "first", "all").agg(F.min("bucket").alias("bucket"), F.min("bytes").alias("bytes")).drop("all"))  # bands often agree
+    members = cut(join_groups(members, buckets, "bucket", "n").select("bucket", "node", "size"))
+    candidates = cut(members.select("node").distinct())
+    if candidates.count() <= BROADCAST_TEXTS:  # then only candidates are shuffled
+        keyed = keyed.join(F.broadcast(candidates), "node", "left_semi")
     texts = keyed.groupBy("node").agg(F.any_value("text").alias("text"))  # copies are combined before the join
-    texts = cut(texts.join(members.select("node").distinct(), "node"))
+    texts = cut(texts.join(candidates, "node"))
     labels = link_components(_find_links(members, buckets, texts, weights, threshold))
+
     rows = docs.select(F.col(id_col).alias("id"), text_key(text).alias("node"))
-    rows = cut(rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
+    nodes = cut(nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
     first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "node")))
-    classes = cut(rows.groupBy("label").agg(
-        F.coalesce(first, F.struct(F.min("id").alias("id"), F.min("node").alias("node"))).alias("first"), F.count(F.lit(1)).alias("class_size")))
-    return join_groups(rows, classes, "label", "class_size").select(
+    classes = cut(nodes.groupBy("label").agg(
+        F.coalesce(first, F.struct(F.min("id").alias("id"), F.min("node").alias("node"))).alias("first"),
+        F.sum("n").alias("class_size"), F.count(F.lit(1)).alias("texts")))
+    nodes = cut(join_groups(nodes.drop("id"), classes, "label", "texts").select("node", "n", "first", "class_size"))
+    return join_groups(rows, nodes, "node", "n").select(
         F.col("id").alias(id_col), F.col("node").alias("text_key"), F.col("first.id").alias("class_id"), "class_size",
         (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("node") == F.col("first.node"))).alias("kept"),
     )

@@ -4,6 +4,7 @@ import hashlib
 import random
 import string
 
+import numpy as np
 import pytest
 
 from corpusmeter.llm import decontaminate, exact_dedup, near_dedup
@@ -114,3 +115,56 @@ def test_short_items_inside_long_texts_are_found(spark, docs):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_copies(planted, benchmark).collect()}
     assert found == {(3000 + 20 * i + k, i) for i, _ in items for k in range(8)} | {(9000, 50)}
+
+
+def test_very_short_items_must_occur_word_for_word(spark, docs):
+    texts = [(9100, "It was the Purple Zebra again."), (9101, "purple and zebra"), (9102, "zebra purple"), (9103, "quokka"), (9104, "他去了北京大学"), (9105, "她去了北方")]
+    planted = docs.select("doc_id", "text").unionByName(spark.createDataFrame(texts, "doc_id long, text string"))
+    benchmark = spark.createDataFrame([(1, "purple zebra"), (2, "Quokka!"), (3, "北京"), (4, "?!")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.overlap) for r in decontaminate.benchmark_copies(planted, benchmark).collect()}
+    assert found == {(9100, 1, 1.0), (9103, 2, 1.0), (9104, 3, 1.0)}
+
+
+def test_paraphrases_are_found_through_the_singular_directions(spark, monkeypatch):
+    """Every word has a twin used in the same places; a paraphrase swaps every other word, but not the answer."""
+    rnd = random.Random(8)
+    topics = [[(f"{a}{k}", f"{b}{k}") for k in rnd.sample(range(100, 999), 40)] for a, b in [(f"w{t}x", f"v{t}y") for t in range(20)]]
+    rows = [(i, " ".join(rnd.choice(rnd.choice(topics[i % 20])) for _ in range(120))) for i in range(800)]
+    items, leaks = [], []
+    for i in range(60):
+        question, answer = rnd.choices(topics[i % 20], k=28), " ".join(x[0] for x in rnd.choices(topics[i % 20], k=2))
+        items.append((i, " ".join(x[0] for x in question) + ". " + answer + "."))
+        leaks.append((5000 + i, " ".join(x[k % 2] for k, x in enumerate(question)) + " " + answer))
+    docs = spark.createDataFrame(rows + leaks, "doc_id long, text string").repartition(4)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+
+    def found():
+        return {(r.doc_id, r.item_id) for r in decontaminate.benchmark_copies(docs, benchmark).collect()}
+
+    planted = {(5000 + i, i) for i in range(60)}
+    by_meaning = found()
+    assert by_meaning <= planted and len(by_meaning) >= 54
+
+    def random_vectors(docs, text, idf):
+        x = np.random.default_rng(1).normal(size=(len(idf), decontaminate.RANK + decontaminate.SKETCH))
+        return (decontaminate.unit_rows(x) * idf[:, None]).astype(np.float32)
+
+    monkeypatch.setattr(decontaminate, "fit_word_vectors", random_vectors)
+    assert len(found()) <= len(by_meaning) / 2
+
+
+def test_texts_beyond_a_cells_bytes_are_still_grouped(spark, copies, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CELL_BYTES", 5000)
+    rows = [r for r in copies if r[1]][:25] + copies[:60]
+    docs = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert got == {i: min(k for k, h, _ in rows if h == g) for i, g, _ in rows}
+
+
+def test_missing_ids_and_many_copies_of_one_text(spark):
+    rnd = random.Random(6)
+    text = prose(rnd, "en", 60)
+    rows = [(None if k % 2 else k, text) for k in range(700)] + [(None, text + " end"), (None, prose(rnd, "de", 50)), (None, None), (None, "")]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert len(got) == len(rows)
+    assert sorted((r.class_size, r.class_id is None) for r in got) == sorted([(701, False)] * 701 + [(1, True)] + [(2, True)] * 2)
