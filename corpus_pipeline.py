@@ -28,10 +28,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = decontaminate.benchmark_copies(docs, read_table(spark, tables_dir, "benchmark"))
-    leaked = cut(found.select(F.col("doc_id").alias("_leaked")).distinct())
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
+    """Drop documents that hold a benchmark item, told by their text, as ids may be missing or repeated."""
+    keyed = docs.withColumn("_text", near_dedup.text_key("text"))
+    found = decontaminate.benchmark_copies(keyed, read_table(spark, tables_dir, "benchmark"), id_col="_text")
+    return keyed.join(cut(found.select("_text").distinct()), "_text", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

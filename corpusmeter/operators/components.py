@@ -16,42 +16,29 @@ from pyspark.sql import functions as F
 from corpusmeter.operators.skew import cut, join_groups
 
 
-def _to_smallest(links: DataFrame) -> DataFrame:
-    """``(a, b, low)``: each link with the smallest of ``a`` and its neighbours ``b``."""
-    low = cut(links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"), F.count(F.lit(1)).alias("n")))
-    return join_groups(links, low, "a", "n").select("a", "b", "low")
-
-
-def _larger_to_smallest(links: DataFrame) -> DataFrame:
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-
-
-def _smaller_to_smallest(links: DataFrame) -> DataFrame:
-    joined = _to_smallest(links)
-    return joined.select(
-        F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("s")
-    ).select("s.*").where("a > b")
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node is either a centre or has one link, which leads to a centre."""
-    ends = links.select("a", "b", F.explode(F.array(F.lit(0), F.lit(1))).alias("end"))
-    node = F.when(F.col("end") == 0, F.col("a")).otherwise(F.col("b")).alias("node")
-    counts = ends.groupBy(node).agg(F.count_if(F.col("end") == 0).alias("up"), F.max("end").alias("centre"))
-    return counts.where("up > 1 OR (up = 1 AND centre = 1)").isEmpty()
+def _smallest(links: DataFrame) -> DataFrame:
+    """``(a, low, n)``: the smallest of each node ``a`` and its neighbours ``b``, and how many links it has."""
+    return cut(links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"), F.count(F.lit(1)).alias("n")))
 
 
 def link_components(links: DataFrame) -> DataFrame:
     """``(node, label)`` for every node of ``links(a, b)``; the label is the
     smallest node of its component.  Links may point either way, repeat, or
     join a node to itself."""
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    nodes = cut(links.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     links = cut(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    nodes = cut(nodes)
-    while not _are_stars(links):
-        links = cut(_larger_to_smallest(links).distinct())
-        links = cut(_smaller_to_smallest(links).distinct())
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = _smallest(both)
+        # All components are stars once no node with a smaller neighbour has any other.
+        n, most, open_nodes = low.agg(F.sum("n"), F.max("n"), F.count_if((F.col("n") > 1) & (F.col("low") < F.col("a")))).first()
+        if not open_nodes:
+            break
+        larger = join_groups(both, low, "a", "n", totals=(n, most)).where("b > a")
+        links = cut(larger.select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        smaller = join_groups(links, _smallest(links), "a", "n")
+        pairs = F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))
+        links = cut(smaller.select(F.inline(pairs)).where("a > b").distinct())
     return nodes.join(links.select(F.col("a").alias("node"), F.col("b").alias("label")), "node", "left").select(
         "node", F.coalesce("label", "node").alias("label")
     )

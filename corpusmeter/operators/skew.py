@@ -22,16 +22,20 @@ def cut(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, how: str = "inner") -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, how: str = "inner", totals: tuple[int, int] | None = None) -> DataFrame:
     """Join many rows to one row per ``key``, splitting the keys with many rows.
 
     ``groups`` has one row per key, with the key's number of rows in ``size``;
     it is read more than once, so pass a written table (``cut``).  A key with
     over one in a thousand of all rows is split: its row in ``groups`` is
     repeated for each part, and its rows are dealt over the parts.  There are
-    at most a thousand such keys, so their list can be broadcast."""
-    total = groups.agg(F.sum(size)).first()[0] or 0
-    limit = max(total // HOT_KEYS, LEAST_ROWS)
+    at most a thousand such keys, so their list can be broadcast.  Without any,
+    this is a plain join.  ``totals`` gives the sum and the maximum of ``size``
+    if they are known."""
+    total, largest = totals or groups.agg(F.sum(size), F.max(size)).first()
+    limit = max((total or 0) // HOT_KEYS, LEAST_ROWS)
+    if (largest or 0) <= limit:
+        return rows.join(groups, key, how)
     parts = F.ceil(F.col(size) / limit).cast("int")
     hot = groups.where(F.col(size) > limit).select(key, parts.alias("_parts"))
     others = [c for c in rows.columns if c != key and rows.schema[c].dataType.simpleString() in ("bigint", "int", "string", "binary")]
