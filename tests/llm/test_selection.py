@@ -1,5 +1,6 @@
 """Mixing, sharding and language identification."""
 
+import random
 from collections import Counter
 
 from corpusmeter.llm import language, mixing, sharding
@@ -90,3 +91,47 @@ def test_languages_are_told_and_unknown_texts_rejected(docs, nothing):
         assert 0 <= r.lang_score <= 1
     assert language.train(nothing) is None
     assert {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
+
+
+def test_neighbours_meet_in_even_shards_more_often_than_by_hash(spark):
+    """A random graph: values that two or three documents share, mostly within one of 40 circles."""
+    rnd = random.Random(7)
+    shared = {i: set() for i in range(4000)}
+    for value in range(6000):
+        circle = rnd.randrange(40)
+        for i in rnd.sample(range(circle * 100, circle * 100 + 100), rnd.choice([2, 3])) if rnd.random() < 0.9 else rnd.sample(range(4000), 2):
+            shared[i].add(value)
+    rows = [(i, f"text {i}", sorted(v), "old") for i, v in shared.items()] + [(4000 + i, "text 17", [], "old") for i in range(5)] + [(None, None, None, None)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lines array<long>, shard string").repartition(4)
+    placed = sharding.balanced_shards(docs, "text", shards=8, shared="lines").collect()
+    sizes = Counter(r.shard for r in placed)
+    assert len(placed) == len(rows) and sorted(sizes) == list(range(8)) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert len({r.shard for r in placed if r.text == "text 17"}) == 1
+    home = {r.doc_id: r.shard for r in placed}
+    holders = {}
+    for i, values in shared.items():
+        for v in values:
+            holders.setdefault(v, []).append(i)
+    together = sum(len({home[i] for i in ids}) == 1 for ids in holders.values()) / len(holders)
+    assert together > 0.4  # 0.1 by hash
+
+
+def test_pairs_stay_whole_when_nearly_all_rows_are_in_pairs(spark):
+    rows = [(i, f"pair {i // 2}", [i // 6]) for i in range(9900)] + [(10_000 + i, f"alone {i}", None) for i in range(103)]
+    placed = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string, near array<long>"), "text", shared="near").collect()
+    sizes = Counter(r.shard for r in placed)
+    assert max(sizes.values()) - min(sizes.values()) <= 1
+    homes = {}
+    for r in placed:
+        homes.setdefault(r.text, set()).add(r.shard)
+    assert sum(len(h) > 1 for h in homes.values()) <= 32
+
+
+def test_one_text_held_many_times_does_not_fill_the_training_sample(spark, monkeypatch):
+    """Training sees a text once; the rows that reach the driver stay near the stated number."""
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda grams, labels, languages: seen.append(len(grams)))
+    one = [(f"the same text {k}", "en") for k in range(3) for _ in range(3000)]
+    others = [(f"text {k} of many", "en" if k % 2 else "de") for k in range(9000)]
+    language.train(spark.createDataFrame(one + others, "text string, lang string").repartition(4))
+    assert 1500 < seen[0] < 4300
