@@ -41,9 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Deal the documents into even shards, copies of a text together."""
-    linked = docs.withColumn("_link", near_dedup.text_key("text"))
-    return sharding.balanced_shards(linked, "_link").drop("_link")
+    """Deal the documents into even shards, copies of a text together and texts with common lines near each other."""
+    linked = docs.withColumns({"_link": near_dedup.text_key("text"), "_lines": sharding.line_hashes("text")})
+    return sharding.balanced_shards(linked, "_link", shared="_lines").drop("_link", "_lines")
 
 
 STAGES = [
