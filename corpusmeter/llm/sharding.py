@@ -89,11 +89,12 @@ def _allowed(flows: dict[tuple[int, int], int], room: list[int]) -> list[tuple[i
 def _propagate(groups: DataFrame, links: DataFrame, quota: list[int], unlinked: dict[int, int]) -> DataFrame:
     """Move the groups ``(_group, _n, _shard)`` towards their neighbours; ``unlinked`` rows take up room in the shards."""
     before, turn = 0.0, 0
+    totals = links.agg(F.count(F.lit(1)), F.max("_m")).first()
     while True:
         held = links.join(groups, "_group")
         votes = held.groupBy("_value", "_m", "_shard").agg(F.count(F.lit(1)).alias("_k"))
         votes = cut(votes.groupBy("_value", "_m").agg(F.collect_list(F.struct("_shard", "_k")).alias("_votes")))  # one for each shard at most
-        held = join_groups(held.drop("_m"), votes, "_value", "_m").select("_group", "_n", "_shard", "_m", F.inline("_votes").alias("_near", "_k"))
+        held = join_groups(held.drop("_m"), votes, "_value", "_m", totals=totals).select("_group", "_n", "_shard", "_m", F.inline("_votes").alias("_near", "_k"))
         # A value counts the same however many hold it, and a group does not count itself.
         weight = F.sum((F.col("_k") - (F.col("_near") == F.col("_shard")).cast("int")) / (F.col("_m") - 1))
         wishes = held.groupBy("_group", "_n", "_shard", "_near").agg(weight.alias("_w"))
@@ -112,7 +113,7 @@ def _propagate(groups: DataFrame, links: DataFrame, quota: list[int], unlinked:
         draw = F.pmod(F.xxhash64("_group", F.lit(turn)), F.lit(1 << 30)) / (1 << 30)
         moved = state.join(F.broadcast(moves), ["_shard", "_to"], "left")
         before, turn = together, turn + 1
-        groups = cut(moved.select("_group", "_n", F.when(draw < F.col("_share"), F.col("_to")).otherwise(F.col("_shard")).alias("_shard")))
+        groups = moved.select("_group", "_n", F.when(draw < F.col("_share"), F.col("_to")).otherwise(F.col("_shard")).alias("_shard"))
 
 
 def balanced_shards(docs: DataFrame, link: str, id_col: str = "doc_id", shards: int = SHARDS, shared: str | None = None) -> DataFrame:
