@@ -17,7 +17,8 @@ def split_lines(files: DataFrame, text_col: str = "text", keys: list[str] | None
 def tokenize(files: DataFrame, text_col: str = "text", keys: list[str] | None = None) -> DataFrame:
     """One row per word with its 0-based position; empties never become tokens."""
     keys = keys or ["file_name"]
-    return files.select(*keys, F.posexplode(T.words(text_col)).alias("pos", "word"))
+    # posexplode() would add a filter that splits every text once more; posexplode_outer() does not.
+    return files.select(*keys, F.posexplode_outer(T.words(text_col)).alias("pos", "word")).where("word IS NOT NULL")
 
 
 def drop_empty_tokens(tokens: DataFrame, word_col: str = "word") -> DataFrame:

@@ -29,6 +29,10 @@ from corpusmeter.operators.versions import (
 from corpusmeter.plans.common import CURRENT_SQL, WORDS_SQL, table
 
 
+BROADCAST_BYTES = 64 << 20
+ATTEMPT_BYTES = 64  # of an attempt besides its url
+
+
 def current_measures(downloads: DataFrame, measures: list[str], extra: list[str] | None = None) -> DataFrame:
     """Per URL of the current corpus: the named body measures of its current version."""
     cols = ["download_id", "requested_at", "url", "page_id", "content"]
@@ -45,18 +49,35 @@ def current_attempts(downloads: DataFrame) -> DataFrame:
     return latest_per_key(attempts, ["url"], ["download_id", "page_id", "copies"])
 
 
+def current_words(downloads: DataFrame) -> DataFrame:
+    """``(url, page_id, copies, w)``: the word array of each current body, read and split only if it is current.
+
+    The attempts are chosen on narrow columns and then broadcast.  If they take
+    too much memory for that, the bodies are joined to them, which shuffles the
+    word arrays of outdated versions as well."""
+    attempts = cut(current_attempts(downloads))
+    size = attempts.agg(F.sum(F.octet_length("url") + ATTEMPT_BYTES)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        attempts = F.broadcast(attempts)
+    chosen = successful(downloads).select("download_id", "content").join(attempts, "download_id")
+    return chosen.select("url", "page_id", "copies", T.words(T.decode_utf8("content")).alias("w"))
+
+
 def current_terms(downloads: DataFrame) -> DataFrame:
     """``(url, page_id, n_words, word, n)``: term frequencies of each current body and its word total.
 
-    Words are counted where a body is read, and only the counts are joined to
-    the attempts that are current, so no body is shuffled.  An attempt that the
-    log holds several times counts once."""
-    texts = successful(downloads).select("download_id", T.words(T.decode_utf8("content")).alias("w"))
-    toks = texts.select("download_id", F.size("w").cast("long").alias("n_words"), F.explode("w").alias("word"))
-    terms = term_frequencies(toks, ["download_id", "n_words"])
-    return terms.join(current_attempts(downloads), "download_id").select(
-        "url", "page_id", "n_words", "word", F.expr("n div copies").alias("n")
-    )
+    Words are counted where a body is read, so no body is shuffled.  An attempt
+    that the log holds several times counts once."""
+    return count_terms(current_words(downloads))
+
+
+def count_terms(words: DataFrame) -> DataFrame:
+    """``current_terms`` from the word arrays of ``current_words``."""
+    texts = words.withColumn("n_words", F.size("w").cast("long"))
+    # explode() would add a filter that decodes and splits every body once more; explode_outer() does not.
+    toks = texts.select("url", "page_id", "n_words", "copies", F.explode_outer("w").alias("word")).where("word IS NOT NULL")
+    terms = term_frequencies(toks, ["url", "page_id", "n_words", "copies"])
+    return terms.select("url", "page_id", "n_words", "word", F.expr("n div copies").alias("n"))
 
 
 def with_site(df: DataFrame, index_pages: DataFrame) -> DataFrame:
@@ -288,8 +309,13 @@ def run_approx_file_size_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_top_words(downloads: DataFrame, k: int = 20) -> DataFrame:
-    """Heavy hitters of the current corpus, estimated from merged summaries of its term counts."""
-    cands = heavy_hitters(current_terms(downloads), k, weight_col="n")
+    """Heavy hitters of the current corpus, estimated from summaries that each task keeps of the words it reads.
+
+    Only bodies that the log holds several times are counted exactly first."""
+    words = current_words(downloads)
+    read_once = words.where("copies = 1").select(F.explode_outer("w").alias("word")).where("word IS NOT NULL")
+    repeated = count_terms(words.where("copies > 1")).select(F.explode(F.array_repeat("word", F.col("n").cast("int"))).alias("word"))
+    cands = heavy_hitters(read_once.unionByName(repeated), k)
     ranked = top_k(cands, [F.col("est_count").desc(), F.col("word").asc()], k)
     return ranked.select("rank", "word", "est_count")
 
@@ -298,11 +324,6 @@ def run_approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_words(table(spark, tables_dir, "downloads"))
 
 
-def distinct_attempt_bodies(downloads: DataFrame) -> DataFrame:
-    """All successful attempts, one row per download id (used by history reports)."""
-    return distinct_by_id(successful(downloads))
-
-
 # --- check statements (DuckDB) --------------------------------------------------------------
 
 CORPUS_SUMMARY_SQL = f"""

@@ -173,9 +173,9 @@ def vocabulary_growth_by_run(downloads: DataFrame) -> DataFrame:
     Each word is attributed to the first run it appears in (one aggregate
     over distinct (run, word) pairs); the cumulative count is a running sum
     over the runs, a table with one row per run."""
-    bodies = distinct_by_id(successful(downloads).select("download_id", "run_id", "content"))
-    per_run = bodies.groupBy("run_id").agg(F.count(F.lit(1)).cast("long").alias("bodies"))
-    pairs = bodies.select("run_id", F.explode(F.array_distinct(T.words(T.decode_utf8("content")))).alias("word"))
+    per_run = successful(downloads).select("download_id", "run_id").distinct().groupBy("run_id").agg(F.count(F.lit(1)).cast("long").alias("bodies"))
+    words = F.explode_outer(F.array_distinct(T.words(T.decode_utf8("content")))).alias("word")
+    pairs = successful(downloads).select("run_id", words).where("word IS NOT NULL")
     first_seen = pairs.groupBy("word").agg(F.min("run_id").alias("run_id"))
     new = first_seen.groupBy("run_id").agg(F.count(F.lit(1)).cast("long").alias("new_words"))
     w = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)

@@ -110,20 +110,34 @@ FROM k
 
 # --- the corpus as text, lines and tokens -------------------------------------------------
 
-def _distinct_bodies(downloads: DataFrame) -> DataFrame:
-    return distinct_by_id(with_content(downloads).select("download_id", "url", "content"))
+BROADCAST_IDS = 1 << 20
+
+
+def _repeated_attempts(downloads: DataFrame) -> DataFrame:
+    """``(download_id, copies)`` of the attempts whose body the log holds several times, found on narrow columns."""
+    repeated = cut(with_content(downloads).groupBy("download_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+    return F.broadcast(repeated) if repeated.count() <= BROADCAST_IDS else repeated
+
+
+def _from_each_body(downloads: DataFrame, make, keys: list[str]) -> DataFrame:
+    """What ``make`` turns bodies into, once per attempt.
+
+    Only what comes from repeated rows is compared, by ``keys``; no body is shuffled."""
+    repeated = _repeated_attempts(downloads)
+    bodies = with_content(downloads).select("download_id", "url", "content")
+    single = make(bodies.join(repeated, "download_id", "left_anti"))
+    return single.unionByName(make(bodies.join(repeated, "download_id", "left_semi")).dropDuplicates(keys))
 
 
 def read_corpus_files(downloads: DataFrame) -> DataFrame:
     """Stored bodies as a corpus table of file name and valid UTF-8 text."""
-    bodies = _distinct_bodies(downloads)
-    return bodies.select(
+    return _from_each_body(downloads, lambda bodies: bodies.select(
         "download_id",
         base_name("url").alias("file_name"),
         T.decode_utf8("content").alias("text"),
         T.byte_length("content").alias("n_bytes"),
         (~T.is_valid_utf8("content")).alias("replaced"),
-    )
+    ), ["download_id"])
 
 
 def run_read_corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,8 +146,8 @@ def run_read_corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_lines(downloads: DataFrame) -> DataFrame:
     """Every LF-separated line of every stored body, empty lines kept."""
-    texts = _distinct_bodies(downloads).select("download_id", T.decode_utf8("content").alias("text"))
-    lines = split_lines(texts, "text", ["download_id"])
+    lines = _from_each_body(downloads, lambda bodies: split_lines(
+        bodies.select("download_id", T.decode_utf8("content").alias("text")), "text", ["download_id"]), ["download_id", "line_no"])
     return lines.select(
         "download_id",
         F.col("line_no").cast("int").alias("line_no"),
@@ -148,8 +162,8 @@ def run_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_tokens(downloads: DataFrame) -> DataFrame:
     """One row per word of every stored body, with its 0-based position."""
-    texts = _distinct_bodies(downloads).select("download_id", T.decode_utf8("content").alias("text"))
-    toks = tokenize(texts, "text", ["download_id"])
+    toks = _from_each_body(downloads, lambda bodies: tokenize(
+        bodies.select("download_id", T.decode_utf8("content").alias("text")), "text", ["download_id"]), ["download_id", "pos"])
     return toks.select("download_id", F.col("pos").cast("int").alias("pos"), "word")
 
 
@@ -158,11 +172,11 @@ def run_word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_frequencies(downloads: DataFrame) -> DataFrame:
-    """Occurrences of each word in each stored body."""
-    texts = _distinct_bodies(downloads).select("download_id", T.decode_utf8("content").alias("text"))
-    return _term_frequencies(tokenize(texts, "text", ["download_id"]), ["download_id"]).select(
-        "download_id", "word", F.col("n").cast("long").alias("n")
-    )
+    """Occurrences of each word in each stored body; the counts of a repeated row are divided by its copies."""
+    texts = with_content(downloads).select("download_id", T.decode_utf8("content").alias("text"))
+    terms = _term_frequencies(tokenize(texts, "text", ["download_id"]), ["download_id"])
+    counted = terms.join(_repeated_attempts(downloads), "download_id", "left")
+    return counted.select("download_id", "word", F.expr("n div coalesce(copies, 1)").alias("n"))
 
 
 def run_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,9 +349,11 @@ def run_profile_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_vocabulary(downloads: DataFrame, run=None) -> DataFrame:
     """Distinct words of each file name in the folder after run ``run`` (default: latest)."""
     bound = latest_run(downloads) if run is None else F.lit(run)
-    state = folder_state(downloads, bound, payload=["content"])
-    texts = state.select("file_name", T.decode_utf8("content").alias("text"))
-    return texts.select("file_name", F.explode(F.array_distinct(T.words("text"))).alias("word"))
+    state = cut(folder_state(downloads, bound).select("download_id", "file_name"))
+    bodies = with_content(downloads).select("download_id", "content")
+    bodies = bodies.join(F.broadcast(state) if state.count() <= BROADCAST_IDS else state, "download_id")
+    words = F.explode_outer(F.array_distinct(T.words(T.decode_utf8("content")))).alias("word")
+    return bodies.select("file_name", words).where("word IS NOT NULL").distinct()  # a body may be in the log several times
 
 
 def run_file_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -492,7 +508,7 @@ def text_file_hashes(files: DataFrame, as_of=None, name_col: str = "file_name",
 
 
 def profile_text_folder(spark: SparkSession, folder: str, out_dir: str, min_bytes: int = DEFAULT_MIN_BYTES, as_of=None) -> DataFrame:
-    """Profile every text file of a folder: size gate, then ``hashes.pq`` and ``data.pq`` under ``out_dir``.
+    """Profile every text file of a folder and its subfolders: size gate, then ``hashes.pq`` and ``data.pq`` under ``out_dir``.
 
     Fails with ``SizeGateError`` and writes nothing when the files total fewer
     than ``min_bytes``.  Returns the profile with the digest, one row per file."""

@@ -31,6 +31,9 @@ def test_read_text_files_keeps_empty_files_and_names(spark, work_dir):
     assert got["f_7.txt"] == "a\ufffdb"
     profile = {r.file_name: r for r in text_file_profile(files).collect()}
     assert profile["f_2.txt"].word_count is None
+    assert "f_6.txt" not in got  # the pattern names files of the folder itself
+    everything = {r.path: r.text for r in read_text_files(spark, work_dir).collect()}
+    assert len(everything) == 12 and f"file:{work_dir}/a/b/f_6.txt" in everything
 
 
 def test_list_files_recursive_sizes(spark, work_dir):
@@ -39,6 +42,7 @@ def test_list_files_recursive_sizes(spark, work_dir):
     rows = {r.file_name: r.size_bytes for r in listing.collect()}
     assert len(rows) == 12 and sum(rows.values()) == 64
     assert rows["f_1.txt"] == 0 and rows["f_6.txt"] == 7
+    assert {r.file_name for r in list_files(spark, f"{work_dir}/{{a/b,x}}/f_[5-7].txt").collect()} == {"f_6.txt"}
     single = list_files(spark, os.path.join(work_dir, "a", "b", "f_6.txt")).collect()
     assert [(r.file_name, r.size_bytes) for r in single] == [("f_6.txt", 7)]
 
