@@ -9,6 +9,7 @@ have a file of their own, which needs no counts.
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import uuid
@@ -32,6 +33,7 @@ FLUSH_TOKENS = 3_000_000
 SLICE_BYTES = 1 << 22
 PAIR = np.dtype([("first", "u8"), ("second", "u8"), ("n", "u4")])
 STORED_PAIR = np.dtype([("key", "u8"), ("n", "u4")])
+MOST = (1 << 32) - 1  # stands for this count and all above it
 SINGLE_PAIR = np.dtype([("key", "u8")])
 #: of a word: occurrences, bigrams it starts, those of them seen once, twice and more often, and different words before it
 WORD = np.dtype([("key", "u8"), ("n", "u8"), ("starts", "u8"), ("once", "u4"), ("twice", "u4"), ("more", "u4"), ("before", "u4")])
@@ -89,18 +91,19 @@ def by_shard(rows: np.ndarray, key: np.ndarray, shards: int):
     return [(s, packed_columns(x[np.argsort(x[x.dtype.names[0]])])) for s, x in parts]
 
 
-def save_array(folder: str, array: np.ndarray) -> str:
-    """Write an array to a new file; a failed attempt leaves a file that nobody reads."""
+def save_columns(folder: str, rows: np.ndarray) -> str:
+    """Write records to a new file, one field after the other; a failed attempt leaves a file that nobody reads."""
     system, path = fs.FileSystem.from_uri(folder)
     name = f"{path}/{uuid.uuid4().hex}.bin"
     system.create_dir(path, recursive=True)
     with system.open_output_stream(name) as out:
-        out.write(array.tobytes())
+        out.write(packed_columns(rows))
     return name.rsplit("/", 1)[1]
 
 
-def map_array(folder: str, name: str, kind: np.dtype) -> np.ndarray:
-    """Map a saved array into memory; one in a remote store is copied to this worker first."""
+def map_columns(folder: str, name: str, kind: np.dtype) -> dict[str, np.ndarray]:
+    """Map the fields of saved records into memory, each as an array of its own, so that a search
+    reads only the pages it needs.  A file in a remote store is copied to this worker first."""
     system, path = fs.FileSystem.from_uri(folder)
     path = f"{path}/{name}"
     if not isinstance(system, fs.LocalFileSystem):
@@ -109,21 +112,36 @@ def map_array(folder: str, name: str, kind: np.dtype) -> np.ndarray:
             fs.copy_files(path, f"{local}.{os.getpid()}", source_filesystem=system, destination_filesystem=fs.LocalFileSystem())
             os.replace(f"{local}.{os.getpid()}", local)
         path = local
-    return np.memmap(path, kind, "r")
-
-
-def look_up(keys: np.ndarray, files: dict[int, str], shards: int, folder: str, kind: np.dtype) -> np.ndarray:
-    """The stored records of sorted ``keys``; zeros for those that are absent."""
-    out = np.zeros(len(keys), kind)
-    edges = np.searchsorted(keys >> np.uint64(64 - (shards.bit_length() - 1)), np.arange(shards + 1))
-    for s, name in files.items():
-        part = keys[edges[s] : edges[s + 1]]
-        if len(part):
-            table = map_array(folder, name, kind)
-            at = np.minimum(np.searchsorted(table["key"], part), len(table) - 1)
-            found = table["key"][at] == part
-            out[edges[s] : edges[s + 1]][found] = table[at[found]]
-    return out
+    data, columns, at = np.memmap(path, np.uint8, "r"), {}, 0
+    for field in kind.names:  # wide fields come first, so every field is aligned
+        size = len(data) // kind.itemsize * kind[field].itemsize
+        columns[field] = data[at : at + size].view(kind[field])
+        at += size
+    return columns
+
+
+class StoredTable:
+    """Records in files by the leading bits of their key; a task opens each file once."""
+
+    def __init__(self, folder: str, shards: int, files: dict[int, str], kind: np.dtype):
+        self.folder, self.shards, self.files, self.kind = folder, shards, files, kind
+        self.opened: dict[int, dict[str, np.ndarray]] = {}
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The stored records of sorted ``keys``; zeros for those that are absent."""
+        out = np.zeros(len(keys), self.kind)
+        edges = np.searchsorted(keys >> np.uint64(64 - (self.shards.bit_length() - 1)), np.arange(self.shards + 1))
+        for s in np.flatnonzero(np.diff(edges)).tolist():
+            if s not in self.files:
+                continue
+            if s not in self.opened:
+                self.opened[s] = map_columns(self.folder, self.files[s], self.kind)
+            table, part = self.opened[s], keys[edges[s] : edges[s + 1]]
+            at = np.minimum(np.searchsorted(table["key"], part), len(table["key"]) - 1)
+            found = np.flatnonzero(table["key"][at] == part)
+            for field in self.kind.names:
+                out[field][edges[s] + found] = table[field][at[found]]
+        return out
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
@@ -145,11 +163,19 @@ class NgramModel:
     pair_counts: np.ndarray  # bigrams seen once, twice, three and four times
     before_counts: np.ndarray  # words with one, two, three, four and more different words before them
     kinds: int  # different bigrams
+    frequent: dict[int, int]  # counts that do not fit in a file's 32 bits; one for each 4 billion tokens at most
+
+    def open(self) -> tuple[StoredTable, StoredTable, StoredTable]:
+        """The stored words, bigrams seen more than once, and bigrams seen once."""
+        stored = (self.words, WORD), (self.pairs, STORED_PAIR), (self.singles, SINGLE_PAIR)
+        return tuple(StoredTable(self.folder, self.shards, files, kind) for files, kind in stored)
 
-    def pair_count(self, keys: np.ndarray) -> np.ndarray:
+    def pair_count(self, keys: np.ndarray, pairs: StoredTable, singles: StoredTable) -> np.ndarray:
         """How often the bigrams of sorted ``keys`` were seen."""
-        once = look_up(keys, self.singles, self.shards, self.folder, SINGLE_PAIR)["key"] == keys
-        return look_up(keys, self.pairs, self.shards, self.folder, STORED_PAIR)["n"] + once
+        n = pairs.look_up(keys)["n"].astype(np.int64) + (singles.look_up(keys)["key"] == keys)
+        for i in np.flatnonzero(n == MOST).tolist():
+            n[i] = self.frequent[int(keys[i])]
+        return n
 
     def word_probability(self, word: np.ndarray) -> np.ndarray:
         """How likely a word is after any other, from the words seen before it."""
@@ -209,15 +235,18 @@ def train(docs: DataFrame, text: str = "text") -> NgramModel:
         order = np.argsort(key)
         key, pairs = key[order], pairs[order]
         at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        n = np.add.reduceat(pairs["n"], at)
-        stored = np.zeros(int((n > 1).sum()), STORED_PAIR)
-        stored["key"], stored["n"] = key[at][n > 1], n[n > 1]
-        names = "/".join(save_array(folder, x) if len(x) else "" for x in (stored, key[at][n == 1]))
+        n = np.add.reduceat(pairs["n"].astype(np.int64), at)
+        stored, singles = np.zeros(int((n > 1).sum()), STORED_PAIR), np.zeros(int((n == 1).sum()), SINGLE_PAIR)
+        stored["key"], stored["n"] = key[at][n > 1], np.minimum(n[n > 1], MOST)
+        singles["key"] = key[at][n == 1]
+        frequent = np.flatnonzero(n >= MOST)
         one = np.ones(len(at), np.uint32)
         starts = summed(pairs["first"][at], starts=n.astype(np.uint64), once=one * (n == 1), twice=one * (n == 2), more=one * (n > 2))
         follows = summed(pairs["second"][at], before=one)
         both = np.concatenate([starts, follows])
-        told = np.array([len(at), *(int((n == k).sum()) for k in (1, 2, 3, 4))], np.int64).tobytes() + names.encode()
+        told = json.dumps({"counts": [len(at), *(int((n == k).sum()) for k in (1, 2, 3, 4))],
+                           "files": [save_columns(folder, x) if len(x) else "" for x in (stored, singles)],
+                           "frequent": [(int(key[at[i]]), int(n[i])) for i in frequent]}).encode()
         out = [(shards + s, x) for s, x in by_shard(both, both["key"], shards)] + [(shard, told)]
         return pd.DataFrame(out, columns=["shard", "data"])
 
@@ -229,18 +258,19 @@ def train(docs: DataFrame, text: str = "text") -> NgramModel:
         words = summed(words["key"], **{f: words[f] for f in WORD.names[1:]})
         seen = words["before"]
         told = np.array([int(words["n"].sum()), int((words["n"] > 0).sum()), *(int((seen == k).sum()) for k in (1, 2, 3, 4)), int((seen > 4).sum())], np.int64)
-        return pd.DataFrame({"shard": [shard], "data": [told.tobytes() + save_array(folder, words).encode()]})
+        return pd.DataFrame({"shard": [shard], "data": [told.tobytes() + save_columns(folder, words).encode()]})
 
     schema = "shard int, data binary"
     merged = docs.select(text).mapInArrow(count, schema).groupBy("shard").applyInPandas(merge_pairs, schema)
     told = [(r.shard, bytes(r.data)) for r in merged.groupBy("shard").applyInPandas(merge_words, schema).collect()]
-    pairs = {s: x for s, x in told if s < shards}
+    pairs = {s: json.loads(x) for s, x in told if s < shards}
     words = {s - shards: x for s, x in told if s >= shards}
-    of_pairs = np.sum([np.frombuffer(x[:40], np.int64) for x in pairs.values()] or [np.zeros(5, np.int64)], axis=0)
+    of_pairs = np.sum([x["counts"] for x in pairs.values()] or [np.zeros(5, np.int64)], axis=0)
     of_words = np.sum([np.frombuffer(x[:56], np.int64) for x in words.values()] or [np.zeros(7, np.int64)], axis=0)
-    repeated, singles = ({s: name for s, x in pairs.items() if (name := x[40:].decode().split("/")[k])} for k in (0, 1))
+    repeated, singles = ({s: x["files"][k] for s, x in pairs.items() if x["files"][k]} for k in (0, 1))
     return NgramModel(folder, shards, repeated, singles, {s: x[56:].decode() for s, x in words.items()},
-                      int(of_words[0]), int(of_words[1]), of_pairs[1:], of_words[2:], int(of_pairs[0]))
+                      int(of_words[0]), int(of_words[1]), of_pairs[1:], of_words[2:], int(of_pairs[0]),
+                      {key: n for x in pairs.values() for key, n in x["frequent"]})
 
 
 def score(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -251,17 +281,17 @@ def score(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text: str
     empty and has one token, its end."""
 
     def measure(batches):
-        hasher = WordHasher()
+        hasher, (stored_words, pairs, singles) = WordHasher(), model.open()
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
             for a, b in slices(offsets, SLICE_BYTES):
                 part = offsets[a : b + 1]
                 tokens, before, begins = with_ends(*hasher(data[part[0] : part[-1]], part - part[0]))
                 words, at = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-                found = look_up(words, model.words, model.shards, model.folder, WORD)
+                found = stored_words.look_up(words)
                 word, first = found[at[: len(tokens)]], found[at[len(tokens) :]]
                 keys, at = np.unique(pair_key(before, tokens), return_inverse=True)
-                n = model.pair_count(keys)[at].astype(float)
+                n = model.pair_count(keys, pairs, singles)[at].astype(float)
                 base = np.log10((word["n"] + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
                 full = np.log10(model.pair_probability(n, first, word))
                 sums = [np.add.reduceat(x, begins[:-1]) for x in ((word["n"] > 0).astype(np.int64), base, full)]

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from corpusmeter.sources.tables import read_table
 
 LOCAL = "[A-Za-z0-9._%+-]"
+PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 PATTERNS = {
     "email": rf"(?:(?<!{LOCAL})|\G){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?+[0-9]){12,18}+(?![ -]?[0-9])",
-    "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    "phone": PHONE,
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
-    "local_phone": r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
+    # numbers with a country code are matched first, so that no part of them is; they are left out afterwards
+    "local_phone": PHONE + r"|(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
 }
 NEEDS = {"email": "@", "phone": "+"}  # a text without this character has no such span
 BASE = ("email", "ip", "card", "phone")
@@ -34,6 +36,7 @@ CONTEXT = {
     "iban": "iban|account|bank",
     "local_phone": "phone|call|tel|mobile|fax",
 }
+AT_ONCE = 256  # matches located before they are added to the others, so that time grows in proportion to their number
 NEARBY = 40  # characters before a span in which context words count
 CHECKED, PLAIN, NEAR = 0.9, 0.4, 0.1  # scores: passed a check, pattern only, added by context
 REPORT_FROM = {"local_phone": 0.5}
@@ -64,22 +67,33 @@ def _passes(kind: str, value: Column) -> Column:
     if kind == "ip":
         parts = F.transform(F.split(value, r"\."), lambda p: F.regexp_replace(p, "^0+", ""))
         return F.forall(parts, lambda p: (F.length(p) <= 3) & (F.coalesce(p.try_cast("int"), F.lit(0)) <= 255))
-    checks = {"card": _luhn, "iban": _mod97, "phone": lambda v: F.length(_digits(v)).between(9, 15)}
+    checks = {"card": _luhn, "iban": _mod97, "local_phone": lambda v: ~F.startswith(v, F.lit("+")), "phone": lambda v: F.length(_digits(v)).between(9, 15)}
     return checks[kind](value) if kind in checks else F.lit(True)
 
 
 def _located(kind: str) -> Column:
-    """Spans of all matches of a kind: they lie between the pieces that a split leaves."""
-    spans = "array<struct<start:int,end:int,value:string>>"
-    begin = F.struct(F.lit(1).alias("at"), F.lit(0).alias("end"), F.array().cast(spans).alias("spans"))
-
-    def add(state: Column, value: Column) -> Column:
-        start = state["end"] + F.length(F.element_at(F.col(f"_{kind}_pieces"), state["at"]))
-        end = start + F.length(value)
-        span = F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
-        return F.struct((state["at"] + 1).alias("at"), end.alias("end"), F.concat(state["spans"], F.array(span)).cast(spans).alias("spans"))
-
-    return F.aggregate(F.col(f"_{kind}"), begin, add, lambda state: state["spans"])
+    """Spans of all matches of a kind, with the text before each: they lie between the pieces that a split leaves."""
+    matches, pieces = F.col(f"_{kind}"), F.col(f"_{kind}_pieces")
+    spans = "array<struct<start:int,end:int,value:string,before:string>>"
+    part = f"struct<end:int,tail:string,spans:{spans}>"
+
+    def add(state: Column, i: Column) -> Column:
+        piece, value = F.get(pieces, i), F.get(matches, i)
+        start = state["end"] + F.length(piece)
+        before = F.right(F.concat(state["tail"], piece), F.lit(NEARBY))
+        span = F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), before.alias("before"))
+        return F.struct((start + F.length(value)).alias("end"), F.right(F.concat(state["tail"], piece, value), F.lit(NEARBY)).alias("tail"),
+                        F.concat(state["spans"], F.array(span)).alias("spans")).cast(part)
+
+    def add_part(parts: Column, first: Column) -> Column:
+        last = F.element_at(parts, -1)
+        begin = F.struct(last["end"].alias("end"), last["tail"].alias("tail"), F.array().cast(spans).alias("spans")).cast(part)
+        numbers = F.sequence(first, F.least(first + AT_ONCE, F.size(matches)) - 1)
+        return F.concat(parts, F.array(F.aggregate(numbers, begin, add))).cast(f"array<{part}>")
+
+    nothing = F.array(F.struct(F.lit(0).alias("end"), F.lit("").alias("tail"), F.array().cast(spans).alias("spans"))).cast(f"array<{part}>")
+    firsts = F.sequence(F.lit(0), F.size(matches) - 1, F.lit(AT_ONCE))
+    return F.aggregate(firsts, nothing, add_part, lambda parts: F.flatten(F.transform(parts, lambda p: p["spans"])))
 
 
 def _valid(kind: str) -> Column:
@@ -115,17 +129,12 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     })
 
     def scored(kind: str) -> Column:
-        spans = F.col(f"_{kind}_spans")
-        if kind == "local_phone":  # part of a number with a country code
-            spans = F.filter(spans, lambda s: ~F.exists(F.coalesce(F.col("_phone_spans"), F.array()), lambda p: (p["start"] < s["end"]) & (s["start"] < p["end"])))
-
         def score(s: Column) -> Column:
-            before = F.substr(F.col(text), F.greatest(s["start"] - NEARBY, F.lit(0)) + 1, F.least(s["start"], F.lit(NEARBY)))
-            near = F.lower(before).rlike(rf"\b(?:{CONTEXT[kind]})\b").cast("int") * NEAR
+            near = F.lower(s["before"]).rlike(rf"\b(?:{CONTEXT[kind]})\b").cast("int") * NEAR
             value = F.lit(PLAIN if kind == "local_phone" else CHECKED) + near
             return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), value.alias("score"))
 
-        return F.coalesce(F.filter(F.transform(spans, score), lambda s: s["score"] >= REPORT_FROM.get(kind, 0.0)), F.array())
+        return F.coalesce(F.filter(F.transform(f"_{kind}_spans", score), lambda s: s["score"] >= REPORT_FROM.get(kind, 0.0)), F.array())
 
     every = F.concat(*[scored(kind) for kind in PATTERNS])
     return found.select(*[n for n in names if n != "personal_data"], every.alias("personal_data"))

@@ -1,8 +1,8 @@
 """Allow and block rules for URLs, matched through hashed expressions.
 
 A rule names a host and a path; it fits the host, its subdomains and every path
-that starts with the rule's.  Each visited address is expanded into its host
-suffixes and path prefixes.  Expressions meet the rules in an equi-join on a
+that starts with the rule's.  Each visited address is expanded into the host
+suffixes and path prefixes that are as long as some rule's.  Expressions meet the rules in an equi-join on a
 short prefix of their digests, and the full digest confirms the match.  The
 longest rule decides.  Each address is looked up once, however many pages it has.
 """
@@ -37,14 +37,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     host, path = host_and_path(url)
     pages = pages.withColumns({"host": host, "path": path})
     rules = cut(rules.dropna(subset=["host", "path", "verdict"]).select(
-        F.concat("host", "path").alias("rule"), "verdict", F.length("host").alias("host_length"), F.length("path").alias("cut"))
+        F.concat("host", "path").alias("rule"), "verdict", F.length("host").alias("host_length"), F.length("path").alias("cut"), F.size(F.split("host", r"\.")).alias("labels"))
         .withColumn("digest", F.sha2("rule", 256)).withColumn("short", F.substring("digest", 1, SHORT)))
-    lengths = F.array(*[F.lit(r[0]) for r in rules.select("cut").distinct().orderBy("cut").collect()]).cast("array<int>")
+    lengths, labels = (F.array(*[F.lit(r[0]) for r in rules.select(c).distinct().orderBy(c).collect()]).cast("array<int>") for c in ("cut", "labels"))
     visited = cut(pages.groupBy("host", "path").agg(F.count(F.lit(1)).alias("_n")).withColumn("_address", F.sha2(F.to_json(F.struct("host", "path")), 256)))
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    held = F.length("host") - F.length(F.replace("host", F.lit("."), F.lit(""))) + 1
+    suffixes = F.transform(F.filter(labels, lambda n: n <= F.col("held")), lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
     fitting = F.filter(lengths, lambda n: n <= F.length("path"))
-    expressions = (visited.select("_address", "path", F.explode(suffixes).alias("suffix"), fitting.alias("fitting"))
+    expressions = (visited.withColumn("held", held).select("_address", "path", F.explode(suffixes).alias("suffix"), fitting.alias("fitting"))
                    .select("_address", "path", "suffix", F.explode("fitting").alias("to"))
                    .select("_address", F.sha2(F.concat("suffix", F.expr("substring(path, 1, to)")), 256).alias("full"))
                    .withColumn("short", F.substring("full", 1, SHORT)))

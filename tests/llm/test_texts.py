@@ -78,13 +78,15 @@ def test_model_counts_words_exactly_and_adds_up_to_one(spark, docs, corpus, noth
     expected = Counter((len(t), round(sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in t), 3)) for t in texts)
     assert Counter((r.n_tokens, round(r.base_score, 3)) for r in ngram_model.score(docs, model).collect()) == expected
 
-    tables = [ngram_model.map_array(model.folder, name, ngram_model.WORD) for _, name in sorted(model.words.items())]
-    words = np.concatenate(tables)
+    tables = [ngram_model.map_columns(model.folder, name, ngram_model.WORD) for _, name in sorted(model.words.items())]
+    words = np.zeros(sum(len(t["key"]) for t in tables), ngram_model.WORD)
+    for field in ngram_model.WORD.names:
+        words[field] = np.concatenate([t[field] for t in tables])
     words = words[words["n"] > 0]
     first = words[words["starts"].argmax()]
     pairs = ngram_model.pair_key(np.repeat(first["key"], len(words)), words["key"])
     order = pairs.argsort()
-    seen = model.pair_count(pairs[order]).astype(float)
+    seen = model.pair_count(pairs[order], *model.open()[1:]).astype(float)
     total = model.pair_probability(seen, np.repeat(first, len(words)), words[order]).sum()
     assert 0.99 < total <= 1.0001  # the rest is for words never seen
     assert ngram_model.score(nothing, ngram_model.train(nothing)).count() == 0
@@ -99,8 +101,13 @@ def test_a_bigram_seen_once_is_likelier_than_one_never_seen(spark):
 
 def test_pipeline_keeps_clean_documents_and_survives_odd_ones(spark, corpus, docs, work_dir):
     tables = f"{work_dir}/tables"
-    docs.write.parquet(f"{tables}/documents.parquet")
-    spark.createDataFrame([(1, "nothing of this is in the corpus at all, not even these words")], "item_id long, text string").write.parquet(f"{tables}/benchmark.parquet")
+    item = "nothing of this is in the corpus at all, not even these words"
+    leak = spark.createDataFrame([(None, f"he said {item} and the river", "en", "a", 9)], docs.schema)
+    docs.unionByName(leak).write.parquet(f"{tables}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tables}/benchmark.parquet")
     result = corpus_pipeline.run(spark, tables).collect()
     assert {r.shard for r in result} <= set(range(16)) and len(result) > 100
     assert not any(r.text is None or not r.text.strip() for r in result)
+    assert not any(item in r.text for r in result)
+    clean = corpus_pipeline.drop_benchmark_copies(spark, docs.unionByName(leak), tables)
+    assert clean.where("doc_id IS NULL").count() == sum(r[0] is None for r in corpus)  # the leak has no id either
