@@ -24,7 +24,7 @@ SHARDS = 16
 BUCKET_ROWS = 500_000
 LEAST_BUCKETS = 1024  # ranges of a shard that are numbered side by side
 MOVABLE = 1000  # a group moves if a shard could hold this many like it
-LEAST_GAIN = 0.03  # by which a round must bring neighbours together, else it is the last
+LEAST_GAIN = 0.05  # by which a round must bring neighbours together, else it is the last
 LINE_LENGTH = 20  # code points of a line that links the documents that hold it
 
 
@@ -98,7 +98,7 @@ def _propagate(groups: DataFrame, links: DataFrame, quota: list[int], unlinked:
         # A value counts the same however many hold it, and a group does not count itself.
         weight = F.sum((F.col("_k") - (F.col("_near") == F.col("_shard")).cast("int")) / (F.col("_m") - 1))
         wishes = held.groupBy("_group", "_n", "_shard", "_near").agg(weight.alias("_w"))
-        best = F.max(F.struct("_w", F.xxhash64("_near", F.lit(turn)), "_near"))
+        best = F.max(F.struct("_w", F.xxhash64("_group", "_near"), "_near"))
         own = F.coalesce(F.sum(F.when(F.col("_near") == F.col("_shard"), F.col("_w"))), F.lit(0.0))
         state = cut(wishes.groupBy("_group", "_n", "_shard").agg(best.alias("_best"), own.alias("_own")).select(
             "_group", "_n", "_shard", "_own",
@@ -109,8 +109,9 @@ def _propagate(groups: DataFrame, links: DataFrame, quota: list[int], unlinked:
         if not flows or (turn and together < before * (1 + LEAST_GAIN)):
             return groups if together < before else state.select("_group", "_n", "_shard")
         room = [q - unlinked.get(s, 0) - sum(r.n for r in sums if r["_shard"] == s) for s, q in enumerate(quota)]
-        moves = groups.sparkSession.createDataFrame(_allowed(flows, room), "_shard int, _to int, _share double")
-        draw = F.pmod(F.xxhash64("_group", F.lit(turn)), F.lit(1 << 30)) / (1 << 30)
+        # The round is a column and not part of the code, which is therefore compiled once for all rounds.
+        moves = groups.sparkSession.createDataFrame([(*x, turn) for x in _allowed(flows, room)], "_shard int, _to int, _share double, _turn int")
+        draw = F.pmod(F.xxhash64("_group", "_turn"), F.lit(1 << 30)) / (1 << 30)
         moved = state.join(F.broadcast(moves), ["_shard", "_to"], "left")
         before, turn = together, turn + 1
         groups = moved.select("_group", "_n", F.when(draw < F.col("_share"), F.col("_to")).otherwise(F.col("_shard")).alias("_shard"))
