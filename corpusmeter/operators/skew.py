@@ -27,13 +27,14 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, how: st
 
     ``groups`` has one row per key, with the key's number of rows in ``size``;
     it is read more than once, so pass a written table (``cut``).  A key with
-    over one in a thousand of all rows is split: its row in ``groups`` is
+    over about one in a thousand of all rows is split: its row in ``groups`` is
     repeated for each part, and its rows are dealt over the parts.  There are
-    at most a thousand such keys, so their list can be broadcast.  Without any,
+    at most two thousand such keys, so their list can be broadcast.  Without any,
     this is a plain join.  ``totals`` gives the sum and the maximum of ``size``
     if they are known."""
     total, largest = totals or groups.agg(F.sum(size), F.max(size)).first()
     limit = max((total or 0) // HOT_KEYS, LEAST_ROWS)
+    limit = 1 << (limit.bit_length() - 1)  # with few different limits, compiled code is used again
     if (largest or 0) <= limit:
         return rows.join(groups, key, how)
     parts = F.ceil(F.col(size) / limit).cast("int")
