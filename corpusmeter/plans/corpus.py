@@ -49,35 +49,36 @@ def current_attempts(downloads: DataFrame) -> DataFrame:
     return latest_per_key(attempts, ["url"], ["download_id", "page_id", "copies"])
 
 
-def current_words(downloads: DataFrame) -> DataFrame:
-    """``(url, page_id, copies, w)``: the word array of each current body, read and split only if it is current.
-
-    The attempts are chosen on narrow columns and then broadcast.  If they take
-    too much memory for that, the bodies are joined to them, which shuffles the
-    word arrays of outdated versions as well."""
+def broadcastable_attempts(downloads: DataFrame) -> DataFrame:
+    """``current_attempts``, chosen on narrow columns and marked for broadcast unless they take too much memory."""
     attempts = cut(current_attempts(downloads))
     size = attempts.agg(F.sum(F.octet_length("url") + ATTEMPT_BYTES)).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        attempts = F.broadcast(attempts)
-    chosen = successful(downloads).select("download_id", "content").join(attempts, "download_id")
-    return chosen.select("url", "page_id", "copies", T.words(T.decode_utf8("content")).alias("w"))
+    return F.broadcast(attempts) if size <= BROADCAST_BYTES else attempts
 
 
-def current_terms(downloads: DataFrame) -> DataFrame:
-    """``(url, page_id, n_words, word, n)``: term frequencies of each current body and its word total.
+def current_words(downloads: DataFrame, attempts: DataFrame) -> DataFrame:
+    """``(download_id, copies, w)``: the word array of each body of ``attempts``.
 
-    Words are counted where a body is read, so no body is shuffled.  An attempt
-    that the log holds several times counts once."""
-    return count_terms(current_words(downloads))
+    With few attempts, other bodies are neither decoded nor split."""
+    chosen = successful(downloads).select("download_id", "content").join(attempts.select("download_id", "copies"), "download_id")
+    return chosen.select("download_id", "copies", T.words(T.decode_utf8("content")).alias("w"))
 
 
 def count_terms(words: DataFrame) -> DataFrame:
-    """``current_terms`` from the word arrays of ``current_words``."""
+    """``(download_id, n_words, word, n)`` from ``current_words``; a body that the log holds several times counts once."""
     texts = words.withColumn("n_words", F.size("w").cast("long"))
     # explode() would add a filter that decodes and splits every body once more; explode_outer() does not.
-    toks = texts.select("url", "page_id", "n_words", "copies", F.explode_outer("w").alias("word")).where("word IS NOT NULL")
-    terms = term_frequencies(toks, ["url", "page_id", "n_words", "copies"])
-    return terms.select("url", "page_id", "n_words", "word", F.expr("n div copies").alias("n"))
+    toks = texts.select("download_id", "n_words", "copies", F.explode_outer("w").alias("word")).where("word IS NOT NULL")
+    return term_frequencies(toks, ["download_id", "n_words", "copies"]).select("download_id", "n_words", "word", F.expr("n div copies").alias("n"))
+
+
+def current_terms(downloads: DataFrame) -> DataFrame:
+    """``(url, page_id, n_words, word, n)``: term frequencies of each current body and its word total.
+
+    Words are counted where a body is read, and the counts are shuffled by narrow keys."""
+    attempts = broadcastable_attempts(downloads)
+    terms = count_terms(current_words(downloads, attempts))
+    return terms.join(attempts.select("download_id", "url", "page_id"), "download_id").select("url", "page_id", "n_words", "word", "n")
 
 
 def with_site(df: DataFrame, index_pages: DataFrame) -> DataFrame:
@@ -312,7 +313,7 @@ def approx_top_words(downloads: DataFrame, k: int = 20) -> DataFrame:
     """Heavy hitters of the current corpus, estimated from summaries that each task keeps of the words it reads.
 
     Only bodies that the log holds several times are counted exactly first."""
-    words = current_words(downloads)
+    words = current_words(downloads, broadcastable_attempts(downloads))
     read_once = words.where("copies = 1").select(F.explode_outer("w").alias("word")).where("word IS NOT NULL")
     repeated = count_terms(words.where("copies > 1")).select(F.explode(F.array_repeat("word", F.col("n").cast("int"))).alias("word"))
     cands = heavy_hitters(read_once.unionByName(repeated), k)
