@@ -5,6 +5,9 @@ fetches its share of rows with a small thread pool, so the partition count
 and ``threads_per_task`` together bound the number of concurrent requests.
 Fetching is a side effect that Spark repeats on retries and on every action:
 write the result to a table once and profile that table.
+
+``fetch_urls`` returns each body as one value, which holds at most 2 GiB;
+``fetch_parts`` returns bodies of any size in numbered parts.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import sys
@@ -112,3 +116,72 @@ def fetch_urls(
                 yield out
 
     return src.mapInPandas(run, schema=out_schema)
+
+
+PARTS_SCHEMA = "url string, http_status int, part long, content binary, error string, fetched_at timestamp"
+
+
+def _open(url, timeout):
+    try:
+        return urllib.request.urlopen(url, timeout=timeout)
+    except urllib.error.HTTPError as page:  # an error page is still a response
+        return page
+
+
+def _parts_of(url, timeout, schemes, part_bytes):
+    """The rows of one URL, each as soon as its part has arrived."""
+    now, status = _dt.datetime.now(_dt.timezone.utc), None
+    try:
+        scheme = url.split(":", 1)[0].lower() if ":" in url else ""
+        if scheme not in schemes:
+            raise ValueError(f"scheme not allowed: {scheme or '(none)'}")
+        with _open(url, timeout) as response:
+            status, part = int(getattr(response, "status", None) or 200), 0
+            while True:
+                pieces, missing = [], part_bytes
+                while missing and (piece := response.read(missing)):
+                    pieces.append(piece)
+                    missing -= len(piece)
+                if pieces or not part:
+                    yield url, status, part, b"".join(pieces), None, now
+                if missing:
+                    return
+                part += 1
+    except Exception as error:
+        yield url, status, None, None, str(getattr(error, "reason", None) or error) or type(error).__name__, now
+
+
+def fetch_parts(
+    urls: DataFrame,
+    part_bytes: int = 1 << 20,
+    url_col: str = "url",
+    partitions: int | None = None,
+    timeout: float = 30.0,
+    allowed_schemes=DEFAULT_SCHEMES,
+) -> DataFrame:
+    """Fetch every URL of ``urls`` in parts of ``part_bytes`` bytes, numbered from 0, so that a body may have any size.
+
+    Returns ``url, http_status, part, content, error, fetched_at``.  An empty
+    body has one empty part.  If a URL fails, also half-way, it has a row with an
+    ``error`` and without a part; ``whole_files`` leaves such URLs out.  NULL URLs
+    are skipped.  A task holds one part at a time and fetches its URLs one after
+    another, so ``partitions`` bounds the number of concurrent requests."""
+    schemes = tuple(s.lower() for s in allowed_schemes)
+    src = urls.select(F.col(url_col).alias("url")).where("url IS NOT NULL").distinct()
+    if partitions:
+        src = src.repartition(partitions)
+    names = [field.split()[0] for field in PARTS_SCHEMA.split(", ")]
+
+    def run(batches):
+        for batch in batches:
+            for url in batch["url"]:
+                for row in _parts_of(url, timeout, schemes, part_bytes):
+                    yield pd.DataFrame([row], columns=names).astype({"http_status": "Int32", "part": "Int64"})
+
+    return src.mapInPandas(run, schema=PARTS_SCHEMA)
+
+
+def whole_files(parts: DataFrame) -> DataFrame:
+    """The parts of the URLs that arrived whole; ``parts`` is the written table of ``fetch_parts``."""
+    failed = parts.where("error IS NOT NULL").select("url").distinct()
+    return parts.join(failed, "url", "left_anti").select("url", "http_status", "part", "content")
