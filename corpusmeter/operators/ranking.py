@@ -56,3 +56,13 @@ def global_rank(df: DataFrame, order: list, rank_col: str = "rank") -> DataFrame
     )
     joined = numbered.join(F.broadcast(offsets), part == F.col("_pid"))
     return joined.withColumn(rank_col, (F.col("_off") + local + 1).cast("long")).drop("_mid", "_pid", "_n", "_off")
+
+
+def with_previous(df: DataFrame, keys: list[str], order: list[str], columns: list[str], previous: str = "previous") -> DataFrame:
+    """The rows that follow another of their group, with ``columns`` of the one before as a struct.
+
+    Rows are numbered over the whole DataFrame and joined with their
+    predecessor, so that a group of any size is spread over tasks."""
+    ranked = global_rank(df, [*keys, *order], "_rank")
+    before = ranked.select(*keys, (F.col("_rank") + 1).alias("_rank"), F.struct(*columns).alias(previous))
+    return ranked.join(before, [*keys, "_rank"]).drop("_rank")

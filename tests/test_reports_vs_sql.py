@@ -6,11 +6,11 @@ import math
 import duckdb
 import pytest
 
-from corpusmeter.plans import bodies, corpus, crawl, fetchlog, history, large_files, links, profile, runs, smoke
+from corpusmeter.plans import backfill, bodies, changes, corpus, crawl, fetchlog, history, large_files, links, profile, runs, smoke
 from corpusmeter.streaming import jobs as streams
 
 TABLES = ("index_pages", "downloads", "folder_listing", "run_steps", "smoke_rows")
-MODULES = (bodies, corpus, crawl, fetchlog, history, large_files, links, profile, runs, smoke, streams)
+MODULES = (backfill, bodies, changes, corpus, crawl, fetchlog, history, large_files, links, profile, runs, smoke, streams)
 
 
 def _cases():
