@@ -167,7 +167,7 @@ def shingles(words: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarr
     at = np.arange(n)
     for k in range(size):
         part = np.zeros(n, dtype=np.uint64)
-        part[: n - k] = words[k:]
+        part[: max(n - k, 0)] = words[k:]
         part[at + k >= ends] = 0
         value = value * np.uint64(0x9E3779B97F4A7C15) + part
     keep = (at + size <= ends) | (at == starts[:-1][row])

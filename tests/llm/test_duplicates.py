@@ -168,3 +168,11 @@ def test_missing_ids_and_many_copies_of_one_text(spark):
     got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
     assert len(got) == len(rows)
     assert sorted((r.class_size, r.class_id is None) for r in got) == sorted([(701, False)] * 701 + [(1, True)] + [(2, True)] * 2)
+
+
+def test_texts_of_very_few_words_are_compared(spark):
+    texts = ["Hello", "hello!", "two words", "Two words.", "three short words", "other"]
+    for some in (texts[:2], texts[2:]):
+        rows = spark.createDataFrame(list(enumerate(some)), "doc_id long, text string").repartition(1)
+        got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(rows).collect()}
+        assert got == {i: min(k for k, t in enumerate(some) if t.lower().strip("!.") == some[i].lower().strip("!.")) for i in got} and len(got) == len(some)
