@@ -12,8 +12,8 @@ the text around the candidate then decides: most of the item must be there, or
 half of it together with its last sentence, which holds the answer.  Items of
 under four words must occur word for word.
 
-The decomposition is fitted on a bounded sample of documents; document
-frequencies and the search cover every passage of every document.
+The decomposition is fitted on every passage of every different text; document
+frequencies and the search cover all documents.
 """
 
 from __future__ import annotations
@@ -37,8 +37,7 @@ POWER_STEPS = 3
 SKETCH = 24  # random directions
 LATENT_SHARE = 0.5  # of the cosine
 BLOCK = 8  # passages are two neighbouring blocks of this many words
-FIT_DOCUMENTS = 4000
-FIT_TASKS = 8
+BLOCKS_AT_ONCE = 1 << 15
 COSINE = 0.7
 COPIED = 0.7
 COPIED_WITH_ANSWER = 0.5
@@ -54,27 +53,51 @@ def features(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
-def inverse_frequencies(docs: DataFrame, text: str) -> np.ndarray:
-    """Inverse document frequency of each hashed word, over all documents."""
-    size = 1 << FEATURE_BITS
+def hashed_texts(docs: DataFrame, text: str) -> DataFrame:
+    """``(words, n)``: the hashed words of each different text, two bytes each, and the number of documents that hold them.
 
-    def count(batches):
-        hasher, total = WordHasher(letters_only=True, characters=True), np.zeros(size, dtype=np.int64)
+    Texts without words are left out; texts whose hashed words are all equal count as one."""
+    def pack(batches):
+        hasher = WordHasher(letters_only=True, characters=True)
         for batch in batches:
             data, offsets = text_buffer(batch.column(0))
             for a, b in slices(offsets, SLICE_BYTES):
                 part = offsets[a : b + 1]
                 words, starts = hasher(data[part[0] : part[-1]], part - part[0])
-                found = features(words)
-                for i, j in zip(starts[:-1], starts[1:]):
-                    total[np.unique(found[i:j])] += 1
+                packed = features(words).astype(np.uint16).tobytes()
+                ends = (2 * starts).tolist()
+                yield pa.RecordBatch.from_arrays([pa.array([packed[i:j] for i, j in zip(ends[:-1], ends[1:]) if j > i], pa.binary())], ["words"])
+
+    packed = docs.select(text).mapInArrow(pack, "words binary")
+    return cut(packed.groupBy(F.unhex(F.sha2("words", 256)).alias("key")).agg(F.any_value("words").alias("words"), F.count(F.lit(1)).alias("n")).drop("key"))
+
+
+def unpack(column: pa.Array):
+    """Runs of packed texts ``(first, last + 1)``, their words, and where each text begins (one more at the end)."""
+    data, offsets = text_buffer(column)
+    for a, b in slices(offsets, SLICE_BYTES):
+        part = offsets[a : b + 1]
+        yield a, b, np.frombuffer(data[part[0] : part[-1]].tobytes(), np.uint16), (part - part[0]) // 2
+
+
+def inverse_frequencies(texts: DataFrame, words: str, n_docs: int) -> np.ndarray:
+    """Inverse document frequency of each hashed word, over all documents."""
+    size = 1 << FEATURE_BITS
+
+    def count(batches):
+        total = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            copies = batch.column(1).to_numpy()
+            for a, b, found, starts in unpack(batch.column(0)):
+                for n, i, j in zip(copies[a:b].tolist(), starts[:-1], starts[1:]):
+                    total[np.unique(found[i:j])] += n
         slot = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int32()), pa.array(total[slot])], ["slot", "n"])
 
-    rows = docs.select(text).mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.select(words, "n").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     df = np.zeros(size)
     df[rows["slot"].to_numpy()] = rows["n"].to_numpy()
-    return np.log((1 + docs.count()) / (1 + df)).clip(0.05).astype(np.float32)
+    return np.log((1 + n_docs) / (1 + df)).clip(0.05).astype(np.float32)
 
 
 def block_starts(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,37 +127,29 @@ def passage_vectors(words: np.ndarray, starts: np.ndarray, vectors: np.ndarray)
     return out, at, text
 
 
-def sample_passages(docs: DataFrame, text: str) -> DataFrame:
-    """The hashed words of about ``FIT_DOCUMENTS`` different texts at most, packed, and where their passages begin."""
-    share = min(1.0, FIT_DOCUMENTS / max(docs.count(), 1))
-    picked = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) <= int(share * (1 << 20)))
-    picked = picked.groupBy(F.sha2(text, 256)).agg(F.any_value(text).alias(text)).select(text)
-
-    def pack(batches):
-        hasher = WordHasher(letters_only=True, characters=True)
-        for batch in batches:
-            data, offsets = text_buffer(batch.column(0))
-            for a, b in slices(offsets, SLICE_BYTES):
-                part = offsets[a : b + 1]
-                words, starts = hasher(data[part[0] : part[-1]], part - part[0])
-                if len(words):
-                    packed = (features(words).astype(np.int32).tobytes(), block_starts(starts)[0].astype(np.int64).tobytes())
-                    yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in packed], ["words", "starts"])
-
-    return cut(picked.repartition(FIT_TASKS).mapInArrow(pack, "words binary, starts binary"))
-
-
-def times_covariance(passages: DataFrame, idf: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """``A' A`` times some directions, where ``A`` has a row of TF-IDF weights per passage."""
-    def multiply(batches):
-        total, weighted = np.zeros(directions.shape), directions * idf[:, None]
-        for batch in batches:
-            for words, starts in zip(*(column.to_pylist() for column in batch.columns)):
-                found, at = np.frombuffer(words, np.int32), np.frombuffer(starts, np.int64)
-                projected = np.add.reduceat(weighted[found], at, axis=0)
-                row = np.repeat(np.arange(len(at)), np.diff(np.append(at, len(found))))
-                for k in range(directions.shape[1]):
-                    total[:, k] += np.bincount(found, projected[row, k] * idf[found], len(idf))
+def projections(column: pa.Array, weighted: np.ndarray):
+    """Runs of the words of packed texts, the block each word is in, and for each block the sum of its words' ``weighted`` rows."""
+    absent = len(weighted)
+    weighted = np.vstack([weighted, np.zeros((1, weighted.shape[1]))]).astype(np.float32)
+    for _a, _b, words, starts in unpack(column):
+        at = np.append(block_starts(starts)[0], len(words))
+        for p in range(0, len(at) - 1, BLOCKS_AT_ONCE):
+            edges = at[p : p + BLOCKS_AT_ONCE + 1]
+            found = words[edges[0] : edges[-1]]
+            first, end = edges[:-1] - edges[0], edges[1:] - edges[0]
+            padded = np.append(found, np.full(BLOCK, absent, np.uint16))
+            sums = np.zeros((len(first), weighted.shape[1]), np.float32)
+            for q in range(0, len(first), 4096):  # as many blocks as stay in the cache
+                low, high, out = first[q : q + 4096], end[q : q + 4096], sums[q : q + 4096]
+                for k in range(BLOCK):
+                    out += weighted.take(np.where(low + k < high, padded[low + k], absent), axis=0)
+            yield found, np.repeat(np.arange(len(first)), end - first), sums
+
+
+def add_up(texts: DataFrame, words: str, partial, shape: tuple[int, int]) -> np.ndarray:
+    """The sum of the matrices that ``partial`` makes of each task's packed texts, added up column by column on the executors."""
+    def make(batches):
+        total = partial(batch.column(0) for batch in batches)
         if total.any():
             columns = [column.astype(np.float32).tobytes() for column in total.T]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(columns)), pa.int32()), pa.array(columns)], ["k", "part"])
@@ -143,41 +158,66 @@ def times_covariance(passages: DataFrame, idf: np.ndarray, directions: np.ndarra
         total = sum(np.frombuffer(part.as_buffer(), np.float32) for part in parts.column("part"))
         return pa.table({"k": parts.column("k")[:1], "part": [total.astype(np.float32).tobytes()]})
 
-    schema, total = "k int, part binary", np.zeros(directions.shape)
-    for k, part in zip(*passages.mapInArrow(multiply, schema).groupBy("k").applyInArrow(add, schema).toArrow().columns):
+    schema, total = "k int, part binary", np.zeros(shape)
+    for k, part in zip(*texts.select(words).mapInArrow(make, schema).groupBy("k").applyInArrow(add, schema).toArrow().columns):
         total[:, k.as_py()] = np.frombuffer(part.as_buffer(), np.float32)
     return total
 
 
+def times_covariance(texts: DataFrame, words: str, idf: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """``A' A`` times some directions, where ``A`` has a row of TF-IDF weights per block of words of each different text."""
+    def multiply(columns):
+        total = np.zeros(directions.T.shape)
+        for column in columns:
+            for found, block, sums in projections(column, directions * idf[:, None]):
+                order = np.argsort(found, kind="stable")
+                found, block = found[order], block[order]
+                new = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+                for row, part in zip(total, np.ascontiguousarray(sums.T)):
+                    row[found[new]] += np.add.reduceat(part.take(block), new)
+        return total.T * idf[:, None]
+
+    return add_up(texts, words, multiply, directions.shape)
+
+
+def spread_along(texts: DataFrame, words: str, idf: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """``D' A' A D`` for directions ``D``: how far the blocks of ``times_covariance`` spread along them."""
+    def square(columns):
+        total = np.zeros((directions.shape[1],) * 2)
+        for column in columns:
+            for _found, _block, sums in projections(column, directions * idf[:, None]):
+                total += sums.T @ sums
+        return total
+
+    return add_up(texts, words, square, (directions.shape[1],) * 2)
+
+
 def unit_rows(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
-def fit_word_vectors(docs: DataFrame, text: str, idf: np.ndarray) -> np.ndarray:
-    """Vectors of hashed words from a randomised SVD of TF-IDF passages.
+def fit_word_vectors(texts: DataFrame, words: str, idf: np.ndarray) -> np.ndarray:
+    """Vectors of hashed words from a randomised SVD of the TF-IDF passages of all ``hashed_texts``.
 
     Power steps turn random directions towards the leading right singular
     vectors; only matrices of a few columns reach the driver, which makes them
-    orthogonal and solves the small problem that is left.  Words that the sample
-    lacks have random vectors in both parts, so that they count when a passage is
-    compared with its copy.  Every word counts by its inverse document frequency,
-    else the few most common ones would decide.  What many passages share, above
-    all their language, is scaled down until passages spread evenly over the
-    leading directions."""
+    orthogonal and solves the small problem that is left.  Words that no document
+    holds have random vectors in both parts.  Every word counts by its inverse
+    document frequency, else the few most common ones would decide.  What many
+    passages share, above all their language, is scaled down until passages
+    spread evenly over the leading directions."""
     rng = np.random.default_rng(4)
-    passages = sample_passages(docs, text)
     basis = np.linalg.qr(rng.normal(size=(len(idf), RANK + SPARE)))[0].astype(np.float32)
     for _ in range(POWER_STEPS):
-        image = times_covariance(passages, idf, basis)
+        image = times_covariance(texts, words, idf, basis)
         if not image.any():
             break
         basis = np.linalg.qr(image)[0].astype(np.float32)
-    image = times_covariance(passages, idf, basis)
-    squares, turn = np.linalg.eigh(basis.T @ image)
+    squares, turn = np.linalg.eigh(spread_along(texts, words, idf, basis))
     latent = basis @ turn[:, np.argsort(-squares)[:RANK]]
     latent = unit_rows(np.where(image.any(axis=1)[:, None], latent, rng.normal(size=latent.shape)))
     both = np.hstack([latent, unit_rows(rng.normal(size=(len(idf), SKETCH)))]).astype(np.float32)
-    spread = both.T @ times_covariance(passages, idf, both)
+    spread = spread_along(texts, words, idf, both)
     squares, turn = np.linalg.eigh(spread[:RANK, :RANK])
     size = np.trace(spread[RANK:, RANK:]) / RANK * LATENT_SHARE / (1 - LATENT_SHARE)
     both[:, :RANK] = both[:, :RANK] @ (turn * np.sqrt(size / np.maximum(squares, squares.max() * 1e-6 + 1e-9)))
@@ -333,8 +373,9 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
     found = spark.createDataFrame([], docs.select(id_col).schema.add("item_id", "long").add("overlap", "double"))
     if not batches:
         return found
-    idf = inverse_frequencies(docs, text)
-    vectors = fit_word_vectors(docs, text, idf)
+    texts = hashed_texts(docs, text)
+    idf = inverse_frequencies(texts, "words", docs.count())
+    vectors = fit_word_vectors(texts, "words", idf)
     for k in range(batches):
         rows: pd.DataFrame = items.where(F.pmod(F.xxhash64("text"), F.lit(batches)) == k).toPandas()
         if len(rows):

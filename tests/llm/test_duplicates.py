@@ -5,6 +5,7 @@ import random
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpusmeter.llm import decontaminate, exact_dedup, near_dedup
@@ -176,3 +177,32 @@ def test_texts_of_very_few_words_are_compared(spark):
         rows = spark.createDataFrame(list(enumerate(some)), "doc_id long, text string").repartition(1)
         got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(rows).collect()}
         assert got == {i: min(k for k, t in enumerate(some) if t.lower().strip("!.") == some[i].lower().strip("!.")) for i in got} and len(got) == len(some)
+
+
+def test_singular_directions_are_fitted_on_all_texts(spark, monkeypatch):
+    """Each text has words of its own; the matrix must equal one made from all of them, those with equal hashed words counted once."""
+    texts = [" ".join(f"w{i}k{k}" for k in range(i % 20 + 1)) for i in range(6000)]
+    copied = set(texts[:50])
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:50] + [None, ""])), "doc_id long, text string").repartition(3)
+    hasher = decontaminate.WordHasher(letters_only=True, characters=True)
+    size = 1 << decontaminate.FEATURE_BITS
+    idf, directions = np.linspace(1, 2, size, dtype=np.float32), np.random.default_rng(2).normal(size=(size, 3))
+    expected, df, counted = np.zeros(directions.shape), np.zeros(size), set()
+    for t in texts:
+        found = decontaminate.features(hasher(*decontaminate.text_buffer(pa.array([t])))[0])
+        df[np.unique(found)] += 1 + (t in copied)
+        if found.tobytes() in counted:
+            continue
+        counted.add(found.tobytes())
+        for at in range(0, len(found), decontaminate.BLOCK):
+            block = found[at : at + decontaminate.BLOCK]
+            np.add.at(expected, block, idf[block][:, None] * (idf[block] @ directions[block]))
+    seen = []
+    fit = decontaminate.fit_word_vectors
+    monkeypatch.setattr(decontaminate, "fit_word_vectors", lambda table, words, idf: seen.append((table, words, idf)) or fit(table, words, idf))
+    decontaminate.benchmark_copies(docs, spark.createDataFrame([(1, "an item of five words")], "item_id long, text string"))
+    table, words, weights = seen[0]
+    assert table.count() == len(counted) > 5900
+    assert np.allclose(weights, np.log((1 + len(texts) + 52) / (1 + df)).clip(0.05), atol=1e-5)
+    assert np.allclose(decontaminate.times_covariance(table, words, idf, directions), expected, atol=1e-3)
+    assert np.allclose(decontaminate.spread_along(table, words, idf, directions), directions.T @ expected, rtol=1e-4, atol=1)
