@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from corpusmeter.llm import decontaminate, exact_dedup, near_dedup
 from tests.llm.conftest import prose
 
@@ -206,3 +207,8 @@ def test_singular_directions_are_fitted_on_all_texts(spark, monkeypatch):
     assert np.allclose(weights, np.log((1 + len(texts) + 52) / (1 + df)).clip(0.05), atol=1e-5)
     assert np.allclose(decontaminate.times_covariance(table, words, idf, directions), expected, atol=1e-3)
     assert np.allclose(decontaminate.spread_along(table, words, idf, directions), directions.T @ expected, rtol=1e-4, atol=1)
+
+
+def test_the_pipeline_keeps_one_of_two_short_texts(spark):
+    docs = spark.createDataFrame([(1, "Hello"), (2, "hello!")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
