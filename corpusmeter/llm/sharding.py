@@ -86,18 +86,27 @@ def _allowed(flows: dict[tuple[int, int], int], room: list[int]) -> list[tuple[i
     return [(a, b, (n - left[a, b] + left[a, b] * min(1.0, max(room[b], 0) / max(waiting[b], 1))) / n) for (a, b), n in flows.items()]
 
 
+def _wishes(held: DataFrame) -> DataFrame:
+    """How much its values draw each group to each shard, from rows that list the shards of a value (``_near``) and its groups there (``_k``).
+
+    The lists are shuffled whole, as those of one value are alike and compress well; sums by group then need no other shuffle."""
+    near = held.repartition("_group").select("_group", "_n", "_shard", "_m", F.inline(F.arrays_zip("_near", "_k")).alias("_near", "_k"))
+    # A value counts the same however many hold it, and a group does not count itself.
+    weight = F.sum((F.col("_k") - (F.col("_near") == F.col("_shard")).cast("int")) / (F.col("_m") - 1))
+    return near.groupBy("_group", "_n", "_shard", "_near").agg(weight.alias("_w"))
+
+
 def _propagate(groups: DataFrame, links: DataFrame, quota: list[int], unlinked: dict[int, int]) -> DataFrame:
     """Move the groups ``(_group, _n, _shard)`` towards their neighbours; ``unlinked`` rows take up room in the shards."""
     before, turn = 0.0, 0
     totals = links.agg(F.count(F.lit(1)), F.max("_m")).first()
     while True:
         held = links.join(groups, "_group")
-        votes = held.groupBy("_value", "_m", "_shard").agg(F.count(F.lit(1)).alias("_k"))
-        votes = cut(votes.groupBy("_value", "_m").agg(F.collect_list(F.struct("_shard", "_k")).alias("_votes")))  # one for each shard at most
-        held = join_groups(held.drop("_m"), votes, "_value", "_m", totals=totals).select("_group", "_n", "_shard", "_m", F.inline("_votes").alias("_near", "_k"))
-        # A value counts the same however many hold it, and a group does not count itself.
-        weight = F.sum((F.col("_k") - (F.col("_near") == F.col("_shard")).cast("int")) / (F.col("_m") - 1))
-        wishes = held.groupBy("_group", "_n", "_shard", "_near").agg(weight.alias("_w"))
+        votes = held.groupBy("_value", "_m", "_shard").agg(F.count(F.lit(1)).cast("int").alias("_k"))
+        votes = votes.groupBy("_value", "_m").agg(F.collect_list(F.struct("_shard", "_k")).alias("_votes"))  # one for each shard at most
+        votes = cut(votes.select("_value", "_m", F.col("_votes._shard").alias("_near"), F.col("_votes._k").alias("_k")))
+        held = join_groups(held.drop("_m"), votes, "_value", "_m", totals=totals).select("_group", "_n", "_shard", "_m", "_near", "_k")
+        wishes = _wishes(held)
         best = F.max(F.struct("_w", F.xxhash64("_group", "_near"), "_near"))
         own = F.coalesce(F.sum(F.when(F.col("_near") == F.col("_shard"), F.col("_w"))), F.lit(0.0))
         state = cut(wishes.groupBy("_group", "_n", "_shard").agg(best.alias("_best"), own.alias("_own")).select(

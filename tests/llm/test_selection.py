@@ -116,6 +116,15 @@ def test_neighbours_meet_in_even_shards_more_often_than_by_hash(spark):
     assert together > 0.4  # 0.1 by hash
 
 
+def test_wishes_of_a_group_take_one_shuffle(spark):
+    """Each round sends the votes of all shared values to the groups once; summing them up moves nothing again."""
+    held = [(1, 1, 0, 3, [0, 2], [1, 2]), (1, 1, 0, 2, [0, 2], [1, 1]), (2, 4, 2, 3, [0, 2], [1, 2])]
+    wishes = sharding._wishes(spark.createDataFrame(held, "_group long, _n long, _shard int, _m long, _near array<int>, _k array<int>").repartition(2).localCheckpoint())
+    assert {(r["_group"], r["_near"]): r["_w"] for r in wishes.collect()} == {(1, 0): 0, (1, 2): 2, (2, 0): 0.5, (2, 2): 0.5}
+    best = wishes.groupBy("_group", "_n", "_shard").agg({"_w": "max"})
+    assert best._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_pairs_stay_whole_when_nearly_all_rows_are_in_pairs(spark):
     rows = [(i, f"pair {i // 2}", [i // 6]) for i in range(9900)] + [(10_000 + i, f"alone {i}", None) for i in range(103)]
     placed = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string, near array<long>"), "text", shared="near").collect()
