@@ -1,15 +1,21 @@
 """Language identification with averaged subword embeddings.
 
 A text is the average of embeddings of its hashed byte n-grams; a linear
-softmax on top tells the language.  Both layers are trained with stochastic
-gradient descent in numpy on a bounded, balanced sample of labelled rows.  The
-score is calibrated on rows left out of training, and so is the limit under
-which a prediction is rejected.  As averaging and the last layer are linear, a
-trained model is one table of a few numbers per n-gram.
+softmax on top tells the language.  As averaging and the last layer are linear,
+a trained model is one table of a few numbers per n-gram.
+
+Every different labelled text is used.  Four fifths of them are dealt into
+classes of a few thousand.  Each class trains both layers with stochastic
+gradient descent in numpy, in a task of its own, and the model is the mean of
+their tables.  Languages with few texts send each of them to several classes, so
+that no class lacks them.  The other fifth calibrates the score, and the limit
+under which a prediction is rejected.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,10 +29,15 @@ from corpusmeter.sources.tables import read_table
 
 BUCKETS = 1 << 13
 DIMENSION = 16
-TRAIN_ROWS = 4000  # labelled rows the model is fitted on, shared equally by the languages
+CLASS_TEXTS = 4000  # texts that learn together, in the memory of one task
+RARE_SHARE = 0.25  # of a class, shared by the languages, is filled with repeated texts where a language has too few
+HELD_OUT_FROM = 50  # languages with fewer texts need them all for training
 UNKNOWN = "und"
 PIECE_BYTES = 1 << 18
-SHARE = 1024  # shares of n-grams are kept in this unit, within the range of 16-bit floats
+SETTLES = 4.0  # steps up to twice the inverse curvature settle; that of a softmax is a half at most
+SHARPNESS = (0.25, 0.5, 1, 2, 4)
+BINS = 10_000  # of scores, while the limit is sought
+UNIT = 2.0**-20  # tables are added up in whole multiples of it, so that their order does not matter
 
 
 def _letters() -> np.ndarray:
@@ -61,8 +72,11 @@ class LanguageModel:
     bias: np.ndarray
     reject_below: float
 
+    def logits(self, counts: np.ndarray) -> np.ndarray:
+        return counts @ self.table / max(counts.sum(), 1) + self.bias
+
     def probabilities(self, counts: np.ndarray) -> np.ndarray:
-        logits = counts @ self.table / max(counts.sum(), 1) + self.bias
+        logits = self.logits(counts)
         e = np.exp(logits - logits.max())
         return e / e.sum()
 
@@ -72,71 +86,131 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def fit(grams: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int = 12, batch: int = 32) -> LanguageModel:
-    """Train on rows of n-gram shares in units of 1 / ``SHARE``; every fifth row serves for calibration only."""
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n: int, epochs: int = 12, batch: int = 32) -> tuple[np.ndarray, np.ndarray]:
+    """Logits per n-gram and a bias for ``n`` languages, from texts given as their n-grams and the share of each.
+
+    How common a language is among the texts is told to the softmax, so the model itself favours none.
+    A text's steps are no longer than lets the training settle, also for short texts, whose n-grams have large shares."""
     rng = np.random.default_rng(5)
     order = rng.permutation(len(labels))
-    held, used = (order[::5], order[np.arange(len(order)) % 5 > 0]) if len(order) >= 50 else (order, order)
-    n = len(languages)
+    common = np.log(np.maximum(np.bincount(labels, minlength=n), 0.5) / len(labels)).astype(np.float32)
     embedding = rng.normal(0, 0.1, (BUCKETS, DIMENSION)).astype(np.float32)
     weights, bias = rng.normal(0, 0.1, (DIMENSION, n)).astype(np.float32), np.zeros(n, np.float32)
-    steps = epochs * -(-len(used) // batch)
-    for step in range(steps):
-        if step % -(-len(used) // batch) == 0:
-            rng.shuffle(used)
-        at = step * batch % max(len(used), 1)
-        rows = used[at : at + batch]
-        x = grams[rows].astype(np.float32) / SHARE
-        hidden = x @ embedding
-        slope = _softmax(hidden @ weights + bias)
-        slope[np.arange(len(rows)), labels[rows]] -= 1
-        rate = 8.0 * (1 - step / steps)
-        back = slope @ weights.T
-        weights -= rate / len(rows) * hidden.T @ slope
-        bias -= 0.1 * rate / len(rows) * slope.sum(axis=0)
-        embedding -= 50 * rate / len(rows) * (x.T @ back)
-    table = embedding @ weights
-    logits = grams[held].astype(np.float32) / SHARE @ table + bias
-    sharpness = min((0.25, 0.5, 1, 2, 4), key=lambda s: -np.log(_softmax(s * logits)[np.arange(len(held)), labels[held]] + 1e-9).mean())
-    scores = _softmax(sharpness * logits)
-    right = scores.max(axis=1)[scores.argmax(axis=1) == labels[held]]
-    limit = min(0.5, float(np.quantile(right, 0.001))) if len(right) else 0.0
-    return LanguageModel(languages, sharpness * table, sharpness * bias, limit)
+    sizes = np.array([shares @ shares for _, shares in texts], np.float32) + 1e-9
+    for epoch in range(epochs):
+        rng.shuffle(order)
+        for at in range(0, len(order), batch):
+            rows = order[at : at + batch]
+            x = np.zeros((len(rows), BUCKETS), np.float32)
+            for i, row in enumerate(rows):
+                found, shares = texts[row]
+                x[i, found] = shares
+            hidden = x @ embedding
+            slope = _softmax(hidden @ weights + bias + common)
+            slope[np.arange(len(rows)), labels[rows]] -= 1
+            rate = 8.0 * (1 - (epoch + at / len(order)) / epochs)
+            step = np.minimum(50 * rate, SETTLES / (sizes[rows] * (weights**2).sum())) / len(rows)
+            back = slope @ weights.T * step[:, None]
+            step = np.minimum(rate, SETTLES / ((hidden**2).sum(axis=1) + 1e-9)) / len(rows)
+            weights -= hidden.T @ (slope * step[:, None])
+            bias -= 0.1 * rate / len(rows) * slope.sum(axis=0)
+            embedding -= x.T @ back
+    return embedding @ weights, bias
+
+
+def _part(text: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(text, F.lit("part")), F.lit(parts))
+
+
+def deal_classes(labelled: DataFrame, counts: dict[str, int], text: str, label: str) -> DataFrame:
+    """Every different text with its label and ``class``; a text of a rare language is in several classes."""
+    classes = -(-sum(counts.values()) // CLASS_TEXTS)
+    least = max(RARE_SHARE * CLASS_TEXTS / len(counts), 1)
+    repeats = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, min(classes, math.ceil(least * classes / n) if n < least * classes else 1))))
+    # One copy of a text is enough, however many there are.
+    different = labelled.groupBy(F.sha2(text, 256).alias("digest"), label).agg(F.any_value(text).alias(text))
+    turn = F.explode(F.sequence(F.lit(0), repeats[F.col(label)] - 1))
+    return different.select("digest", label, text, turn.alias("class")).withColumn("class", F.pmod(_part(text, classes) + F.col("class"), F.lit(classes)))
+
+
+def _learn(classes: DataFrame, languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The mean table and bias of all classes; a language counts where a class has texts of it."""
+    number = {name: i for i, name in enumerate(languages)}
+
+    def study(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = []
+        for batch in batches:
+            data, offsets = text_buffer(batch.column(2))
+            for digest, name, a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), offsets[:-1], offsets[1:]):
+                grams = ngram_counts(data[a:b])
+                found = np.flatnonzero(grams)
+                read.append((digest, number[name], found.astype(np.uint16), (grams[found] / max(grams.sum(), 1)).astype(np.float32)))
+        read.sort(key=lambda r: r[:2])
+        labels = np.array([r[1] for r in read])
+        table, bias = fit([r[2:] for r in read], labels, len(languages))
+        for i in np.unique(labels):
+            column = np.append(table[:, i], bias[i]).astype(np.float32)
+            yield pa.RecordBatch.from_pydict({"language": pa.array([i], pa.int32()), "classes": pa.array([1], pa.int64()), "logits": [column.tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(BUCKETS + 1, np.int64), 0
+        for batch in batches:
+            for column in batch.column(2):
+                total += np.rint(np.frombuffer(column.as_buffer(), np.float32) / UNIT).astype(np.int64)
+            n += batch.num_rows
+            language = batch.column(0)[:1]
+        mean = (total * UNIT / n).astype(np.float32)
+        yield pa.RecordBatch.from_pydict({"language": language, "classes": pa.array([n], pa.int64()), "logits": [mean.tobytes()]})
+
+    schema = "language int, classes long, logits binary"
+    means = classes.groupBy("class").applyInArrow(study, schema).groupBy("language").applyInArrow(add, schema).toArrow()
+    whole = np.zeros((BUCKETS + 1, len(languages)), np.float32)
+    for i, column in zip(means.column("language").to_pylist(), means.column("logits")):
+        whole[:, i] = np.frombuffer(column.as_buffer(), np.float32)
+    return whole[:-1], whole[-1]
+
+
+def _calibrate(texts: DataFrame, model: LanguageModel, text: str, label: str) -> LanguageModel:
+    """The model with the sharpness that suits these texts best, and the limit that one in a thousand right answers miss."""
+    number = {name: i for i, name in enumerate(model.languages)}
+
+    def judge(batches):
+        for batch in batches:
+            data, offsets = text_buffer(batch.column(2))
+            rows = []
+            for name, a, b in zip(batch.column(1).to_pylist(), offsets[:-1], offsets[1:]):
+                p = _softmax(np.outer(SHARPNESS, model.logits(ngram_counts(data[a:b]))))
+                right = p[0].argmax() == number[name]
+                rows.append([{"sharpness": s, "loss": float(-np.log(q[number[name]] + 1e-9)), "bin": int(q.max() * BINS) if right else None}
+                             for s, q in zip(SHARPNESS, p)])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, pa.list_(answer))], ["digest", "label", "answers"])
+
+    answer = pa.struct([("sharpness", pa.float64()), ("loss", pa.float64()), ("bin", pa.int32())])
+    judged = texts.select(F.sha2(text, 256), label, text).mapInArrow(
+        judge, "digest string, label string, answers array<struct<sharpness: double, loss: double, bin: int>>")
+    once = judged.groupBy("digest", "label").agg(F.any_value("answers").alias("answers")).select(F.inline("answers"))
+    found = once.groupBy("sharpness", "bin").agg(F.count("*").alias("n"), F.sum("loss").alias("loss")).toPandas()
+    sharpness = float(found.groupby("sharpness")["loss"].sum().idxmin())
+    right = found[(found["sharpness"] == sharpness) & found["bin"].notna()].sort_values("bin")
+    reached = right["n"].cumsum() > 0.001 * right["n"].sum()
+    limit = min(0.5, float(right["bin"][reached].iloc[0]) / BINS) if len(right) else 0.0
+    return LanguageModel(model.languages, sharpness * model.table, sharpness * model.bias, limit)
 
 
 def train(docs: DataFrame, text: str = "text", label: str = "lang") -> LanguageModel | None:
-    """Fit a model on about ``TRAIN_ROWS`` different texts with a label at most; None if there are none."""
+    """Fit a model on all different texts with a label; None if there are none."""
     labelled = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(text, label)
-    counts = {r[0]: r[1] for r in labelled.groupBy(label).count().collect()}
+    held = F.pmod(F.xxhash64(text), F.lit(5)) == 0
+    different = labelled.select(label, held.alias("held"), F.xxhash64(text).alias("text")).distinct()
+    counts = different.groupBy(label).agg(F.count("*"), F.count_if("held")).collect()
     if not counts:
         return None
-    languages = sorted(counts)
-    each = max(TRAIN_ROWS // len(languages), 1)
-    chance = F.lit(0.0)
-    for name in languages:
-        chance = F.when(F.col(label) == name, each / counts[name]).otherwise(chance)
-    picked = labelled.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < chance * (1 << 20))
-    # A text is drawn with all its copies; one of them is enough, however many there are.
-    picked = picked.groupBy(F.sha2(text, 256).alias("digest"), label).agg(F.any_value(text).alias(text))
-
-    def count(batches):
-        for batch in batches:
-            data, offsets = text_buffer(batch.column(2))
-            rows = []
-            for a, b in zip(offsets[:-1], offsets[1:]):
-                grams = ngram_counts(data[a:b])
-                found = np.flatnonzero(grams)
-                shares = (grams[found] / max(grams.sum(), 1) * SHARE).astype(np.float16)
-                rows.append(found.astype(np.uint16).tobytes() + shares.tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, pa.binary())], ["digest", "label", "grams"])
-
-    rows = picked.mapInArrow(count, "digest string, label string, grams binary").toArrow().sort_by([("digest", "ascending"), ("label", "ascending")])
-    grams = np.zeros((len(rows), BUCKETS), np.float16)
-    for i, packed in enumerate(rows.column("grams")):
-        found, shares = np.frombuffer(packed.as_buffer(), np.uint16).reshape(2, -1)
-        grams[i, found] = shares.view(np.float16)
-    number = {name: i for i, name in enumerate(languages)}
-    return fit(grams, np.array([number[name] for name in rows.column("label").to_pylist()]), languages)
+    languages = sorted(r[0] for r in counts)
+    spared = sorted(r[0] for r in counts if r[1] >= HELD_OUT_FROM and r[1] > r[2] > 0)
+    held = held & F.col(label).isin(spared)
+    taught = {r[0]: r[1] - (r[2] if r[0] in spared else 0) for r in counts}
+    table, bias = _learn(deal_classes(labelled.where(~held), taught, text, label), languages)
+    return _calibrate(labelled.where(held) if spared else labelled, LanguageModel(languages, table, bias, 0.0), text, label)
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", prefix: str = "lang") -> DataFrame:

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from corpusmeter.llm import language, mixing, sharding
 
 
@@ -137,10 +139,30 @@ def test_pairs_stay_whole_when_nearly_all_rows_are_in_pairs(spark):
 
 
 def test_one_text_held_many_times_does_not_fill_the_training_sample(spark, monkeypatch):
-    """Training sees a text once; the rows that reach the driver stay near the stated number."""
-    seen = []
-    monkeypatch.setattr(language, "fit", lambda grams, labels, languages: seen.append(len(grams)))
+    """Every different text is used once, to train or to calibrate; the texts that learn together stay near the stated number."""
+    taught, judged = [], []
+    deal, calibrate = language.deal_classes, language._calibrate
+    monkeypatch.setattr(language, "deal_classes", lambda *a: taught.extend(deal(*a).collect()) or deal(*a))
+    monkeypatch.setattr(language, "_calibrate", lambda texts, *a: judged.extend(texts.distinct().collect()) or calibrate(texts, *a))
     one = [(f"the same text {k}", "en") for k in range(3) for _ in range(3000)]
     others = [(f"text {k} of many", "en" if k % 2 else "de") for k in range(9000)]
     language.train(spark.createDataFrame(one + others, "text string, lang string").repartition(4))
-    assert 1500 < seen[0] < 4300
+    assert sorted([(r.text, r.lang) for r in taught] + [(r.text, r.lang) for r in judged]) == sorted(set(one + others))
+    seen = Counter(r["class"] for r in taught)
+    assert len(seen) == 2 and all(1500 < n < 4300 for n in seen.values())
+
+
+def test_a_rare_language_is_learnt_by_every_class(spark):
+    """Words made up for the test; one text in a thousand is of the third language, and many texts are very short."""
+    rnd = random.Random(3)
+    words = {name: ["".join(rnd.choice(letters) for _ in range(rnd.randint(2, 6))) for _ in range(80)]
+             for name, letters in {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ijklmnab"}.items()}
+    make = lambda name: (" ".join(rnd.choice(words[name]) for _ in range(rnd.choice([1, 2, 30, 60]))), name)
+    rows = [make("aa" if k % 3 else "bb") for k in range(12_000)] + [make("cc") for _ in range(12)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(4)
+    model = language.train(docs)
+    assert np.abs(model.table).max() < 1000
+    unseen = [(" ".join(rnd.choice(words[name]) for _ in range(40)), name) for name in words for _ in range(50)]
+    told = language.identify(spark.createDataFrame(unseen, "text string, lang string"), model).collect()
+    right = Counter(r.lang for r in told if r.lang_pred == r.lang)
+    assert all(right[name] >= 45 for name in words)
