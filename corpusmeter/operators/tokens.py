tfidf_top_terms: count words inside each text, rank terms by file id

Symptom: tfidf_top_terms spilled to disk because each task kept the distinct words of all its texts in one aggregation table, twice, and then sorted every term together with its file's URL.
Evidence: Spark's event log on a download log of 0.10 GB (local session, 4 cores, 2 GB): 3221 MB of task memory spilled, of which 1275 MB in the word counts, 1275 MB in merging them after the shuffle and 671 MB in the ranking.
Fix: Words are counted inside each row, so a task holds one text at a time and counts need no shuffle; only log rows that come several times are still merged. Terms are joined and ranked by download_id, and the few chosen ones get their URL afterwards. All word reports of the current corpus share the new count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1003 -> 1058 s, shuffle 2.54 -> 0.12 GB, spill 3.57 -> 0.00 GB, read 4.13 -> 3.91 GB, longest task 28 -> 45 s, peak JVM execution memory of a task 973 -> 906 MB; at 6 GB of input CPU 7174 -> 4681 s, shuffle 42.55 -> 27.75 GB, spill 11.64 -> 0.00 GB, read 15.70 -> 15.78 GB, longest task 52 -> 26 s, peak JVM execution memory of a task 1645 -> 873 MB; with hot keys, at 1 GB of input CPU 1090 -> 778 s, shuffle 2.54 -> 0.12 GB, spill 3.01 -> 0.00 GB, read 4.17 -> 3.91 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 1141 -> 906 MB.

@@ -29,10 +29,20 @@ def drop_empty_tokens(tokens: DataFrame, word_col: str = "word") -> DataFrame:
 def term_frequencies(tokens: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Occurrences per (key, word).
 
-    All tokens of one body sit in one task, so the partial aggregate collapses
-    them to one row per distinct word before the shuffle."""
+    Tokens are rows with a ``word``, or rows with the array ``words`` of a whole
+    text.  Arrays are counted row by row, so that a task holds the words of one
+    text at a time and nothing is shuffled; texts of equal keys stay apart."""
     keys = keys or ["file_name"]
-    return tokens.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
+    if "words" not in tokens.columns:
+        return tokens.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
+    # In a sorted array, a word occurs as often as there are places from its first one to that of the next word.
+    texts = tokens.select(*keys, F.sort_array("words").alias("words"))
+    first = F.transform("words", lambda word, i: F.when(~word.eqNullSafe(F.get("words", i - 1)), i))
+    texts = texts.withColumn("firsts", F.array_compact(first))
+    n = lambda i, k: F.coalesce(F.get("firsts", k + 1), F.size("words")) - i
+    terms = F.transform("firsts", lambda i, k: F.struct(F.get("words", i).alias("word"), n(i, k).cast("long").alias("n")))
+    # inline() would add a filter that counts every text once more; inline_outer() does not.
+    return texts.select(*keys, F.inline_outer(terms)).where("word IS NOT NULL")
 
 
 def word_counts(terms: DataFrame, keys: list[str] | None = None) -> DataFrame:

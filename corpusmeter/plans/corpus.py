@@ -57,28 +57,26 @@ def broadcastable_attempts(downloads: DataFrame) -> DataFrame:
 
 
 def current_words(downloads: DataFrame, attempts: DataFrame) -> DataFrame:
-    """``(download_id, copies, w)``: the word array of each body of ``attempts``.
+    """``(download_id, url, page_id, copies, words)``: the word array of each body of ``attempts``.
 
     With few attempts, other bodies are neither decoded nor split."""
-    chosen = successful(downloads).select("download_id", "content").join(attempts.select("download_id", "copies"), "download_id")
-    return chosen.select("download_id", "copies", T.words(T.decode_utf8("content")).alias("w"))
+    chosen = successful(downloads).select("download_id", "content").join(attempts, "download_id")
+    return chosen.select("download_id", "url", "page_id", "copies", T.words(T.decode_utf8("content")).alias("words"))
 
 
 def count_terms(words: DataFrame) -> DataFrame:
-    """``(download_id, n_words, word, n)`` from ``current_words``; a body that the log holds several times counts once."""
-    texts = words.withColumn("n_words", F.size("w").cast("long"))
-    # explode() would add a filter that decodes and splits every body once more; explode_outer() does not.
-    toks = texts.select("download_id", "n_words", "copies", F.explode_outer("w").alias("word")).where("word IS NOT NULL")
-    return term_frequencies(toks, ["download_id", "n_words", "copies"]).select("download_id", "n_words", "word", F.expr("n div copies").alias("n"))
+    """``(download_id, url, page_id, n_words, word, n)`` from ``current_words``; a body that the log holds several times counts once."""
+    keys = ["download_id", "url", "page_id", "n_words"]
+    texts = words.withColumn("n_words", F.size("words").cast("long"))
+    repeated = term_frequencies(texts.where("copies > 1"), [*keys, "copies"]).groupBy(*keys, "copies", "word").agg(F.sum("n").alias("n"))
+    return term_frequencies(texts.where("copies = 1"), keys).unionByName(repeated.select(*keys, "word", F.expr("n div copies").alias("n")))
 
 
 def current_terms(downloads: DataFrame) -> DataFrame:
-    """``(url, page_id, n_words, word, n)``: term frequencies of each current body and its word total.
+    """``(download_id, url, page_id, n_words, word, n)``: term frequencies of each current body and its word total.
 
-    Words are counted where a body is read, and the counts are shuffled by narrow keys."""
-    attempts = broadcastable_attempts(downloads)
-    terms = count_terms(current_words(downloads, attempts))
-    return terms.join(attempts.select("download_id", "url", "page_id"), "download_id").select("url", "page_id", "n_words", "word", "n")
+    Words are counted where a body is read; only the counts of repeated bodies are shuffled."""
+    return count_terms(current_words(downloads, broadcastable_attempts(downloads)))
 
 
 def with_site(df: DataFrame, index_pages: DataFrame) -> DataFrame:
@@ -167,15 +165,17 @@ def tfidf_top_terms(downloads: DataFrame, k: int = 3) -> DataFrame:
     tf = occurrences / words of the file; idf = ln(N / df) with N the files
     that have words.  The term rows are written once and read for both the
     document frequencies and the scores; a common word's rows are split over
-    tasks when its frequency is joined back."""
+    tasks when its frequency is joined back.  Terms are joined and ranked by
+    the short id of their file; only the chosen ones get its URL."""
     terms = cut(current_terms(downloads))
-    n_files = terms.select("url").distinct().count()
+    files = cut(terms.select("download_id", "url").distinct())
+    n_files = files.count()
     dfs = cut(terms.groupBy("word").agg(F.count(F.lit(1)).alias("df")))
-    scored = join_groups(terms, dfs, "word", "df").withColumn(
-        "score", (F.col("n") / F.col("n_words")) * F.log(F.lit(n_files) / F.col("df"))
+    scored = join_groups(terms.select("download_id", "word", "n", "n_words"), dfs, "word", "df").select(
+        "download_id", "word", ((F.col("n") / F.col("n_words")) * F.log(F.lit(n_files) / F.col("df"))).alias("score")
     )
-    ranked = top_k_per_group(scored, ["url"], [F.col("score").desc(), F.col("word").asc()], k)
-    return ranked.select("url", "rank", "word", F.col("score").cast("double").alias("score"))
+    ranked = top_k_per_group(scored, ["download_id"], [F.col("score").desc(), F.col("word").asc()], k)
+    return ranked.join(files, "download_id").select("url", "rank", "word", F.col("score").cast("double").alias("score"))
 
 
 def run_tfidf_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,7 +314,7 @@ def approx_top_words(downloads: DataFrame, k: int = 20) -> DataFrame:
 
     Only bodies that the log holds several times are counted exactly first."""
     words = current_words(downloads, broadcastable_attempts(downloads))
-    read_once = words.where("copies = 1").select(F.explode_outer("w").alias("word")).where("word IS NOT NULL")
+    read_once = words.where("copies = 1").select(F.explode_outer("words").alias("word")).where("word IS NOT NULL")
     repeated = count_terms(words.where("copies > 1")).select(F.explode(F.array_repeat("word", F.col("n").cast("int"))).alias("word"))
     cands = heavy_hitters(read_once.unionByName(repeated), k)
     ranked = top_k(cands, [F.col("est_count").desc(), F.col("word").asc()], k)

@@ -53,6 +53,16 @@ def test_relational_profile_equals_array_profile(spark):
     assert sorted(map(tuple, relational.collect())) == sorted(map(tuple, arrays.select(*relational.columns).collect()))
 
 
+def test_term_frequencies_of_word_arrays(spark):
+    texts = [(1, ["b", "a", "b", "é", "B"]), (2, []), (3, None), (None, ["a"]), (4, ["a", "a"]), (4, ["a"]), (5, ["😀"] * 3)]
+    terms = term_frequencies(spark.createDataFrame(texts, "id long, words array<string>"), ["id"])
+    expected = [(key, word, n) for key, words in texts for word, n in Counter(words or []).items()]
+    assert Counter(map(tuple, terms.collect())) == Counter(expected)
+    assert terms.columns == ["id", "word", "n"]
+    plan = terms._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+
+
 def test_connected_components_against_union_find(spark):
     rnd = random.Random(3)
     edges = [(f"u{rnd.randint(0, 40):02d}", f"d{rnd.randint(0, 30):02d}") for _ in range(60)]

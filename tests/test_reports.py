@@ -9,9 +9,12 @@ from corpusmeter.plans.corpus import (
     approx_file_size_quantiles,
     approx_top_words,
     content_mirror_groups,
+    current_terms,
+    tfidf_top_terms,
 )
 from corpusmeter.plans.profile import folder_state_diff
 from corpusmeter.sources.tables import read_table
+from tests.fixtures import CORPUS, corpus_downloads
 
 
 def _words(b):
@@ -137,3 +140,23 @@ def test_word_reports_do_not_shuffle_bodies(spark, sf001):
         plan = report(downloads)._jdf.queryExecution().executedPlan().toString()
         below = [line for line in plan.splitlines() if "content#" in line and ("Exchange" in line or "Sort" in line or "Aggregate" in line)]
         assert not below
+
+
+def test_terms_of_repeated_log_rows_count_once(spark):
+    log = corpus_downloads(spark)
+    terms = [(r.url.rsplit("/", 1)[1], r.n_words, r.word, r.n) for r in current_terms(log.union(log.where("download_id > 105"))).collect()]
+    counts = {name: Counter(_words(content)) for name, content, *_ in CORPUS}
+    assert sorted(terms) == sorted((name, c.total(), word, n) for name, c in counts.items() for word, n in c.items())
+
+
+def test_tfidf_ranks_terms_without_their_urls(spark):
+    top = tfidf_top_terms(corpus_downloads(spark))
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Sort [" in line and "url#" in line]
+    counts = {f"https://raw.test/o/r/{name}": Counter(_words(content)) for name, content, *_ in CORPUS if _words(content)}
+    df = Counter(word for c in counts.values() for word in c)
+    expected = {}
+    for url, c in counts.items():
+        scores = sorted((-(n / c.total()) * math.log(len(counts) / df[word]), word) for word, n in c.items())
+        expected |= {(url, rank): word for rank, (_score, word) in enumerate(scores[:3], 1)}
+    assert {(r.url, r["rank"]): r.word for r in top.collect()} == expected
