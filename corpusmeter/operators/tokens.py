@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmeter.functions import text as T
+from corpusmeter.operators.ranking import top_k_per_group
 
 
 def split_lines(files: DataFrame, text_col: str = "text", keys: list[str] | None = None) -> DataFrame:
@@ -26,21 +27,25 @@ def drop_empty_tokens(tokens: DataFrame, word_col: str = "word") -> DataFrame:
     return tokens.where(F.col(word_col) != "")
 
 
-def term_frequencies(tokens: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Occurrences per (key, word).
+def term_frequencies(tokens: DataFrame, keys: list[str] | None = None, most: int | None = None) -> DataFrame:
+    """Occurrences per (key, word), or those of each key's ``most`` most frequent words (ties by word).
 
     Tokens are rows with a ``word``, or rows with the array ``words`` of a whole
     text.  Arrays are counted row by row, so that a task holds the words of one
     text at a time and nothing is shuffled; texts of equal keys stay apart."""
     keys = keys or ["file_name"]
     if "words" not in tokens.columns:
-        return tokens.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
+        counted = tokens.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
+        return top_k_per_group(counted, keys, [F.col("n").desc(), F.col("word").asc()], most).drop("rank") if most else counted
     # In a sorted array, a word occurs as often as there are places from its first one to that of the next word.
     texts = tokens.select(*keys, F.sort_array("words").alias("words"))
     first = F.transform("words", lambda word, i: F.when(~word.eqNullSafe(F.get("words", i - 1)), i))
     texts = texts.withColumn("firsts", F.array_compact(first))
     n = lambda i, k: F.coalesce(F.get("firsts", k + 1), F.size("words")) - i
     terms = F.transform("firsts", lambda i, k: F.struct(F.get("words", i).alias("word"), n(i, k).cast("long").alias("n")))
+    if most:
+        ordered = F.sort_array(F.transform(terms, lambda term: F.struct((-term["n"]).alias("minus_n"), term["word"].alias("word"))))
+        terms = F.transform(F.slice(ordered, 1, most), lambda term: F.struct(term["word"].alias("word"), (-term["minus_n"]).alias("n")))
     # inline() would add a filter that counts every text once more; inline_outer() does not.
     return texts.select(*keys, F.inline_outer(terms)).where("word IS NOT NULL")
 

@@ -64,19 +64,23 @@ def current_words(downloads: DataFrame, attempts: DataFrame) -> DataFrame:
     return chosen.select("download_id", "url", "page_id", "copies", T.words(T.decode_utf8("content")).alias("words"))
 
 
-def count_terms(words: DataFrame) -> DataFrame:
-    """``(download_id, url, page_id, n_words, word, n)`` from ``current_words``; a body that the log holds several times counts once."""
+def count_terms(words: DataFrame, most: int | None = None) -> DataFrame:
+    """``(download_id, url, page_id, n_words, word, n)`` from ``current_words``, of each body's ``most`` most frequent words or of all.
+
+    A body that the log holds several times counts once."""
     keys = ["download_id", "url", "page_id", "n_words"]
     texts = words.withColumn("n_words", F.size("words").cast("long"))
-    repeated = term_frequencies(texts.where("copies > 1"), [*keys, "copies"]).groupBy(*keys, "copies", "word").agg(F.sum("n").alias("n"))
-    return term_frequencies(texts.where("copies = 1"), keys).unionByName(repeated.select(*keys, "word", F.expr("n div copies").alias("n")))
+    repeated = term_frequencies(texts.where("copies > 1"), [*keys, "copies"], most).groupBy(*keys, "copies", "word").agg(F.sum("n").alias("n"))
+    return term_frequencies(texts.where("copies = 1"), keys, most).unionByName(repeated.select(*keys, "word", F.expr("n div copies").alias("n")))
 
 
-def current_terms(downloads: DataFrame) -> DataFrame:
+def current_terms(downloads: DataFrame, most: int | None = None) -> DataFrame:
     """``(download_id, url, page_id, n_words, word, n)``: term frequencies of each current body and its word total.
 
+    With ``most``, only so many of the most frequent words of each body.
+
     Words are counted where a body is read; only the counts of repeated bodies are shuffled."""
-    return count_terms(current_words(downloads, broadcastable_attempts(downloads)))
+    return count_terms(current_words(downloads, broadcastable_attempts(downloads)), most)
 
 
 def with_site(df: DataFrame, index_pages: DataFrame) -> DataFrame:
@@ -149,8 +153,10 @@ def run_corpus_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def top_words_per_file(downloads: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` most frequent words of each current file, ties by word."""
-    terms = current_terms(downloads)
+    """The ``k`` most frequent words of each current file, ties by word.
+
+    They are picked where a file is counted, so that no task sorts all terms."""
+    terms = current_terms(downloads, k)
     ranked = top_k_per_group(terms, ["url"], [F.col("n").desc(), F.col("word").asc()], k)
     return ranked.select("url", "rank", "word", F.col("n").cast("long").alias("n"))
 

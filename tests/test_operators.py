@@ -63,6 +63,16 @@ def test_term_frequencies_of_word_arrays(spark):
     assert "Exchange" not in plan and "Aggregate" not in plan
 
 
+def test_most_frequent_words_of_arrays_and_of_single_tokens(spark):
+    texts = [(1, ["b", "a", "b", "a", "c", "B", "c", "b"]), (2, ["z"]), (3, []), (4, None), (None, ["y", "x"])]
+    arrays = spark.createDataFrame(texts, "id long, words array<string>")
+    single = arrays.select("id", F.explode("words").alias("word"))
+    ranked = {key: sorted(Counter(words or []).items(), key=lambda t: (-t[1], t[0]))[:2] for key, words in texts}
+    expected = {(key, word, n) for key, top in ranked.items() for word, n in top}
+    for tokens in (arrays, single):
+        assert {tuple(r) for r in term_frequencies(tokens, ["id"], 2).collect()} == expected
+
+
 def test_connected_components_against_union_find(spark):
     rnd = random.Random(3)
     edges = [(f"u{rnd.randint(0, 40):02d}", f"d{rnd.randint(0, 30):02d}") for _ in range(60)]

@@ -11,6 +11,7 @@ from corpusmeter.plans.corpus import (
     content_mirror_groups,
     current_terms,
     tfidf_top_terms,
+    top_words_per_file,
 )
 from corpusmeter.plans.profile import folder_state_diff
 from corpusmeter.sources.tables import read_table
@@ -160,3 +161,10 @@ def test_tfidf_ranks_terms_without_their_urls(spark):
         scores = sorted((-(n / c.total()) * math.log(len(counts) / df[word]), word) for word, n in c.items())
         expected |= {(url, rank): word for rank, (_score, word) in enumerate(scores[:3], 1)}
     assert {(r.url, r["rank"]): r.word for r in top.collect()} == expected
+
+
+def test_top_words_per_file_with_repeated_log_rows(spark):
+    log = corpus_downloads(spark)
+    got = {(r.url.rsplit("/", 1)[1], r["rank"], r.word, r.n) for r in top_words_per_file(log.union(log), 2).collect()}
+    ranked = {name: sorted(Counter(_words(content)).items(), key=lambda t: (-t[1], t[0]))[:2] for name, content, *_ in CORPUS}
+    assert got == {(name, i, word, n) for name, top in ranked.items() for i, (word, n) in enumerate(top, 1)}
