term_frequencies: count words inside each text

Symptom: term_frequencies spilled to disk because each task kept the distinct words of all its texts in one aggregation table, and merged them in a second one after a shuffle.
Evidence: Spark's event log on a download log of 0.10 GB (local session, 4 cores, 2 GB): 2953 MB of task memory spilled, half of it before the shuffle and half after; 231 MB shuffled.
Fix: tokenize can leave a text's words together in one row, and term_frequencies counts them there, so a task holds one text at a time. Only log rows that come several times, or without an id, are still merged as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1088 -> 591 s, shuffle 2.25 -> 0.03 GB, spill 1.95 -> 0.00 GB, read 2.02 -> 3.03 GB, longest task 59 -> 37 s, peak JVM execution memory of a task 839 -> 42 MB; at 6 GB of input CPU 5501 -> 2394 s, shuffle 13.78 -> 0.19 GB, spill 12.21 -> 0.00 GB, read 12.44 -> 18.66 GB, longest task 75 -> 38 s, peak JVM execution memory of a task 839 -> 101 MB; with hot keys, at 1 GB of input CPU 1058 -> 815 s, shuffle 2.25 -> 0.03 GB, spill 1.95 -> 0.00 GB, read 2.02 -> 3.03 GB, longest task 56 -> 50 s, peak JVM execution memory of a task 839 -> 42 MB.

@@ -15,9 +15,13 @@ def split_lines(files: DataFrame, text_col: str = "text", keys: list[str] | None
     return files.select(*keys, F.posexplode(T.split_lines(text_col)).alias("line_no", "line"))
 
 
-def tokenize(files: DataFrame, text_col: str = "text", keys: list[str] | None = None) -> DataFrame:
-    """One row per word with its 0-based position; empties never become tokens."""
+def tokenize(files: DataFrame, text_col: str = "text", keys: list[str] | None = None, together: bool = False) -> DataFrame:
+    """One row per word with its 0-based position; empties never become tokens.
+
+    ``together`` leaves the words of a text in one row, as the array ``words``."""
     keys = keys or ["file_name"]
+    if together:
+        return files.select(*keys, T.words(text_col).alias("words"))
     # posexplode() would add a filter that splits every text once more; posexplode_outer() does not.
     return files.select(*keys, F.posexplode_outer(T.words(text_col)).alias("pos", "word")).where("word IS NOT NULL")
 

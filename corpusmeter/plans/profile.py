@@ -172,11 +172,19 @@ def run_word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_frequencies(downloads: DataFrame) -> DataFrame:
-    """Occurrences of each word in each stored body; the counts of a repeated row are divided by its copies."""
-    texts = with_content(downloads).select("download_id", T.decode_utf8("content").alias("text"))
-    terms = _term_frequencies(tokenize(texts, "text", ["download_id"]), ["download_id"])
-    counted = terms.join(_repeated_attempts(downloads), "download_id", "left")
-    return counted.select("download_id", "word", F.expr("n div coalesce(copies, 1)").alias("n"))
+    """Occurrences of each word in each stored body; the counts of a repeated row are divided by its copies.
+
+    Words are counted where a body is read; only the counts of repeated rows are put together."""
+    keys = ["download_id", "copies"]
+    bodies = with_content(downloads).join(_repeated_attempts(downloads), "download_id", "left")
+    texts = bodies.select(*keys, T.decode_utf8("content").alias("text"))
+
+    def count(some: DataFrame) -> DataFrame:
+        return _term_frequencies(tokenize(some, "text", keys, together=True), keys)
+
+    repeated = count(texts.where("copies IS NOT NULL OR download_id IS NULL")).groupBy(*keys, "word").agg(F.sum("n").alias("n"))
+    terms = count(texts.where("copies IS NULL AND download_id IS NOT NULL")).unionByName(repeated)
+    return terms.select("download_id", "word", F.expr("n div coalesce(copies, 1)").alias("n"))
 
 
 def run_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:

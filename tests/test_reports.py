@@ -4,6 +4,8 @@ import hashlib
 import math
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from corpusmeter.plans.corpus import (
     approx_distinct_words,
     approx_file_size_quantiles,
@@ -13,7 +15,7 @@ from corpusmeter.plans.corpus import (
     tfidf_top_terms,
     top_words_per_file,
 )
-from corpusmeter.plans.profile import folder_state_diff
+from corpusmeter.plans.profile import folder_state_diff, term_frequencies
 from corpusmeter.sources.tables import read_table
 from tests.fixtures import CORPUS, corpus_downloads
 
@@ -168,3 +170,16 @@ def test_top_words_per_file_with_repeated_log_rows(spark):
     got = {(r.url.rsplit("/", 1)[1], r["rank"], r.word, r.n) for r in top_words_per_file(log.union(log), 2).collect()}
     ranked = {name: sorted(Counter(_words(content)).items(), key=lambda t: (-t[1], t[0]))[:2] for name, content, *_ in CORPUS}
     assert got == {(name, i, word, n) for name, top in ranked.items() for i, (word, n) in enumerate(top, 1)}
+
+
+def test_term_frequencies_with_repeated_rows_and_rows_without_id(spark):
+    log = corpus_downloads(spark)
+    unknown = log.where("download_id < 104").withColumn("download_id", F.lit(None).cast("long"))
+    no_body = log.limit(1).withColumns({"download_id": F.lit(999).cast("long"), "content": F.lit(None).cast("binary")})
+    terms = term_frequencies(log.union(log.where("download_id > 105")).union(unknown).union(no_body))
+    expected = Counter({(100 + i, word): n for i, (_name, content, *_) in enumerate(CORPUS) for word, n in Counter(_words(content)).items()})
+    for content in (CORPUS[0][1], *(c[1] for c in CORPUS[:4])):  # the log has its first row twice
+        expected.update((None, word) for word in _words(content))
+    assert sorted(map(tuple, terms.collect()), key=str) == sorted(((*key, n) for key, n in expected.items()), key=str)
+    # Words of rows that come once reach the result without an aggregate above them.
+    assert "Generate" in terms._jdf.queryExecution().executedPlan().toString().partition("Aggregate")[0]
